@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 from pacetrail.operators import cards, directory, events, matching, places, schedule, sessions, stats
 from pacetrail.operators.feed import rejected_messages, typed_messages
 from pacetrail.operators.sql import ACTIVITY_COUNTS_SQL, activity_sql
-from pacetrail.plans.batch_refresh import served_stats
-from pacetrail.schemas import WIRE_FIELDS
-from pacetrail.sources.feed import distinct_messages
+from pacetrail.plans import ingestion
+from pacetrail.plans.batch_refresh import RefreshTables, batch_activity_refresh as run_batch_refresh, served_stats
+from pacetrail.plans.incremental import IncrementalRefresh
+from pacetrail.plans.keyed_tables import append_new_facts, upsert_snapshot
+from pacetrail.schemas import LOCATIONS, STATS, USERS
+from pacetrail.session import new_run_dir
+from pacetrail.sources.feed import IDENTITY, distinct_messages, read_feed_stream
 from pacetrail.sources.locations import load_locations
+from pacetrail.sources.sinks import publish_snapshot, read_snapshot
 from pacetrail.sources.tables import read_table
+from pacetrail.streaming import merges
+from pacetrail.streaming.archive import archive_feed
+from pacetrail.streaming.sessions import stream_assign_sessions as run_stream_sessions
+from pacetrail.streaming.sql import read_batches, stream_activity_sql as run_stream_sql
 
 # The user looked up by the single-user lookups when no other is named.
 SAMPLE_USER = "00000042"
@@ -81,6 +90,113 @@ def activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return activity_sql(valid_events(spark, folder), ACTIVITY_COUNTS_SQL)
 
 
+def quarantine_history_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write rejected landed rows, unchanged, to a quarantine folder and return them."""
+    out = new_run_dir(spark, "quarantine_history_events")
+    events.rejected_events(history(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.schema(history(spark, folder).schema).parquet(out)
+
+
+def quarantine_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write distinct undecodable or invalid feed messages to a quarantine folder and return them."""
+    out = new_run_dir(spark, "quarantine_feed_messages")
+    quarantine_messages_of(spark, folder).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*IDENTITY, "publish_ts", "value")
+
+
+def activity_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the event fact table keyed by activity_id and return it."""
+    facts = events.activity_master(valid_events(spark, folder))
+    table = new_run_dir(spark, "activity_master")
+    return append_new_facts(facts, table, merges.MASTER, "activity_id", 0)
+
+
+def export_user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write valid events as wire JSON lines and return the lines with their user and time."""
+    out = new_run_dir(spark, "export_user_history")
+    ingestion.write_user_history(events.typed_events(history(spark, folder)), out, typed=True)
+    lines = spark.read.text(out)
+    return lines.select(
+        F.get_json_object("value", "$.user_id").alias("user_id"),
+        F.get_json_object("value", "$.time").cast("bigint").alias("time"),
+        "value",
+    )
+
+
+def history_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every landed row as one message (to a folder standing in for the topic)."""
+    out = new_run_dir(spark, "history_replay")
+    ingestion.replay_messages(history(spark, folder)).write.mode("overwrite").text(out)
+    return spark.read.text(out)
+
+
+def locations_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the locations table keyed by zip and read it back with zip as text."""
+    table = new_run_dir(spark, "locations")
+    publish_snapshot(locations_of(spark, folder), table, sort_by=["zip"])
+    return read_snapshot(spark, table, LOCATIONS)
+
+
+def user_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the user directory keyed by user_id and return it."""
+    table = new_run_dir(spark, "user")
+    return upsert_snapshot(user_directory_of(spark, folder), table, ["user_id"], USERS, sort_by=["user_id"])
+
+
+def batch_activity_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch refresh over all landed history and return the published stats table."""
+    return run_batch_refresh(history(spark, folder), RefreshTables(new_run_dir(spark, "batch_activity_refresh")))
+
+
+def stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge fresh stats into the last published stats table as a new snapshot."""
+    table = new_run_dir(spark, "stats_upsert")
+    old = read_table(spark, folder, "stat_snapshot").drop("updated_at")
+    publish_snapshot(old, table, partition_by="activity_type", sort_by=["zip", "user_id"])
+    return upsert_snapshot(served_stats_of(spark, folder), table, ["activity_type", "zip", "user_id"], STATS,
+                           partition_by="activity_type", sort_by=["zip", "user_id"])
+
+
+def incremental_activity_refresh(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """Feed landed files to the incremental refresh in ``runs`` runs and return the final stats."""
+    landed = history(spark, folder)
+    files = sorted(r["landed_file"] for r in landed.select("landed_file").distinct().collect())
+    job = IncrementalRefresh(spark, new_run_dir(spark, "incremental_activity_refresh"))
+    size = max(1, -(-len(files) // runs))
+    for start in range(0, len(files), size):
+        job.run(landed, files[start:start + size])
+    return read_snapshot(spark, job.stats_dir, STATS)
+
+
+def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the distinct feed messages as history lines, compact them, and return each line's file."""
+    root = new_run_dir(spark, "history_compaction")
+    messages = distinct_messages(read_table(spark, folder, "feed_messages"))
+    ingestion.land_messages(messages, [f"{root}/history"], 0)
+    ingestion.compact_lines(spark, f"{root}/history", f"{root}/compacted")
+    return ingestion.read_lines(spark, f"{root}/compacted")
+
+
+def history_from_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the planned history as wire JSON lines and return its rows read back."""
+    out = new_run_dir(spark, "history_from_plans")
+    ingestion.write_user_history(schedule.history_from_plans(*plans_of(spark, folder)), out, typed=True)
+    lines = spark.read.text(out)
+    return lines.select(
+        F.get_json_object("value", "$.user_id").alias("user_id"),
+        F.get_json_object("value", "$.time").cast("bigint").alias("time"),
+        F.get_json_object("value", "$.activity_type").alias("activity_type"),
+        F.get_json_object("value", "$.activity_group_id").cast("bigint").alias("activity_group_id"),
+    )
+
+
+def activity_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the latest session per activity, zip and user, keyed by that triple."""
+    sessions_ = sessions.session_durations(valid_events(spark, folder), by_position=False)
+    table = new_run_dir(spark, "activity_by_user")
+    return upsert_snapshot(stats.latest_sessions(sessions_), table, ["activity_type", "zip", "user_id"], merges.LATEST_SESSION)
+
+
 # Sessions and stats
 
 
@@ -254,3 +370,60 @@ def label_planned_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.label_planned_ticks(*plans_of(spark, folder))
 
 
+
+
+# Streams over the feed
+
+
+def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed table's folder read as a stream of messages."""
+    return read_feed_stream(spark, folder, "feed_messages.parquet")
+
+
+def feed_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the feed stream into history and cached folders; return the landed messages."""
+    root = new_run_dir(spark, "feed_archive")
+    archive_feed(feed_stream(spark, folder), root, f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/index").select(*IDENTITY, "value")
+
+
+def stream_activity_sql(spark: SparkSession, folder: str, query: str = "SELECT * FROM activity") -> DataFrame:
+    """Run a SQL query over each five-second micro-batch of the feed; return all batch results."""
+    root = new_run_dir(spark, "stream_activity_sql")
+    run_stream_sql(feed_stream(spark, folder), query, f"{root}/out", f"{root}/quarantine", f"{root}/_checkpoint")
+    return read_batches(spark, f"{root}/out")
+
+
+def stream_assign_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Label live events with session ids and lateness; return the labelled events."""
+    root = new_run_dir(spark, "stream_assign_sessions")
+    run_stream_sessions(feed_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/out")
+
+
+def _merged(spark: SparkSession, folder: str, job: str, update, table: str, schema) -> DataFrame:
+    root = new_run_dir(spark, job)
+    merges.run_merges(feed_stream(spark, folder), root, f"{root}/_checkpoint", update)
+    return read_snapshot(spark, f"{root}/{table}", schema)
+
+
+def stream_session_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the latest session per activity, zip and user from the feed."""
+    return _merged(spark, folder, "stream_session_upsert", merges.update_session_serving, "activity_by_user", merges.LATEST_SESSION)
+
+
+def stream_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep total and mean session seconds per user, zip, position and activity from the feed."""
+    return _merged(spark, folder, "stream_activity_stats", merges.update_live_stats, "activity_avg", merges.LIVE_STATS)
+
+
+def stream_user_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each user's latest directory row from the feed."""
+    return _merged(spark, folder, "stream_user_directory", merges.update_live_users, "user", merges.LIVE_USERS).drop("time")
+
+
+def stream_activity_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Append each distinct live event once to the fact table."""
+    root = new_run_dir(spark, "stream_activity_master")
+    merges.run_merges(feed_stream(spark, folder), root, f"{root}/_checkpoint", merges.append_live_facts)
+    return spark.read.schema(merges.MASTER).parquet(f"{root}/activity_master").select(*merges.MASTER.fieldNames())

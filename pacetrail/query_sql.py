@@ -333,3 +333,69 @@ SELECT topic, feed_partition, msg_offset, publish_ts, value FROM checked WHERE N
 
 DISTINCT_FEED_MESSAGES_SQL = "WITH " + FEED_MESSAGES_ONCE + """
 SELECT topic, feed_partition, msg_offset, value FROM once"""
+
+# Valid feed events, one per message identity, with publish time.
+LIVE_EVENTS = FEED_MESSAGES_ONCE + """,
+live AS (
+  SELECT topic, feed_partition, msg_offset, publish_ts, user_id, name, TRY_CAST(time AS BIGINT) AS time,
+         TRY_CAST(activity_group_id AS BIGINT) AS activity_group_id, activity_type,
+         TRY_CAST(lat AS DOUBLE) AS lat, TRY_CAST(lon AS DOUBLE) AS lon, zip, city
+  FROM checked WHERE ok
+)"""
+
+STREAM_ACTIVITY_ROWS_SQL = "WITH " + FEED_MESSAGES_ONCE.replace(
+    "SELECT topic, feed_partition, msg_offset, min(publish_ts) AS publish_ts,\n         arg_min(value, (publish_ts, value)) AS value\n  FROM feed_messages GROUP BY 1, 2, 3",
+    "SELECT topic, feed_partition, msg_offset, publish_ts, value FROM feed_messages") + """
+SELECT topic, feed_partition, msg_offset, user_id, name, TRY_CAST(time AS BIGINT) AS time,
+       TRY_CAST(activity_group_id AS BIGINT) AS activity_group_id, activity_type,
+       TRY_CAST(lat AS DOUBLE) AS lat, TRY_CAST(lon AS DOUBLE) AS lon, zip, city
+FROM checked WHERE ok"""
+
+LIVE_STATS_SQL = "WITH " + LIVE_EVENTS + """,
+sessions AS (
+  SELECT user_id, zip, lat, lon, activity_type, coalesce(activity_group_id, 0) AS gid,
+         max(time) - min(time) AS duration
+  FROM live GROUP BY ALL
+)
+SELECT user_id, zip, lat, lon, activity_type, CAST(sum(duration) AS DOUBLE) AS "sum", avg(duration) AS "avg"
+FROM sessions GROUP BY user_id, zip, lat, lon, activity_type"""
+
+LIVE_LATEST_SESSIONS_SQL = "WITH " + LIVE_EVENTS + """,
+src AS (SELECT * REPLACE (coalesce(activity_group_id, 0) AS activity_group_id) FROM live),
+sessions AS (""" + SESSIONS_WITHOUT_POSITION + """)
+SELECT activity_type, zip, user_id, CAST(duration AS INTEGER) AS duration, lat, lon, last_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY activity_type, zip, user_id
+                               ORDER BY last_time DESC, activity_group_id DESC) AS rk
+  FROM sessions) WHERE rk = 1"""
+
+LIVE_USERS_SQL = "WITH " + LIVE_EVENTS + """
+SELECT user_id, name, zip, lat, lon FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+                               ORDER BY time DESC, name DESC, zip DESC, lat DESC, lon DESC) AS rk
+  FROM live) WHERE rk = 1"""
+
+LIVE_SESSION_IDS_SQL = "WITH " + LIVE_EVENTS + """,
+arrived AS (
+  SELECT *, max(time) OVER (PARTITION BY user_id ORDER BY publish_ts, topic, feed_partition, msg_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max
+  FROM live
+),
+flagged AS (SELECT *, coalesce(time < seen_max, false) AS late FROM arrived),
+on_time AS (
+  SELECT *, CASE WHEN lag(activity_type) OVER (PARTITION BY user_id
+                   ORDER BY publish_ts, topic, feed_partition, msg_offset) IS DISTINCT FROM activity_type
+                 THEN time END AS b
+  FROM flagged WHERE NOT late
+),
+runs AS (
+  SELECT *, last_value(b IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY publish_ts, topic, feed_partition, msg_offset
+                                             ROWS UNBOUNDED PRECEDING) AS run_start
+  FROM on_time
+)
+SELECT topic, feed_partition, msg_offset, user_id, time, activity_type,
+       CASE WHEN activity_group_id IS NULL OR activity_group_id = 0 THEN run_start ELSE activity_group_id END
+         AS activity_group_id, false AS late
+FROM runs
+UNION ALL
+SELECT topic, feed_partition, msg_offset, user_id, time, activity_type, activity_group_id, true AS late
+FROM flagged WHERE late"""
