@@ -49,16 +49,31 @@ def is_valid_event(prefix: str = "") -> Column:
     return F.coalesce(rule, F.lit(False))
 
 
-def typed_columns(prefix: str = "") -> list[Column]:
-    """The nine typed event columns computed from the text wire fields."""
+def _cast_long(text: Column) -> Column:
+    return text.try_cast("bigint")
+
+
+def _cast_double(text: Column) -> Column:
+    return text.try_cast("double")
+
+
+def typed_columns(prefix: str = "", validated: bool = False) -> list[Column]:
+    """The nine typed event columns computed from the text wire fields.
+
+    With ``validated`` the rows are known to pass :func:`is_valid_event`, so
+    the number patterns already matched and a plain cast gives the value;
+    this keeps each pattern evaluated once per row.
+    """
+    to_long = _cast_long if validated else whole_number
+    to_double = _cast_double if validated else decimal_number
     return [
         F.col(prefix + "user_id").alias("user_id"),
         F.col(prefix + "name").alias("name"),
-        whole_number(F.col(prefix + "time")).alias("time"),
-        whole_number(F.col(prefix + "activity_group_id")).alias("activity_group_id"),
+        to_long(F.col(prefix + "time")).alias("time"),
+        to_long(F.col(prefix + "activity_group_id")).alias("activity_group_id"),
         F.col(prefix + "activity_type").alias("activity_type"),
-        decimal_number(F.col(prefix + "lat")).alias("lat"),
-        decimal_number(F.col(prefix + "lon")).alias("lon"),
+        to_double(F.col(prefix + "lat")).alias("lat"),
+        to_double(F.col(prefix + "lon")).alias("lon"),
         F.col(prefix + "zip").alias("zip"),
         F.col(prefix + "city").alias("city"),
     ]

@@ -20,7 +20,7 @@ def typed_events(history: DataFrame) -> DataFrame:
     double.  Invalid rows are left out (see :func:`rejected_events`).
     """
     extra = ["landed_file"] if "landed_file" in history.columns else []
-    return history.where(is_valid_event()).select(*typed_columns(), *extra)
+    return history.where(is_valid_event()).select(*typed_columns(validated=True), *extra)
 
 
 def rejected_events(history: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     Works on batch or streaming frames; does not remove redeliveries.
     """
     ok = _decoded(messages).where(F.col("_ok"))
-    return ok.select(*IDENTITY, "publish_ts", *typed_columns("_w_"))
+    return ok.select(*IDENTITY, "publish_ts", *typed_columns("_w_", validated=True))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

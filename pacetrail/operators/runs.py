@@ -39,6 +39,7 @@ def fill_runs(
     out: str = "run_start",
     rows_per_chunk: int = 1_000_000,
     max_heavy_keys: int = 100_000,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the time of the first row of each row's run.
 
@@ -47,10 +48,13 @@ def fill_runs(
     counts decide the chunking; the heavy keys (at most total rows /
     ``rows_per_chunk`` of them) are fetched with a bounded limit and
     broadcast only when there are at most ``max_heavy_keys``; otherwise the
-    widths are joined by key.
+    widths are joined by key.  ``sizing`` may supply (key, time) rows that
+    are cheaper to count than ``rows``, such as the raw input before
+    validation: chunk sizes only balance the work, they never change the
+    result.
     """
     time = order[0]
-    widths = _key_widths(rows, key, time, rows_per_chunk)
+    widths = _key_widths(rows if sizing is None else sizing, key, time, rows_per_chunk)
     heavy = widths.limit(max_heavy_keys + 1).collect()
     if not heavy:
         return _single_scan(rows, key, order, kind, out)

@@ -75,10 +75,12 @@ class IncrementalRefresh:
 
     def run(self, history: DataFrame, files: list[str]) -> int:
         """Process ``files`` (landed rows of ``history``); returns the run number, -1 if nothing to do."""
-        todo = self.pending(files)
+        done = self.done().collect()
+        finished = {r["landed_file"] for r in done}
+        todo = sorted(f for f in set(files) if f not in finished)
         if not todo:
             return -1
-        run = self.next_run()
+        run = 1 + max((r["run"] for r in done), default=-1)
         new_rows = typed_events(history.where(F.col("landed_file").isin(todo)))
         new_rows.write.mode("overwrite").parquet(f"{self.events_dir}/run={run}")
 
@@ -86,7 +88,8 @@ class IncrementalRefresh:
         fresh = store.where(F.col("run") == run).select("user_id").distinct()
         affected = store.join(fresh, "user_id", "left_semi").drop("run", "landed_file")
 
-        upsert_snapshot(served_stats(affected, self.rows_per_chunk), self.stats_dir, STATS_KEY, STATS,
+        sizing = store.select("user_id", "time")
+        upsert_snapshot(served_stats(affected, self.rows_per_chunk, sizing), self.stats_dir, STATS_KEY, STATS,
                         partition_by="activity_type", sort_by=["zip", "user_id"])
         upsert_snapshot(user_directory(affected), self.users_dir, ["user_id"], USERS, sort_by=["user_id"])
 

@@ -9,6 +9,7 @@ never overwrites the folder it reads.  This assumes one writer per table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +61,19 @@ def write_serving_table(df: DataFrame, path: str, partition_by: str | None = Non
     order = ([partition_by] if partition_by else []) + list(sort_by or [])
     out = df
     if order:
+        # The range bounds come from a sampling pass; persisting keeps that
+        # pass from recomputing the table's whole lineage a second time.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
         out = df.repartitionByRange(int(parts), *order).sortWithinPartitions(*order)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    finally:
+        if order:
+            df.unpersist()
 
 
 def upsert(old: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:

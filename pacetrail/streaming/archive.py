@@ -10,6 +10,7 @@ stops the query instead of skipping ahead.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from pacetrail.plans.ingestion import land_message_index, land_messages
@@ -27,8 +28,12 @@ def archive_feed(messages: DataFrame, root: str, checkpoint: str, dedupe_window:
     folders = [f"{root}/history", f"{root}/cached"]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        land_messages(batch, folders, batch_id)
-        land_message_index(batch, f"{root}/index", batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            land_messages(batch, folders, batch_id)
+            land_message_index(batch, f"{root}/index", batch_id)
+        finally:
+            batch.unpersist()
 
     writer = once_per_identity(messages, dedupe_window).writeStream.foreachBatch(land)
     run_available(writer, checkpoint, processing_time)

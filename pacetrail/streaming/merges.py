@@ -10,6 +10,7 @@ keys touched by the batch are recomputed, then upserted by key.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,6 +118,10 @@ def run_merges(messages: DataFrame, root: str, checkpoint: str, update, processi
     """Run ``update(valid_events, root, batch_id)`` on each micro-batch of messages."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        update(typed_messages(batch), root, batch_id)
+        typed = typed_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            update(typed, root, batch_id)
+        finally:
+            typed.unpersist()
 
     run_available(messages.writeStream.foreachBatch(each_batch), checkpoint, processing_time)

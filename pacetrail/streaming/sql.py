@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from pacetrail.operators.feed import rejected_messages, typed_messages
@@ -27,10 +28,14 @@ def stream_activity_sql(messages: DataFrame, query: str, out_dir: str, quarantin
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-        typed_messages(batch).select(*STREAM_ACTIVITY_COLUMNS).createOrReplaceTempView(view)
-        result = batch.sparkSession.sql(query, args=args or None)
-        result.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            typed_messages(batch).select(*STREAM_ACTIVITY_COLUMNS).createOrReplaceTempView(view)
+            result = batch.sparkSession.sql(query, args=args or None)
+            result.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     run_available(messages.writeStream.foreachBatch(each_batch), checkpoint, processing_time)
 
