@@ -21,8 +21,8 @@ DECODE_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT, T.StringType(), True)]
 )
 
-# A value that is a single JSON object: "{" ... "}" with only blanks around.
-OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*\z"
+# Blank characters allowed around a JSON value.
+JSON_BLANKS = " \t\r\n"
 
 
 def _strip_zeros(text: Column) -> Column:
@@ -65,10 +65,36 @@ def encode_event(typed: bool = True) -> Column:
 
 
 def decode_event(value: Column) -> Column:
-    """Struct of the nine wire fields as text plus ``ok``: whether value was one JSON object.
+    """The parsed event: a struct of the nine wire fields as text plus the corrupt-record field.
 
-    Bare JSON numbers are read as their text; a missing key or JSON null is null.
+    Bare JSON numbers are read as their text; a missing key or JSON null is
+    null.  Alias the result and read its fields from the alias, so the value
+    is parsed once per row.
     """
-    parsed = F.from_json(value, DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    ok = F.coalesce(value.rlike(OBJECT_SHAPE) & parsed[CORRUPT].isNull(), F.lit(False))
-    return F.struct(*[parsed[name].alias(name) for name in WIRE_FIELDS], ok.alias("ok"))
+    return F.from_json(value, DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def is_one_object(value: Column, parsed: Column) -> Column:
+    """True when ``value`` is exactly one complete JSON object; never null.
+
+    The parser accepts a leading object and ignores what follows it, so the
+    value must also start with "{" and end with "}" apart from blanks.
+    """
+    body = F.btrim(value, F.lit(JSON_BLANKS))
+    shaped = body.startswith("{") & body.endswith("}")
+    return F.coalesce(shaped & parsed[CORRUPT].isNull(), F.lit(False))
+
+
+def decoded_fields(frame, value: str = "value", prefix: str = "", keep: list[str] | None = None):
+    """``frame`` with the wire fields of ``value`` as text columns and ``<prefix>ok``.
+
+    The value is parsed inside a one-row generator: filters on the fields
+    cannot be pushed below a generator, so the optimizer never copies the
+    parse into each condition that reads a field, and each value is parsed
+    once per row.
+    """
+    keep = list(frame.columns) if keep is None else keep
+    one = F.struct(decode_event(F.col(value)).alias("_parsed"), F.col(value).alias("_raw"))
+    parsed = frame.select(*keep, F.inline(F.array(one)))
+    fields = [F.col(f"_parsed.{name}").alias(prefix + name) for name in WIRE_FIELDS]
+    return parsed.select(*keep, *fields, is_one_object(F.col("_raw"), F.col("_parsed")).alias(prefix + "ok"))

@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacetrail.functions.validation import is_valid_event, typed_columns
-from pacetrail.functions.wire import decode_event
-from pacetrail.schemas import WIRE_FIELDS
+from pacetrail.functions.wire import decoded_fields
 from pacetrail.sources.feed import IDENTITY
 
-TYPED_FEED_COLUMNS = IDENTITY + ["publish_ts"] + WIRE_FIELDS
-
-
 def _decoded(messages: DataFrame) -> DataFrame:
     """Messages with the wire fields as text and ``_ok``: one complete JSON object that validates."""
-    decoded = messages.withColumn("_e", decode_event(F.col("value")))
-    fields = [F.col(f"_e.{name}").alias(f"_w_{name}") for name in WIRE_FIELDS]
-    out = decoded.select(*messages.columns, F.col("_e.ok").alias("_json_ok"), *fields)
-    return out.withColumn("_ok", F.col("_json_ok") & is_valid_event("_w_"))
+    out = decoded_fields(messages, prefix="_w_")
+    return out.withColumn("_ok", F.col("_w_ok") & is_valid_event("_w_"))
 
 
 def typed_messages(messages: DataFrame) -> DataFrame:

@@ -48,6 +48,19 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def spread_messages(messages: DataFrame) -> DataFrame:
+    """Hash-distribute a batch of messages by identity when it has fewer partitions than cores.
+
+    A micro-batch read from one file, or from a topic with few partitions,
+    would otherwise be decoded by a few tasks.  Hashing on identity is
+    deterministic, so a retried task sees the same messages.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores, *IDENTITY)
+    return messages
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message identity; among differing copies the earliest publish_ts wins.
 

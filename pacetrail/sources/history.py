@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacetrail.functions.wire import decode_event
+from pacetrail.functions.wire import decoded_fields
 from pacetrail.schemas import WIRE_FIELDS
 
 
@@ -18,6 +18,6 @@ def read_history_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     ``landed_file`` is the path of the file holding the line.
     """
     lines = spark.read.text(paths).select(F.col("value"), F.col("_metadata.file_path").alias("landed_file"))
-    decoded = lines.select(decode_event(F.col("value")).alias("e"), "landed_file")
-    fields = [F.when(F.col("e.ok"), F.col(f"e.{name}")).alias(name) for name in WIRE_FIELDS]
+    decoded = decoded_fields(lines, keep=["landed_file"], prefix="_w_")
+    fields = [F.when(F.col("_w_ok"), F.col(f"_w_{name}")).alias(name) for name in WIRE_FIELDS]
     return decoded.select(*fields, "landed_file")

@@ -21,6 +21,7 @@ from pacetrail.operators.feed import typed_messages
 from pacetrail.operators.stats import latest_sessions
 from pacetrail.plans.keyed_tables import append_new_facts, upsert_snapshot
 from pacetrail.sources.sinks import read_snapshot
+from pacetrail.sources.feed import spread_messages
 from pacetrail.streaming.runner import run_available
 
 L, S, D = T.LongType(), T.StringType(), T.DoubleType()
@@ -118,7 +119,7 @@ def run_merges(messages: DataFrame, root: str, checkpoint: str, update, processi
     """Run ``update(valid_events, root, batch_id)`` on each micro-batch of messages."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        typed = typed_messages(spread_messages(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             update(typed, root, batch_id)
         finally:

@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from pacetrail.operators.feed import rejected_messages, typed_messages
+from pacetrail.sources.feed import spread_messages
 from pacetrail.streaming.runner import run_available
 
 # Columns of the micro-batch table: message identity, then the typed event.
@@ -28,7 +29,7 @@ def stream_activity_sql(messages: DataFrame, query: str, out_dir: str, quarantin
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
             typed_messages(batch).select(*STREAM_ACTIVITY_COLUMNS).createOrReplaceTempView(view)
