@@ -18,6 +18,7 @@ Repeated rows never change stats, so a file processed twice is harmless.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,12 +87,15 @@ class IncrementalRefresh:
 
         store = self.spark.read.schema(STORED_EVENT).parquet(self.events_dir).where(F.col("run") <= run)
         fresh = store.where(F.col("run") == run).select("user_id").distinct()
-        affected = store.join(fresh, "user_id", "left_semi").drop("run", "landed_file")
-
-        sizing = store.select("user_id", "time")
-        upsert_snapshot(served_stats(affected, self.rows_per_chunk, sizing), self.stats_dir, STATS_KEY, STATS,
-                        partition_by="activity_type", sort_by=["zip", "user_id"])
-        upsert_snapshot(user_directory(affected), self.users_dir, ["user_id"], USERS, sort_by=["user_id"])
+        # The touched users' events feed chunk sizing, stats and directory:
+        # keep them for the length of the run instead of re-reading the store.
+        affected = store.join(fresh, "user_id", "left_semi").drop("run", "landed_file").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            upsert_snapshot(served_stats(affected, self.rows_per_chunk), self.stats_dir, STATS_KEY, STATS,
+                            partition_by="activity_type", sort_by=["zip", "user_id"])
+            upsert_snapshot(user_directory(affected), self.users_dir, ["user_id"], USERS, sort_by=["user_id"])
+        finally:
+            affected.unpersist()
 
         log = self.spark.createDataFrame([(f, run) for f in todo], DONE_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.done_dir)

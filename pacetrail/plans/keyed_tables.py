@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacetrail.sources.sinks import publish_snapshot, read_snapshot, upsert
+from pacetrail.sources.sinks import latest_version, publish_snapshot, upsert
 
 
 def upsert_snapshot(updates: DataFrame, table_dir: str, key: list[str], schema: T.StructType,
@@ -19,9 +19,13 @@ def upsert_snapshot(updates: DataFrame, table_dir: str, key: list[str], schema:
     identical table.  Returns the published table.
     """
     spark = updates.sparkSession
-    old = read_snapshot(spark, table_dir, schema)
+    latest = latest_version(spark, table_dir)
+    if latest is None:
+        old = spark.createDataFrame([], schema)
+    else:
+        old = spark.read.schema(schema).parquet(latest[1]).select(*schema.fieldNames())
     merged = upsert(old, updates.select(*schema.fieldNames()), key)
-    folder = publish_snapshot(merged, table_dir, partition_by, sort_by)
+    folder = publish_snapshot(merged, table_dir, partition_by, sort_by, after=-1 if latest is None else latest[0])
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacetrail.functions.validation import decimal_number
+from pacetrail.schemas import ZIP_CODES
+
+
+def read_zip_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the zip list CSV: a header line, then zip, lat, lon, city, state, county by position.
+
+    Every column is read as text with a declared schema, so zips keep their
+    leading zeros; a short or malformed line yields nulls instead of failing.
+    """
+    return spark.read.schema(ZIP_CODES).option("header", True).option("mode", "PERMISSIVE").csv(path)
 
 
 def load_locations(zip_codes: DataFrame) -> DataFrame:

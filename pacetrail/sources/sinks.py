@@ -39,11 +39,17 @@ def read_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(latest[1]).select(*schema.fieldNames())
 
 
-def publish_snapshot(df: DataFrame, table_dir: str, partition_by: str | None = None, sort_by: list[str] | None = None) -> str:
-    """Write ``df`` as the table's next snapshot and commit it; returns its folder."""
+def publish_snapshot(df: DataFrame, table_dir: str, partition_by: str | None = None, sort_by: list[str] | None = None,
+                     after: int | None = None) -> str:
+    """Write ``df`` as the table's next snapshot and commit it; returns its folder.
+
+    ``after`` is the version the caller read, when known, to skip re-reading the log.
+    """
     spark = df.sparkSession
-    latest = latest_version(spark, table_dir)
-    version = 0 if latest is None else latest[0] + 1
+    if after is None:
+        latest = latest_version(spark, table_dir)
+        after = -1 if latest is None else latest[0]
+    version = after + 1
     folder = f"{table_dir.rstrip('/')}/v{version:08d}"
     write_serving_table(df, folder, partition_by, sort_by)
     log = spark.createDataFrame([(version, folder)], LOG_SCHEMA)

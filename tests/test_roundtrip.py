@@ -72,3 +72,16 @@ def test_compaction_keeps_every_line_and_sizes_files(spark, scratch):
     assert out.select("file").distinct().count() == files
     assert sorted(r["value"] for r in out.collect()) == sorted(r["value"] for r in lines.collect())
     assert spark.read.text(f"{scratch}/src").count() == 2000
+
+
+def test_zip_csv_keeps_leading_zeros_and_one_row_per_zip(spark, scratch):
+    from pacetrail.sources.locations import load_locations, read_zip_csv
+
+    # Made-up zip list with a repeated zip and a bad coordinate.
+    text = "ZipCode,Latitude,Longitude,City,State,County\n01234,36.5,-119.5,Alder,CA,Fresno\n01234,36.6,-119.5,ALDER ,CA,Fresno\n00501,n/a,-73.0,Holts,NY,Suffolk\n"
+    with open(f"{scratch}/zips.csv", "w") as out:
+        out.write(text)
+    rows = {r["zip"]: r for r in load_locations(read_zip_csv(spark, f"{scratch}/zips.csv")).collect()}
+    assert set(rows) == {"01234", "00501"}
+    assert rows["01234"]["lat"] == 36.6 and rows["01234"]["city"] == "ALDER "
+    assert rows["00501"]["lat"] is None and rows["00501"]["lon"] == -73.0
