@@ -31,6 +31,11 @@ def get_user(directory: DataFrame, user_id: str) -> DataFrame:
     return directory.where(F.col("user_id") == F.lit(user_id))
 
 
-def list_users_page(directory: DataFrame, limit: int = 2000) -> DataFrame:
-    """The ``limit`` directory rows with the smallest user_id (a top-k, planned as such)."""
+def list_users_page(directory: DataFrame, limit: int | None = 2000) -> DataFrame:
+    """The ``limit`` directory rows with the smallest user_id (a top-k, planned as such).
+
+    With ``limit`` None the whole directory is returned, unordered.
+    """
+    if limit is None:
+        return directory
     return directory.orderBy("user_id").limit(limit)
