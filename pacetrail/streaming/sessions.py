@@ -81,7 +81,10 @@ def _assign(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def assign_stream_sessions(messages: DataFrame, dedupe_window: str = "1 day") -> DataFrame:
     """Streaming frame of labelled events, one row per distinct valid message."""
-    events = once_per_identity(typed_messages(messages), dedupe_window)
+    # Copies share their value, so dropping them before decoding changes
+    # nothing, and the decoding then runs after the dedupe's shuffle, spread
+    # over all partitions.
+    events = typed_messages(once_per_identity(messages, dedupe_window))
     return events.groupBy("user_id").applyInPandasWithState(
         _assign, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
