@@ -53,3 +53,30 @@ def test_assign_sessions_same_with_cheap_sizing(spark):
     a = assign_sessions(rows, rows_per_chunk=40, sizing=rows.select("user_id", "time"))
     b = assign_sessions(rows)
     assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+
+
+def test_stats_with_the_hot_user_chunked_match_sql(spark, data_dir):
+    from pacetrail import query_sql as sql
+    from pacetrail.operators.events import typed_events
+    from pacetrail.plans.batch_refresh import served_stats, sizing_rows
+    from pacetrail.sources.tables import read_table
+    from tests.helpers import assert_same_rows, duck_for
+
+    folder = f"{data_dir}/odd"
+    landed = read_table(spark, folder, "wear_events")
+    hot = landed.groupBy("user_id").count().orderBy(F.desc("count")).first()["count"]
+    got = served_stats(typed_events(landed), rows_per_chunk=hot // 20, sizing=sizing_rows(landed))
+    assert "_chunk" in got._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(got.toPandas(), duck_for(folder).execute(sql.SERVED_STATS_SQL).df())
+
+
+def test_plan_history_chunked_matches_sql(spark, data_dir):
+    from pacetrail import query_sql as sql
+    from pacetrail.operators.schedule import history_from_plans
+    from pacetrail.sources.tables import read_table
+    from tests.helpers import assert_same_rows, duck_for
+
+    folder = f"{data_dir}/odd"
+    tables = [read_table(spark, folder, t) for t in ("enrollments", "awake_windows", "planned_intervals")]
+    got = history_from_plans(*tables, rows_per_chunk=200)
+    assert_same_rows(got.toPandas(), duck_for(folder).execute(sql.HISTORY_FROM_PLANS_SQL).df())
