@@ -69,9 +69,9 @@ def write_serving_table(df: DataFrame, path: str, partition_by: str | None = Non
     if order:
         # The range bounds come from a sampling pass; persisting keeps that
         # pass from recomputing the table's whole lineage a second time.
+        # No fixed partition count: adaptive execution sizes the files.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        out = df.repartitionByRange(int(parts), *order).sortWithinPartitions(*order)
+        out = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
