@@ -54,6 +54,10 @@ def fill_runs(
     result.
     """
     time = order[0]
+    if sizing is not None and sizing.count() <= rows_per_chunk:
+        # A raw input's row count comes from file footers; when the whole
+        # input fits in one chunk no key can be heavy.
+        return _single_scan(rows, key, order, kind, out)
     widths = _key_widths(rows if sizing is None else sizing, key, time, rows_per_chunk)
     heavy = widths.limit(max_heavy_keys + 1).collect()
     if not heavy:
