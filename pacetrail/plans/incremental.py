@@ -8,7 +8,7 @@ run of the job:
    folder ``run=N`` (overwritten if the run is redone);
 2. recomputes sessions and stats for the users those files touch, from all
    of their stored events, and upserts the stats and directory tables as
-   new snapshots;
+   new snapshots, rewriting only the user buckets those users fall in;
 3. appends its files to the done log, which is the run's commit.
 
 After a stop, files in the done log are skipped and the unfinished run is
@@ -38,10 +38,11 @@ STATS_KEY = ["activity_type", "zip", "user_id"]
 class IncrementalRefresh:
     """State of the incremental refresh under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_chunk: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str, rows_per_chunk: int = 1_000_000, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rows_per_chunk = rows_per_chunk
+        self.buckets = buckets
 
     @property
     def events_dir(self) -> str:
@@ -92,8 +93,8 @@ class IncrementalRefresh:
         affected = store.join(fresh, "user_id", "left_semi").drop("run", "landed_file").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             upsert_snapshot(served_stats(affected, self.rows_per_chunk), self.stats_dir, STATS_KEY, STATS,
-                            partition_by="activity_type", sort_by=["zip", "user_id"])
-            upsert_snapshot(user_directory(affected), self.users_dir, ["user_id"], USERS, sort_by=["user_id"])
+                            partition_by="activity_type", sort_by=["zip", "user_id"], buckets=self.buckets)
+            upsert_snapshot(user_directory(affected), self.users_dir, ["user_id"], USERS, sort_by=["user_id"], buckets=self.buckets)
         finally:
             affected.unpersist()
 

@@ -2,31 +2,74 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacetrail.sources.sinks import latest_version, publish_snapshot, upsert
+from pacetrail.sources.sinks import commit, publish_snapshot, read_folders, snapshot_files, upsert, write_serving_table
+
+# Column holding a row's bucket while a bucketed table is written.
+BUCKET = "user_bucket"
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """Stable bucket number of a key column: a 64-bit hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(keys: DataFrame, column: str, buckets: int) -> list[int]:
+    """Bucket numbers present among ``keys`` (at most ``buckets`` values reach the driver)."""
+    return sorted(r[0] for r in keys.select(bucket_of(column, buckets).alias(BUCKET)).distinct().collect())
+
+
+def bucket_rows(spark: SparkSession, table_dir: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+    """Rows of the newest snapshot that lie in the given buckets."""
+    found = snapshot_files(spark, table_dir)
+    folders = {} if found is None else found[1]
+    return read_folders(spark, [folders[b] for b in buckets if b in folders], schema)
 
 
 def upsert_snapshot(updates: DataFrame, table_dir: str, key: list[str], schema: T.StructType,
-                    partition_by: str | None = None, sort_by: list[str] | None = None) -> DataFrame:
+                    partition_by: str | None = None, sort_by: list[str] | None = None,
+                    buckets: int | None = None, bucket_key: str = "user_id") -> DataFrame:
     """Upsert ``updates`` by ``key`` into the table's newest snapshot and publish the result.
 
-    Reading the old snapshot and writing a new folder means a job never
-    overwrites what it reads, and a rerun with the same updates publishes an
-    identical table.  Returns the published table.
+    Without ``buckets`` the whole table is rewritten into a new version
+    folder and returned.  With ``buckets`` rows are spread over that many
+    buckets by ``bucket_key`` (part of ``key``); only the buckets holding an
+    update are rewritten, the others are carried into the new version
+    unchanged, and the rewritten buckets' rows are returned.  Either way a
+    job never overwrites what it reads, readers see whole versions only, and
+    the same updates applied again publish identical rows.
     """
     spark = updates.sparkSession
-    latest = latest_version(spark, table_dir)
-    if latest is None:
-        old = spark.createDataFrame([], schema)
-    else:
-        old = spark.read.schema(schema).parquet(latest[1]).select(*schema.fieldNames())
-    merged = upsert(old, updates.select(*schema.fieldNames()), key)
-    folder = publish_snapshot(merged, table_dir, partition_by, sort_by, after=-1 if latest is None else latest[0])
-    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+    fields = schema.fieldNames()
+    found = snapshot_files(spark, table_dir)
+    version = 0 if found is None else found[0] + 1
+    folders = {} if found is None else found[1]
+    if buckets is None:
+        old = read_folders(spark, list(folders.values()), schema)
+        folder = publish_snapshot(upsert(old, updates.select(*fields), key), table_dir, partition_by, sort_by, after=version - 1)
+        return spark.read.schema(schema).parquet(folder).select(*fields)
+    # The updates are read twice (to find their buckets, then to write), so
+    # they are kept rather than recomputed from their lineage.
+    fresh = updates.select(*fields).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = touched_buckets(fresh, bucket_key, buckets)
+        old = read_folders(spark, [folders[b] for b in touched if b in folders], schema)
+        merged = upsert(old, fresh, key).withColumn(BUCKET, bucket_of(bucket_key, buckets))
+        folder = f"{table_dir.rstrip('/')}/v{version:08d}"
+        # Bucket folders are read as separate roots, so they hold files only:
+        # the partition column leads the sort instead of adding nested folders.
+        order = ([partition_by] if partition_by else []) + list(sort_by or key)
+        write_serving_table(merged, folder, BUCKET, order)
+    finally:
+        fresh.unpersist()
+    written = {b: f"{folder}/{BUCKET}={b}" for b in touched}
+    commit(spark, table_dir, version, {b: p for b, p in folders.items() if b not in written} | written)
+    return read_folders(spark, list(written.values()), schema)
 
 
 def append_new_facts(facts: DataFrame, table_dir: str, schema: T.StructType, key: str, batch_id: int) -> DataFrame:

@@ -15,66 +15,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType())])
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("path", T.StringType()), T.StructField("bucket", T.IntegerType()),
+])
 
 
 def _log_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_commits"
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    """(version, folder) of the newest committed snapshot, or None for a new table."""
+def snapshot_files(spark: SparkSession, table_dir: str) -> tuple[int, dict[int | None, str]] | None:
+    """(version, {bucket: folder}) of the newest committed snapshot, or None for a new table.
+
+    A whole snapshot has one folder under bucket None; a bucketed one lists
+    a folder per bucket that holds rows.
+    """
     try:
-        row = spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_dir)).orderBy(F.desc("version")).limit(1).collect()
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_dir))
+        newest = log.agg(F.max("version").alias("v")).first()["v"]
     except AnalysisException:
         return None
-    return (row[0]["version"], row[0]["path"]) if row else None
+    if newest is None:
+        return None
+    rows = log.where(F.col("version") == newest).collect()
+    return newest, {r["bucket"]: r["path"] for r in rows}
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """(version, folder) of the newest whole snapshot, or None for a new table."""
+    found = snapshot_files(spark, table_dir)
+    if found is None:
+        return None
+    version, folders = found
+    return version, folders.get(None, next(iter(folders.values()), None))
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of the given snapshot folders, or an empty table with ``schema``."""
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders).select(*schema.fieldNames())
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot, or an empty table with ``schema``."""
-    latest = latest_version(spark, table_dir)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest[1]).select(*schema.fieldNames())
+    found = snapshot_files(spark, table_dir)
+    return read_folders(spark, [] if found is None else list(found[1].values()), schema)
+
+
+def commit(spark: SparkSession, table_dir: str, version: int, folders: dict[int | None, str]) -> None:
+    """Make ``version`` the table's newest snapshot; its data must already be written."""
+    rows = [(version, path, bucket) for bucket, path in sorted(folders.items(), key=lambda kv: (kv[0] is None, kv[0] or 0))]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(table_dir))
 
 
 def publish_snapshot(df: DataFrame, table_dir: str, partition_by: str | None = None, sort_by: list[str] | None = None,
                      after: int | None = None) -> str:
-    """Write ``df`` as the table's next snapshot and commit it; returns its folder.
+    """Write ``df`` as the table's next whole snapshot and commit it; returns its folder.
 
     ``after`` is the version the caller read, when known, to skip re-reading the log.
     """
     spark = df.sparkSession
     if after is None:
-        latest = latest_version(spark, table_dir)
+        latest = snapshot_files(spark, table_dir)
         after = -1 if latest is None else latest[0]
     version = after + 1
     folder = f"{table_dir.rstrip('/')}/v{version:08d}"
     write_serving_table(df, folder, partition_by, sort_by)
-    log = spark.createDataFrame([(version, folder)], LOG_SCHEMA)
-    log.coalesce(1).write.mode("append").parquet(_log_path(table_dir))
+    commit(spark, table_dir, version, {None: folder})
     return folder
 
 
-def write_serving_table(df: DataFrame, path: str, partition_by: str | None = None, sort_by: list[str] | None = None) -> None:
+def write_serving_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Replace ``path`` with ``df`` laid out for lookup.
 
-    Rows are range-partitioned on (partition_by, *sort_by) so files stay
+    Rows are range-partitioned on (partition columns, *sort_by) so files stay
     balanced even when one value dominates, then sorted inside each file so
     Parquet min/max statistics let lookups skip row groups.
     """
-    order = ([partition_by] if partition_by else []) + list(sort_by or [])
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    order = parts + list(sort_by or [])
     out = df
     if order:
-        # The range bounds come from a sampling pass; persisting keeps that
-        # pass from recomputing the table's whole lineage a second time.
-        # No fixed partition count: adaptive execution sizes the files.
+        # No fixed partition count: adaptive execution sizes the files.  The
+        # range bounds come from a sampling pass; persisting keeps that pass
+        # from recomputing the table's whole lineage a second time.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         out = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    if parts:
+        writer = writer.partitionBy(*parts)
     try:
         writer.parquet(path)
     finally:

@@ -19,8 +19,7 @@ from pacetrail.functions.ids import event_id
 from pacetrail.operators.events import MASTER_COLUMNS
 from pacetrail.operators.feed import typed_messages
 from pacetrail.operators.stats import latest_sessions
-from pacetrail.plans.keyed_tables import append_new_facts, upsert_snapshot
-from pacetrail.sources.sinks import read_snapshot
+from pacetrail.plans.keyed_tables import append_new_facts, bucket_rows, touched_buckets, upsert_snapshot
 from pacetrail.sources.feed import spread_messages
 from pacetrail.streaming.runner import run_available
 
@@ -42,6 +41,10 @@ LIVE_USERS = _schema(("user_id", S), ("time", L), ("name", S), ("zip", S), ("lat
 MASTER = _schema(("activity_id", S), ("activity_type", S), ("user_id", S), ("name", S), ("time", L),
                  ("lat", D), ("lon", D), ("zip", S))
 
+# Live tables are spread over this many buckets by user, so a micro-batch
+# rewrites only the buckets of the users it carries.
+LIVE_BUCKETS = 16
+
 POSITION_KEY = ["user_id", "zip", "lat", "lon", "activity_type", "activity_group_id"]
 AREA_KEY = ["user_id", "zip", "activity_type", "activity_group_id"]
 
@@ -68,12 +71,14 @@ def merge_sessions(events: DataFrame, store: str, by_position: bool) -> tuple[Da
         combine = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
                    F.max(F.struct("latest_time", "lat", "lon")).alias("_p")]
         finish = [F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"), F.col("_p.latest_time").alias("latest_time")]
-    old = read_snapshot(spark, store, schema)
+    partial = partial.persist(StorageLevel.MEMORY_AND_DISK)
     touched = partial.select(*key).distinct()
+    old = bucket_rows(spark, store, schema, touched_buckets(partial, "user_id", LIVE_BUCKETS))
     merged = old.join(touched, key, "left_semi").unionByName(partial.select(*schema.fieldNames())).groupBy(*key).agg(*combine)
     if finish:
         merged = merged.select(*key, "first_time", "last_time", *finish)
-    table = upsert_snapshot(merged, store, key, schema)
+    table = upsert_snapshot(merged, store, key, schema, buckets=LIVE_BUCKETS)
+    partial.unpersist()
     return table, touched
 
 
@@ -84,7 +89,8 @@ def update_session_serving(events: DataFrame, root: str, batch_id: int = 0) -> D
     candidates = sessions.join(keys, ["activity_type", "zip", "user_id"], "left_semi").select(
         *AREA_KEY, (F.col("last_time") - F.col("first_time")).alias("duration"), "last_time", "lat", "lon"
     )
-    return upsert_snapshot(latest_sessions(candidates), f"{root}/activity_by_user", ["activity_type", "zip", "user_id"], LATEST_SESSION)
+    return upsert_snapshot(latest_sessions(candidates), f"{root}/activity_by_user", ["activity_type", "zip", "user_id"],
+                           LATEST_SESSION, buckets=LIVE_BUCKETS)
 
 
 def update_live_stats(events: DataFrame, root: str, batch_id: int = 0) -> DataFrame:
@@ -95,7 +101,7 @@ def update_live_stats(events: DataFrame, root: str, batch_id: int = 0) -> DataFr
     affected = sessions.join(keys, stat_key, "left_semi")
     duration = F.col("last_time") - F.col("first_time")
     fresh = affected.groupBy(*stat_key).agg(F.sum(duration).cast("double").alias("sum"), F.avg(duration).alias("avg"))
-    return upsert_snapshot(fresh, f"{root}/activity_avg", stat_key, LIVE_STATS)
+    return upsert_snapshot(fresh, f"{root}/activity_avg", stat_key, LIVE_STATS, buckets=LIVE_BUCKETS)
 
 
 def update_live_users(events: DataFrame, root: str, batch_id: int = 0) -> DataFrame:
@@ -104,9 +110,10 @@ def update_live_users(events: DataFrame, root: str, batch_id: int = 0) -> DataFr
     table = f"{root}/user"
     latest = F.max(F.struct("time", "name", "zip", "lat", "lon")).alias("_l")
     batch = events.groupBy("user_id").agg(latest).select("user_id", "_l.*")
-    old = read_snapshot(spark, table, LIVE_USERS).join(batch.select("user_id"), "user_id", "left_semi")
+    stored = bucket_rows(spark, table, LIVE_USERS, touched_buckets(batch, "user_id", LIVE_BUCKETS))
+    old = stored.join(batch.select("user_id"), "user_id", "left_semi")
     merged = old.unionByName(batch).groupBy("user_id").agg(latest).select("user_id", "_l.*")
-    return upsert_snapshot(merged, table, ["user_id"], LIVE_USERS, sort_by=["user_id"])
+    return upsert_snapshot(merged, table, ["user_id"], LIVE_USERS, sort_by=["user_id"], buckets=LIVE_BUCKETS)
 
 
 def append_live_facts(events: DataFrame, root: str, batch_id: int) -> DataFrame:
