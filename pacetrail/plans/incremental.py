@@ -5,7 +5,7 @@ that landed long ago, so sessions are not patched in place.  Instead each
 run of the job:
 
 1. writes the valid events of its new files into an events store, in the
-   folder ``run=N`` (overwritten if the run is redone);
+   folder ``run=N`` split by user bucket (overwritten if the run is redone);
 2. recomputes sessions and stats for the users those files touch, from all
    of their stored events, and upserts the stats and directory tables as
    new snapshots, rewriting only the user buckets those users fall in;
@@ -27,11 +27,13 @@ from pyspark.sql import types as T
 from pacetrail.operators.directory import user_directory
 from pacetrail.operators.events import typed_events
 from pacetrail.plans.batch_refresh import served_stats
-from pacetrail.plans.keyed_tables import upsert_snapshot
+from pacetrail.plans.keyed_tables import BUCKET, bucket_of, touched_buckets, upsert_snapshot
 from pacetrail.schemas import STATS, TYPED_EVENT, USERS
 
 DONE_SCHEMA = T.StructType([T.StructField("landed_file", T.StringType()), T.StructField("run", T.LongType())])
-STORED_EVENT = T.StructType(TYPED_EVENT.fields + [T.StructField("landed_file", T.StringType()), T.StructField("run", T.LongType())])
+STORED_EVENT = T.StructType(TYPED_EVENT.fields + [
+    T.StructField("landed_file", T.StringType()), T.StructField("run", T.LongType()), T.StructField(BUCKET, T.IntegerType()),
+])
 STATS_KEY = ["activity_type", "zip", "user_id"]
 
 
@@ -84,13 +86,17 @@ class IncrementalRefresh:
             return -1
         run = 1 + max((r["run"] for r in done), default=-1)
         new_rows = typed_events(history.where(F.col("landed_file").isin(todo)))
-        new_rows.write.mode("overwrite").parquet(f"{self.events_dir}/run={run}")
+        new_rows = new_rows.withColumn(BUCKET, bucket_of("user_id", self.buckets))
+        new_rows.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.events_dir}/run={run}")
 
+        # Events are filed by run and user bucket, so the touched users'
+        # history is read from their buckets only (partition pruning).  It
+        # feeds chunk sizing, stats and directory: keep it for the run.
         store = self.spark.read.schema(STORED_EVENT).parquet(self.events_dir).where(F.col("run") <= run)
         fresh = store.where(F.col("run") == run).select("user_id").distinct()
-        # The touched users' events feed chunk sizing, stats and directory:
-        # keep them for the length of the run instead of re-reading the store.
-        affected = store.join(fresh, "user_id", "left_semi").drop("run", "landed_file").persist(StorageLevel.MEMORY_AND_DISK)
+        touched = touched_buckets(fresh, "user_id", self.buckets)
+        in_buckets = store.where(F.col(BUCKET).isin(touched))
+        affected = in_buckets.join(fresh, "user_id", "left_semi").drop("run", "landed_file", BUCKET).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             upsert_snapshot(served_stats(affected, self.rows_per_chunk), self.stats_dir, STATS_KEY, STATS,
                             partition_by="activity_type", sort_by=["zip", "user_id"], buckets=self.buckets)

@@ -72,24 +72,29 @@ def upsert_snapshot(updates: DataFrame, table_dir: str, key: list[str], schema:
     return read_folders(spark, list(written.values()), schema)
 
 
-def append_new_facts(facts: DataFrame, table_dir: str, schema: T.StructType, key: str, batch_id: int) -> DataFrame:
+def append_new_facts(facts: DataFrame, table_dir: str, schema: T.StructType, key: str, batch_id: int,
+                     buckets: int = 16, bucket_key: str = "user_id") -> DataFrame:
     """Append the facts whose ``key`` is not yet stored, into ``batch_id=N``; returns the table.
 
-    The anti-join skips the batch's own folder, so a retried batch rewrites
-    exactly what its first attempt wrote: replays and retries add no rows.
+    Facts are filed under ``user_bucket`` folders, so the anti-join reads
+    only the buckets this batch touches.  It skips the batch's own folder, so
+    a retried batch rewrites exactly what its first attempt wrote: replays
+    and retries add no rows.
     """
     spark = facts.sparkSession
+    tagged = facts.select(*schema.fieldNames()).withColumn(BUCKET, bucket_of(bucket_key, buckets))
     existing = read_partitioned(spark, table_dir, schema)
     if existing is not None:
-        earlier = existing.where(F.col("batch_id") != batch_id).select(key)
-        facts = facts.join(earlier, key, "left_anti")
-    facts.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        touched = touched_buckets(facts, bucket_key, buckets)
+        earlier = existing.where((F.col("batch_id") != batch_id) & F.col(BUCKET).isin(touched)).select(key, BUCKET)
+        tagged = tagged.join(earlier, [key, BUCKET], "left_anti")
+    tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{table_dir}/batch_id={batch_id}")
     return read_partitioned(spark, table_dir, schema).select(*schema.fieldNames())
 
 
 def read_partitioned(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
-    """A table written in ``batch_id=N`` folders, with batch_id as a column; None when absent."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    """A table written in ``batch_id=N/user_bucket=B`` folders, with both as columns; None when absent."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField(BUCKET, T.IntegerType())])
     try:
         return spark.read.schema(full).parquet(table_dir)
     except AnalysisException:

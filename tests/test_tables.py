@@ -12,7 +12,7 @@ from pacetrail.operators import events
 from pacetrail.operators.feed import typed_messages
 from pacetrail.plans.batch_refresh import RefreshTables, batch_activity_refresh, served_stats
 from pacetrail.plans.incremental import IncrementalRefresh
-from pacetrail.plans.keyed_tables import append_new_facts, upsert_snapshot
+from pacetrail.plans.keyed_tables import BUCKET, append_new_facts, bucket_of, upsert_snapshot
 from pacetrail.schemas import STATS
 from pacetrail.sources.feed import distinct_messages
 from pacetrail.sources.sinks import latest_version, read_snapshot
@@ -83,7 +83,8 @@ def test_incremental_refresh_survives_a_stop(spark, scratch, data_dir):
     job.run(landed, files[: len(files) // 3])
     # A run that stops after landing its events but before committing.
     half = files[len(files) // 3: 2 * len(files) // 3]
-    events.typed_events(landed.where(F.col("landed_file").isin(half))).write.mode("overwrite").parquet(f"{job.events_dir}/run=1")
+    stopped = events.typed_events(landed.where(F.col("landed_file").isin(half))).withColumn(BUCKET, bucket_of("user_id", job.buckets))
+    stopped.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{job.events_dir}/run=1")
     restarted = IncrementalRefresh(spark, scratch)
     assert restarted.pending(files) == files[len(files) // 3:]
     restarted.run(landed, files)
