@@ -204,3 +204,18 @@ def test_validation_edges(spark):
     assert valid == {k for k, v in cases.items() if v[1]}
     kept = events.typed_events(frame.drop("case")).where("time = 100").first()
     assert kept["name"] == " Name " and kept["user_id"] == "00000001" and kept["zip"] == "01234"
+
+
+def test_sessions_ignore_row_order_and_repeats(spark, data_dir):
+    from pacetrail.sources.tables import read_table
+
+    landed = read_table(spark, f"{data_dir}/odd", "wear_events")
+    typed = events.typed_events(landed).drop("landed_file")
+    shuffled = typed.unionByName(typed.sample(fraction=0.3, seed=5)).repartition(5).sortWithinPartitions(F.rand(3))
+    for by_position in (True, False):
+        a = sessions.session_durations(typed, by_position)
+        b = sessions.session_durations(shuffled, by_position)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    a = served_stats(typed)
+    b = served_stats(shuffled)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
