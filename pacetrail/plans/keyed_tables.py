@@ -29,24 +29,34 @@ def upsert_snapshot(updates: DataFrame, table_dir: str, key: list[str], schema:
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
+# Seconds per day, for filing facts under the UTC day of their event time.
+DAY_SECONDS = 86400
+
+
 def append_new_facts(facts: DataFrame, table_dir: str, schema: T.StructType, key: str, batch_id: int) -> DataFrame:
     """Append the facts whose ``key`` is not yet stored, into ``batch_id=N``; returns the table.
 
-    The anti-join skips the batch's own folder, so a retried batch rewrites
-    exactly what its first attempt wrote: replays and retries add no rows.
+    Facts are filed under ``event_day`` folders (UTC day of their ``time``),
+    and the ``key`` must determine that time, so the anti-join reads only
+    the days this batch's events fall on: a live micro-batch spans a day or
+    two however large the table grows.  The batch's own folder is skipped,
+    so a retried batch rewrites exactly what its first attempt wrote:
+    replays and retries add no rows.
     """
     spark = facts.sparkSession
+    dated = facts.select(*schema.fieldNames()).withColumn("event_day", F.floor(F.col("time") / DAY_SECONDS))
     existing = read_partitioned(spark, table_dir, schema)
     if existing is not None:
-        earlier = existing.where(F.col("batch_id") != batch_id).select(key)
-        facts = facts.join(earlier, key, "left_anti")
-    facts.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        days = [r[0] for r in dated.select("event_day").distinct().collect()]
+        earlier = existing.where((F.col("batch_id") != batch_id) & F.col("event_day").isin(days)).select(key, "event_day")
+        dated = dated.join(earlier, [key, "event_day"], "left_anti")
+    dated.write.mode("overwrite").partitionBy("event_day").parquet(f"{table_dir}/batch_id={batch_id}")
     return read_partitioned(spark, table_dir, schema).select(*schema.fieldNames())
 
 
 def read_partitioned(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
-    """A table written in ``batch_id=N`` folders, with batch_id as a column; None when absent."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    """A table written in ``batch_id=N/event_day=D`` folders, with both as columns; None when absent."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("event_day", T.LongType())])
     try:
         return spark.read.schema(full).parquet(table_dir)
     except AnalysisException:
