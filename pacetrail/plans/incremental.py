@@ -91,7 +91,8 @@ class IncrementalRefresh:
         # keep them for the length of the run instead of re-reading the store.
         affected = store.join(fresh, "user_id", "left_semi").drop("run", "landed_file").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            upsert_snapshot(served_stats(affected, self.rows_per_chunk), self.stats_dir, STATS_KEY, STATS,
+            sizing = affected.select("user_id", "time")
+            upsert_snapshot(served_stats(affected, self.rows_per_chunk, sizing), self.stats_dir, STATS_KEY, STATS,
                             partition_by="activity_type", sort_by=["zip", "user_id"])
             upsert_snapshot(user_directory(affected), self.users_dir, ["user_id"], USERS, sort_by=["user_id"])
         finally:
