@@ -7,7 +7,6 @@ lookup, and answers "who else does this activity in my area?".
 
 Every operator is a function over DataFrames; batch jobs live in
 ``pacetrail.plans``, stream jobs in ``pacetrail.streaming`` and the
-table-level entry points in ``pacetrail.queries``.
+table-level entry points in ``pacetrail.queries`` (also runnable as
+``python -m pacetrail <job> <folder>``).
 """
-
-__all__ = ["schemas"]
