@@ -33,7 +33,9 @@ def plain_decimal(x: Column) -> Column:
     """A double as decimal text without exponent that parses back to the same double.
 
     Java's shortest representation is already plain between 1e-3 and 1e7;
-    outside that range the value is widened to a decimal first.
+    outside that range the value is widened to a decimal first, which is
+    exact for zero and for magnitudes from about 1e-20 to 1e28 (coordinates
+    are far inside that range).
     """
     magnitude = F.abs(x)
     small = _strip_zeros(x.cast("decimal(38,37)").cast("string"))
