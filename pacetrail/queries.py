@@ -384,7 +384,7 @@ def label_planned_ticks(spark: SparkSession, folder: str) -> DataFrame:
 # Streams over the feed
 
 
-def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The feed table's folder read as a stream of messages."""
     return read_feed_stream(spark, folder, "feed_messages.parquet")
 
@@ -392,27 +392,27 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
 def feed_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the feed stream into history and cached folders; return the landed messages."""
     root = new_run_dir(spark, "feed_archive")
-    archive_feed(feed_stream(spark, folder), root, f"{root}/_checkpoint")
+    archive_feed(_feed_stream(spark, folder), root, f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/index").select(*IDENTITY, "value")
 
 
 def stream_activity_sql(spark: SparkSession, folder: str, query: str = "SELECT * FROM activity") -> DataFrame:
     """Run a SQL query over each five-second micro-batch of the feed; return all batch results."""
     root = new_run_dir(spark, "stream_activity_sql")
-    run_stream_sql(feed_stream(spark, folder), query, f"{root}/out", f"{root}/quarantine", f"{root}/_checkpoint")
+    run_stream_sql(_feed_stream(spark, folder), query, f"{root}/out", f"{root}/quarantine", f"{root}/_checkpoint")
     return read_batches(spark, f"{root}/out")
 
 
 def stream_assign_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Label live events with session ids and lateness; return the labelled events."""
     root = new_run_dir(spark, "stream_assign_sessions")
-    run_stream_sessions(feed_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint")
+    run_stream_sessions(_feed_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out")
 
 
 def _merged(spark: SparkSession, folder: str, job: str, update, table: str, schema) -> DataFrame:
     root = new_run_dir(spark, job)
-    merges.run_merges(feed_stream(spark, folder), root, f"{root}/_checkpoint", update)
+    merges.run_merges(_feed_stream(spark, folder), root, f"{root}/_checkpoint", update)
     return read_snapshot(spark, f"{root}/{table}", schema)
 
 
@@ -434,5 +434,5 @@ def stream_user_directory(spark: SparkSession, folder: str) -> DataFrame:
 def stream_activity_master(spark: SparkSession, folder: str) -> DataFrame:
     """Append each distinct live event once to the fact table."""
     root = new_run_dir(spark, "stream_activity_master")
-    merges.run_merges(feed_stream(spark, folder), root, f"{root}/_checkpoint", merges.append_live_facts)
+    merges.run_merges(_feed_stream(spark, folder), root, f"{root}/_checkpoint", merges.append_live_facts)
     return spark.read.schema(merges.MASTER).parquet(f"{root}/activity_master").select(*merges.MASTER.fieldNames())
