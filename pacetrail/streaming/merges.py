@@ -38,6 +38,8 @@ AREA_SESSION = _schema(("user_id", S), ("zip", S), ("activity_type", S), ("activ
 LIVE_STATS = _schema(("user_id", S), ("zip", S), ("lat", D), ("lon", D), ("activity_type", S), ("sum", D), ("avg", D))
 LATEST_SESSION = _schema(("activity_type", S), ("zip", S), ("user_id", S), ("duration", T.IntegerType()),
                          ("lat", D), ("lon", D), ("last_time", L))
+# As stored: with the chosen session's id, so later batches can merge into the choice.
+LATEST_SESSION_STORED = _schema(*[(f.name, f.dataType) for f in LATEST_SESSION.fields], ("activity_group_id", L))
 LIVE_USERS = _schema(("user_id", S), ("time", L), ("name", S), ("zip", S), ("lat", D), ("lon", D))
 MASTER = _schema(("activity_id", S), ("activity_type", S), ("user_id", S), ("name", S), ("time", L),
                  ("lat", D), ("lon", D), ("zip", S))
@@ -50,8 +52,12 @@ def _with_gid(events: DataFrame) -> DataFrame:
     return events.withColumn("activity_group_id", F.coalesce(F.col("activity_group_id"), F.lit(0).cast("bigint")))
 
 
-def merge_sessions(events: DataFrame, store: str, by_position: bool) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch's events into the session store; returns (store, touched session keys)."""
+def merge_sessions(events: DataFrame, store: str, by_position: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge a batch's events into the session store.
+
+    Returns the published store, the keys of the sessions the batch touched,
+    and those sessions' merged states.
+    """
     spark = events.sparkSession
     events = _with_gid(events)
     if by_position:
@@ -74,22 +80,32 @@ def merge_sessions(events: DataFrame, store: str, by_position: bool) -> tuple[Da
     if finish:
         merged = merged.select(*key, "first_time", "last_time", *finish)
     table = upsert_snapshot(merged, store, key, schema)
-    return table, touched
+    return table, touched, merged
 
 
 def update_session_serving(events: DataFrame, root: str, batch_id: int = 0) -> DataFrame:
-    """Keep the latest session per (activity_type, zip, user_id) current; returns the table."""
-    sessions, touched = merge_sessions(events, f"{root}/sessions", by_position=False)
+    """Keep the latest session per (activity_type, zip, user_id) current; returns the table.
+
+    Session states only grow when merged (later last sample, earlier first
+    sample), so for each touched key the new choice is the best of the stored
+    choice and the sessions this batch changed; untouched sessions can never
+    beat the stored choice.  No full read of the session store is needed.
+    """
+    spark = events.sparkSession
+    _, touched, merged = merge_sessions(events, f"{root}/sessions", by_position=False)
+    table = f"{root}/activity_by_user"
     keys = touched.select("activity_type", "zip", "user_id").distinct()
-    candidates = sessions.join(keys, ["activity_type", "zip", "user_id"], "left_semi").select(
-        *AREA_KEY, (F.col("last_time") - F.col("first_time")).alias("duration"), "last_time", "lat", "lon"
-    )
-    return upsert_snapshot(latest_sessions(candidates), f"{root}/activity_by_user", ["activity_type", "zip", "user_id"], LATEST_SESSION)
+    cols = [*AREA_KEY, "duration", "last_time", "lat", "lon"]
+    changed = merged.select(*AREA_KEY, (F.col("last_time") - F.col("first_time")).alias("duration"), "last_time", "lat", "lon")
+    stored = read_snapshot(spark, table, LATEST_SESSION_STORED).join(keys, ["activity_type", "zip", "user_id"], "left_semi")
+    candidates = changed.unionByName(stored.select(*cols).withColumn("duration", F.col("duration").cast("bigint")))
+    best = latest_sessions(candidates, keep_group_id=True)
+    return upsert_snapshot(best, table, ["activity_type", "zip", "user_id"], LATEST_SESSION_STORED)
 
 
 def update_live_stats(events: DataFrame, root: str, batch_id: int = 0) -> DataFrame:
     """Keep total and mean session seconds per user, zip, position and activity current."""
-    sessions, touched = merge_sessions(events, f"{root}/sessions", by_position=True)
+    sessions, touched, _ = merge_sessions(events, f"{root}/sessions", by_position=True)
     stat_key = ["user_id", "zip", "lat", "lon", "activity_type"]
     keys = touched.select(*stat_key).distinct()
     affected = sessions.join(keys, stat_key, "left_semi")
