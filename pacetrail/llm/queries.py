@@ -2,19 +2,58 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacetrail.llm import mixing, personal_data, quality_rules, secrets
+from pacetrail.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    token_files,
+)
+from pacetrail.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, as it is or slightly changed."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids, and read back where each begins, its length and a checksum."""
+    out = new_run_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), out, default_tokenizer())
+    return token_files.token_digest(token_files.read_token_files(spark, out))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ones."""
+    return quality_model.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of copies and near copies that each document belongs to."""
+    return near_duplicates.duplicate_classes(_table(spark, folder, "documents"))
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and random-looking strings in every document."""
-    return secrets.secret_report(_table(spark, folder, "documents"))
+    return secret_scan.secret_report(_table(spark, folder, "documents"))
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
