@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacetrail.llm.bloom import may_contain
 from pacetrail.llm.components import connected_components
 from pacetrail.llm.text import bind, free_name, stored, whole, window_hashes, words
 
 WIDTH = 5
 #: Texts of similarity 0.8 share one of 24 bands of 5 coordinates but for 1 pair in 10,000.
 BANDS, ROWS = 24, 5
+#: Most 8-byte words of the filter that picks the texts to compare.
+MAX_FILTER_BLOCKS = 1 << 20
 #: Documents sketched at a time.
 SLICE = 512
 
@@ -117,24 +120,77 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), bands], names=["doc_id", "digest", "bands"])
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def _sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, set): the distinct shingles, in 31 bits, of the documents in ``ids`` (column key)."""
+    ids = stored(ids, "near-duplicates")
+    blocks = min(MAX_FILTER_BLOCKS, 1024 + ids.count() // 4)
+    likely = docs.where(may_contain(ids, F.col("doc_id"), blocks))  # so that few other texts are shuffled
+    texts = likely.join(ids, F.col("doc_id") == F.col("key"), "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    small = F.transform(shingles("text"), lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int"))
+    return stored(texts.select("doc_id", F.array_distinct(small).alias("set")), "near-duplicates")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of document ids whose shingle sets overlap by ``threshold`` or more (Jaccard)."""
-    needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = docs.join(needed, docs["doc_id"] == F.col("id"), "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    sets = stored(texts.select("doc_id", F.array_distinct(F.transform(shingles("text"), lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int"))).alias("set")), "near-duplicates")
     one, other = (sets.select(F.col("doc_id").alias(f"{c}_id"), F.col("set").alias(f"{c}_set")) for c in "ab")
     both = pairs.join(one, F.col("a") == F.col("a_id")).join(other, F.col("b") == F.col("b_id"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return both.where(shared >= threshold * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
 
 
+def _rare_pairs(parts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of different parts that can be similar, by their rarest shingles.
+
+    Sets that overlap by 0.8 share one of the rarest fifth of either's shingles, so only those
+    are joined.  A passage that thousands of texts have in common is not among them.
+    ``parts`` has text_id and part.
+    """
+    each = sets.select("doc_id", F.explode("set").alias("shingle"))
+    common = each.groupBy(F.col("shingle").alias("again")).agg(F.count("*").alias("texts")).where("texts > 1")
+    ranked = each.join(common, F.col("shingle") == F.col("again")).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    size = F.size("set")
+    prefix = size - F.ceil(threshold * size) + 1 - (size - F.size("common"))  # shingles of a single text come first
+    rare = sets.join(ranked.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id")).where(prefix > 0)
+    rare = rare.select("id", size.alias("size"), F.size("common").alias("n_common"), F.posexplode(F.slice("common", F.lit(1), prefix.cast("int"))).alias("place", "at"))
+    rare = rare.join(parts, F.col("id") == F.col("text_id")).select(
+        "text_id", "part", "size", (F.col("n_common") - F.col("place")).alias("rest"), F.col("at.shingle").alias("shingle"))
+    rare = stored(rare, "near-duplicates")
+    other = rare.select(*(F.col(c).alias(f"other_{c}") for c in rare.columns))
+    # From their first common shingle on, both must have as many left as the overlap needs.
+    enough = F.least("rest", "other_rest") >= threshold / (1 + threshold) * (F.col("size") + F.col("other_size")) - 1e-6
+    met = rare.join(other, (F.col("shingle") == F.col("other_shingle")) & (F.col("text_id") < F.col("other_text_id")) & (F.col("part") != F.col("other_part")) & enough)
+    met = met.withColumn("b", F.col("other_text_id"))
+    return stored(met.select(F.col("text_id").alias("a"), "b").distinct(), "near-duplicates")
+
+
+def _links(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Similar pairs (a, b) that connect all texts of ``members`` (text_id, band) that similar candidates connect.
+
+    First the texts of each band are compared with one of them, another in every band: that
+    joins even a huge group of copies by a few comparisons a text.  Texts in bands that still
+    hold several classes are then compared by their rarest shingles.  So every candidate pair
+    that is similar is compared or already in one class.
+    """
+    hubs = members.groupBy(F.col("band").alias("at")).agg(F.min_by("text_id", F.xxhash64("text_id", "band")).alias("hub"))
+    met = members.join(hubs, F.col("band") == F.col("at")).where(F.col("text_id") != F.col("hub"))
+    pairs = stored(met.select(F.least("text_id", "hub").alias("a"), F.greatest("text_id", "hub").alias("b")).distinct(), "near-duplicates")
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), docs)
+    links = stored(_similar(pairs, sets, threshold), "near-duplicates")
+
+    classes = connected_components(links)
+    placed = members.join(classes, F.col("text_id") == F.col("node"), "left").select("text_id", "band", F.coalesce("component", "text_id").alias("part"))
+    placed = stored(placed, "near-duplicates")
+    split = placed.groupBy(F.col("band").alias("at")).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    open_ = stored(placed.join(split, F.col("band") == F.col("at"), "left_semi").select("text_id", "part").distinct(), "near-duplicates")
+    open_sets = sets.join(open_, F.col("doc_id") == F.col("text_id"), "left_semi")
+    return links.unionByName(_similar(_rare_pairs(open_, open_sets, threshold), sets, threshold))
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document: doc_id and class_id, the least doc_id of its group of copies and near copies.
 
-    Exact copies are folded first and count as one text from there on.  Within a band, texts
-    are compared with the least of them; one that this doesn't put into the same class is then
-    compared with all of the band outside its own class.  So every candidate pair is either
-    compared or already in one class, and a band full of copies costs one comparison a text.
+    Exact copies are folded first and count as one text from there on.
 
     docs needs doc_id and text; other columns are ignored.  Empty texts are copies of each
     other, null texts are not.  A null doc_id is its own class, with class_id null.  Rows
@@ -147,27 +203,17 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = stored(sketches.where(F.col("doc_id").isNotNull()).groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.any_value("bands").alias("bands")), "near-duplicates")
 
-    members = stored(texts.select("text_id", F.explode("bands").alias("band")), "near-duplicates")
-    hubs = stored(members.groupBy("band").agg(F.min("text_id").alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size"), "near-duplicates")
-    shared = members.join(hubs.withColumnRenamed("band", "hub_band"), F.col("band") == F.col("hub_band")).drop("hub_band")
-    first = stored(shared.where(F.col("hub") != F.col("text_id")).select(F.col("hub").alias("a"), F.col("text_id").alias("b")).distinct(), "near-duplicates")
-    links = stored(_similar(first, rows, threshold), "near-duplicates")
-
-    parts = stored(connected_components(links), "near-duplicates")
-    of = lambda df, key, name: df.join(parts.select(F.col("node").alias("n"), F.col("component").alias("c")), F.col(key) == F.col("n"), "left").withColumn(
-        name, F.coalesce("c", key)).drop("n", "c")
-    placed = stored(of(of(shared, "text_id", "part"), "hub", "hub_part"), "near-duplicates")
-    apart = placed.where(F.col("part") != F.col("hub_part")).select(F.col("band").alias("at"), F.col("text_id").alias("x"), F.col("part").alias("x_part"))
-    rest = apart.join(placed, F.col("at") == F.col("band")).where((F.col("x_part") != F.col("part")))
-    rest = rest.select(F.least("x", "text_id").alias("a"), F.greatest("x", "text_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    more = _similar(stored(rest, "near-duplicates"), rows, threshold)
+    members = texts.select("text_id", F.explode("bands").alias("band"))
+    shared = members.groupBy(F.col("band").alias("shared")).count().where("count > 1").select("shared")
+    members = stored(members.join(shared, F.col("band") == F.col("shared"), "left_semi"), "near-duplicates")
+    links = _links(members, rows, threshold)
 
     # An id that stands for several texts ties their classes together.
     ids = sketches.join(texts.select(F.col("digest").alias("text_digest"), "text_id"), F.col("digest") == F.col("text_digest"), "left").select("doc_id", "text_id")
     ids = stored(ids, "near-duplicates")
     several = ids.groupBy("doc_id").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low <> high")
     ties = ids.join(several.select(F.col("doc_id").alias("id"), "low"), F.col("doc_id") == F.col("id")).select(F.col("low").alias("a"), F.col("text_id").alias("b"))
-    classes = connected_components(links.unionByName(more).unionByName(ties))
+    classes = connected_components(links.unionByName(ties))
     return ids.join(classes, F.col("text_id") == F.col("node"), "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "text_id")).alias("class_id"))
 
@@ -182,5 +228,8 @@ def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias(name)).distinct()
     repeated = classes.where(F.col("doc_id") == F.col("class_id")).groupBy(F.col("doc_id").alias(name)).count().where("count > 1").select(name)
     repeated = stored(repeated, "near-duplicates")
-    kept = docs.join(copies.unionByName(repeated), docs["doc_id"] == F.col(name), "left_anti")
+    gone = stored(copies.unionByName(repeated), "near-duplicates")
+    # Only documents that may be copies are shuffled to meet the list; the others just stay.
+    maybe = may_contain(gone.select(F.col(name).alias("key")), docs["doc_id"].cast("long"), min(MAX_FILTER_BLOCKS, 1024 + gone.count() // 4))
+    kept = docs.where(~maybe).unionByName(docs.where(maybe).join(gone, docs["doc_id"] == F.col(name), "left_anti"))
     return kept.unionByName(docs.join(repeated, docs["doc_id"] == F.col(name), "left_semi").dropDuplicates(["doc_id"]))

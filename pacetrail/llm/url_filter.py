@@ -8,13 +8,12 @@ filter's false positives.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits set per URL within its 64-bit block.
-PROBES = 4
+from pacetrail.llm.bloom import may_contain
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,22 +49,6 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
     return found
 
 
-def _block_and_bits(key: Column, blocks: int) -> tuple[Column, Column]:
-    hashed = F.xxhash64(key)
-    place = lambda i: F.call_function("shiftright", hashed, F.lit(6 * i)).bitwiseAND(63).cast("int")
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), place(i)) for i in range(PROBES)))
-    return F.pmod(F.xxhash64(key, F.lit(1)), F.lit(blocks)).cast("int"), bits
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """One row with an array of ``blocks`` 64-bit words; ``keys`` has a column key."""
-    block, bits = _block_and_bits(F.col("key"), blocks)
-    words = keys.where(F.col("key").isNotNull()).groupBy(block.alias("block")).agg(F.bit_or(bits).alias("word"))
-    every = keys.sparkSession.range(blocks).select(F.col("id").cast("int").alias("block"))
-    dense = every.join(words, "block", "left").select(F.struct("block", F.coalesce("word", F.lit(0)).alias("word")).alias("at"))
-    return dense.agg(F.transform(F.sort_array(F.collect_list("at")), lambda at: at["word"]).alias("words"))
-
-
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: DataFrame, blocks: int = 65536) -> DataFrame:
     """One row per page: page_id, host, path, rule and verdict (allow or block).
 
@@ -79,9 +62,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: Data
     keys = listed.select(canonical(F.col("url")).alias("key")).where(F.col("key").isNotNull()).distinct()
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), canonical(F.col("url")).alias("key"))
     ruled = split.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules))
-    block, bits = _block_and_bits(F.col("key"), blocks)
-    word = F.get(bloom_filter(keys, blocks).scalar(), block)
-    tested = ruled.withColumn("maybe", F.coalesce(F.col("fit").isNull() & (word.bitwiseAND(bits) == bits), F.lit(False)))
+    tested = ruled.withColumn("maybe", F.col("fit").isNull() & may_contain(keys, F.col("key"), blocks))
 
     hits = tested.where("maybe").join(keys.withColumnRenamed("key", "listed"), F.col("key") == F.col("listed"), "left")
     judged = hits.withColumn("on_list", F.col("listed").isNotNull()).drop("listed").unionByName(
