@@ -25,27 +25,20 @@ DECODE_SCHEMA = T.StructType(
 JSON_BLANKS = " \t\r\n"
 
 
-def _strip_zeros(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
-
-
 def plain_decimal(x: Column) -> Column:
     """A double as decimal text without exponent that parses back to the same double.
 
-    Java's shortest representation is already plain between 1e-3 and 1e7;
-    outside that range the value is widened to a decimal first, which is
-    exact for zero and for magnitudes from about 1e-20 to 1e28 (coordinates
-    are far inside that range).
+    The double's own text has all the digits it needs; where that has an exponent, the
+    decimal point is moved by it.  Exact for every finite double.
     """
-    magnitude = F.abs(x)
-    small = _strip_zeros(x.cast("decimal(38,37)").cast("string"))
-    large = _strip_zeros(x.cast("decimal(38,10)").cast("string"))
-    return (
-        F.when(x.isNull(), None)
-        .when((magnitude == 0) | ((magnitude >= 1e-3) & (magnitude < 1e7)), x.cast("string"))
-        .when(magnitude < 1e-3, small)
-        .otherwise(F.coalesce(large, x.cast("string")))
-    )
+    text = x.cast("string")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", ""), r"[-.]", "")
+    exponent = F.coalesce(F.substring_index(text, "E", -1).try_cast("int"), F.lit(0))
+    whole = F.substring(F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0"), F.lit(1), exponent + 1)
+    rest = F.substr(digits, exponent + 2)
+    moved = F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)).otherwise(
+        F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise("")))
+    return F.when(text.contains("E"), F.concat(F.when(x < 0, "-").otherwise(""), moved)).otherwise(text)
 
 
 def wire_text_fields(typed: bool) -> list[Column]:
@@ -73,7 +66,8 @@ def decode_event(value: Column) -> Column:
     null.  Alias the result and read its fields from the alias, so the value
     is parsed once per row.
     """
-    return F.from_json(value, DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(value, DECODE_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_one_object(value: Column, parsed: Column) -> Column:

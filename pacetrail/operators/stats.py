@@ -45,7 +45,7 @@ def latest_sessions(sessions: DataFrame, keep_group_id: bool = False) -> DataFra
     """Per (activity_type, zip, user_id) the session with the newest last sample.
 
     Ties go to the larger group id.  The duration becomes a 32-bit integer,
-    as the per-session serving table stores it.  Expects sessions keyed
+    as the per-session serving table stores it, or null where it doesn't fit.  Expects sessions keyed
     without position (they carry lat and lon).  ``keep_group_id`` also
     returns the chosen session's id, which lets a live table merge new
     session states into its stored choice.
@@ -54,7 +54,7 @@ def latest_sessions(sessions: DataFrame, keep_group_id: bool = False) -> DataFra
     extra = [F.col("_best.activity_group_id").alias("activity_group_id")] if keep_group_id else []
     return sessions.groupBy("activity_type", "zip", "user_id").agg(best).select(
         "activity_type", "zip", "user_id",
-        F.col("_best.duration").cast("int").alias("duration"),
+        F.col("_best.duration").try_cast("int").alias("duration"),
         F.col("_best.lat").alias("lat"), F.col("_best.lon").alias("lon"),
         F.col("_best.last_time").alias("last_time"),
         *extra,

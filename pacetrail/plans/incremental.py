@@ -62,7 +62,9 @@ class IncrementalRefresh:
     def done(self) -> DataFrame:
         try:
             return self.spark.read.schema(DONE_SCHEMA).parquet(self.done_dir)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], DONE_SCHEMA)
 
     def pending(self, files: list[str]) -> list[str]:

@@ -33,7 +33,7 @@ def write_user_history(rows: DataFrame, path: str, typed: bool = True) -> None:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of a folder with the file each came from."""
-    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    return spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias("file"))
 
 
 def replay_messages(history: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def compact_lines(spark: SparkSession, source: str | list[str], target: str, tar
     B is the total of (UTF-8 length + 1) over lines, from one aggregation.
     The source files are only read; the new files go to ``target``.
     """
-    lines = spark.read.text(source).select("value")
+    lines = spark.read.option("lineSep", "\n").text(source).select("value")
     total = lines.agg(F.sum(F.octet_length("value") + 1).alias("b")).first()["b"] or 0
     files = max(1, math.ceil(total / target_bytes))
     lines.repartition(files).write.mode("overwrite").text(target)

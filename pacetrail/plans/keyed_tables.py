@@ -59,5 +59,7 @@ def read_partitioned(spark: SparkSession, table_dir: str, schema: T.StructType)
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("event_day", T.LongType())])
     try:
         return spark.read.schema(full).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

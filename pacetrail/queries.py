@@ -124,7 +124,7 @@ def export_user_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid events as wire JSON lines and return the lines with their user and time."""
     out = new_run_dir(spark, "export_user_history")
     ingestion.write_user_history(events.typed_events(history(spark, folder)), out, typed=True)
-    lines = spark.read.text(out)
+    lines = spark.read.option("lineSep", "\n").text(out)
     return lines.select(
         F.get_json_object("value", "$.user_id").alias("user_id"),
         F.get_json_object("value", "$.time").cast("bigint").alias("time"),
@@ -136,7 +136,7 @@ def history_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every landed row as one message (to a folder standing in for the topic)."""
     out = new_run_dir(spark, "history_replay")
     ingestion.replay_messages(history(spark, folder)).write.mode("overwrite").text(out)
-    return spark.read.text(out)
+    return spark.read.option("lineSep", "\n").text(out)
 
 
 def locations_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +190,7 @@ def history_from_plans(spark: SparkSession, folder: str) -> DataFrame:
     """Write the planned history as wire JSON lines and return its rows read back."""
     out = new_run_dir(spark, "history_from_plans")
     ingestion.write_user_history(schedule.history_from_plans(*plans_of(spark, folder)), out, typed=True)
-    lines = spark.read.text(out)
+    lines = spark.read.option("lineSep", "\n").text(out)
     return lines.select(
         F.get_json_object("value", "$.user_id").alias("user_id"),
         F.get_json_object("value", "$.time").cast("bigint").alias("time"),
@@ -385,8 +385,8 @@ def label_planned_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed table's folder read as a stream of messages."""
-    return read_feed_stream(spark, folder, "feed_messages.parquet")
+    """The feed table, a file or a folder of files, read as a stream; a stream takes a single file only by a pattern."""
+    return read_feed_stream(spark, f"{folder}/feed_messages.parque[t]")
 
 
 def feed_archive(spark: SparkSession, folder: str) -> DataFrame:

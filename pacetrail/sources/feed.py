@@ -24,7 +24,7 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*", max
     return reader.parquet(folder)
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topics: str, max_offsets_per_trigger: int | None = 20000) -> DataFrame:
+def read_kafka_stream(spark: SparkSession, servers: str, topics: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed straight from Kafka (needs the spark-sql-kafka package)."""
     reader = (
         spark.readStream.format("kafka")

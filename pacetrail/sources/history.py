@@ -17,7 +17,7 @@ def read_history_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     nulls (which validation then rejects) instead of failing the job.
     ``landed_file`` is the path of the file holding the line.
     """
-    lines = spark.read.text(paths).select(F.col("value"), F.col("_metadata.file_path").alias("landed_file"))
+    lines = spark.read.option("lineSep", "\n").text(paths).select(F.col("value"), F.col("_metadata.file_path").alias("landed_file"))
     decoded = decoded_fields(lines, keep=["landed_file"], prefix="_w_")
     fields = [F.when(F.col("_w_ok"), F.col(f"_w_{name}")).alias(name) for name in WIRE_FIELDS]
     return decoded.select(*fields, "landed_file")

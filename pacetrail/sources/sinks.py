@@ -26,7 +26,9 @@ def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | Non
     """(version, folder) of the newest committed snapshot, or None for a new table."""
     try:
         row = spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_dir)).orderBy(F.desc("version")).limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return (row[0]["version"], row[0]["path"]) if row else None
 
@@ -62,7 +64,8 @@ def write_serving_table(df: DataFrame, path: str, partition_by: str | None = Non
 
     Rows are range-partitioned on (partition_by, *sort_by) so files stay
     balanced even when one value dominates, then sorted inside each file so
-    Parquet min/max statistics let lookups skip row groups.
+    Parquet min/max statistics let lookups skip row groups.  All of them stay
+    ordinary columns, which keep any text as it is; folder names would not.
     """
     order = ([partition_by] if partition_by else []) + list(sort_by or [])
     out = df
@@ -72,11 +75,8 @@ def write_serving_table(df: DataFrame, path: str, partition_by: str | None = Non
         # No fixed partition count: adaptive execution sizes the files.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
     try:
-        writer.parquet(path)
+        out.write.mode("overwrite").parquet(path)
     finally:
         if order:
             df.unpersist()

@@ -1,39 +1,44 @@
 """Feed archive: land every message's raw text in the history and cached folders.
 
-Redeliveries are dropped by message identity within a watermark on the
-publish time (a redelivery repeats the original's publish time, so it falls
-inside the window as long as it arrives within ``dedupe_window``).  Each
-micro-batch is written to ``batch_id=N`` folders before the stream commits
-its offsets, so a retried batch overwrites its own files, and a failure
-stops the query instead of skipping ahead.
+Each micro-batch keeps the earliest copy of a message and leaves out those that earlier
+batches have landed, by looking them up in the archive's own index; so a message is landed
+once, however late it or its copies arrive.  Batches are written to ``batch_id=N`` folders
+before the stream commits its offsets, so a retried batch overwrites its own files, and a
+failure stops the query instead of skipping ahead.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pacetrail.plans.ingestion import land_message_index, land_messages
-from pacetrail.sources.feed import IDENTITY
+from pacetrail.sources.feed import IDENTITY, distinct_messages
 from pacetrail.streaming.runner import run_available
 
 
-def once_per_identity(messages: DataFrame, dedupe_window: str) -> DataFrame:
-    """Streaming messages with redeliveries dropped by identity within ``dedupe_window``."""
-    return messages.withWatermark("publish_ts", dedupe_window).dropDuplicatesWithinWatermark(IDENTITY)
+def not_landed(batch: DataFrame, index: str, batch_id: int) -> DataFrame:
+    """The messages of ``batch`` that no earlier batch has in ``index``; only its offset range is read."""
+    if batch_id == 0:
+        return batch
+    low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    landed = batch.sparkSession.read.parquet(index).where((F.col("batch_id") < batch_id) & F.col("msg_offset").between(low, high))
+    return batch.join(landed.select(*IDENTITY), IDENTITY, "left_anti")
 
 
-def archive_feed(messages: DataFrame, root: str, checkpoint: str, dedupe_window: str = "1 day", processing_time: str | None = None) -> None:
+def archive_feed(messages: DataFrame, root: str, checkpoint: str, processing_time: str | None = None) -> None:
     """Land the stream under ``root``/history and ``root``/cached; index it under ``root``/index."""
     folders = [f"{root}/history", f"{root}/cached"]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        distinct = distinct_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        new = not_landed(distinct, f"{root}/index", batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            land_messages(batch, folders, batch_id)
-            land_message_index(batch, f"{root}/index", batch_id)
+            land_messages(new, folders, batch_id)
+            land_message_index(new, f"{root}/index", batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
+            distinct.unpersist()
 
-    writer = once_per_identity(messages, dedupe_window).writeStream.foreachBatch(land)
-    run_available(writer, checkpoint, processing_time)
+    run_available(messages.writeStream.foreachBatch(land), checkpoint, processing_time)

@@ -96,7 +96,7 @@ def update_session_serving(events: DataFrame, root: str, batch_id: int = 0) -> D
     table = f"{root}/activity_by_user"
     keys = touched.select("activity_type", "zip", "user_id").distinct()
     cols = [*AREA_KEY, "duration", "last_time", "lat", "lon"]
-    changed = merged.select(*AREA_KEY, (F.col("last_time") - F.col("first_time")).alias("duration"), "last_time", "lat", "lon")
+    changed = merged.select(*AREA_KEY, F.try_subtract("last_time", "first_time").alias("duration"), "last_time", "lat", "lon")
     stored = read_snapshot(spark, table, LATEST_SESSION_STORED).join(keys, ["activity_type", "zip", "user_id"], "left_semi")
     candidates = changed.unionByName(stored.select(*cols).withColumn("duration", F.col("duration").cast("bigint")))
     best = latest_sessions(candidates, keep_group_id=True)
@@ -109,8 +109,8 @@ def update_live_stats(events: DataFrame, root: str, batch_id: int = 0) -> DataFr
     stat_key = ["user_id", "zip", "lat", "lon", "activity_type"]
     keys = touched.select(*stat_key).distinct()
     affected = sessions.join(keys, stat_key, "left_semi")
-    duration = F.col("last_time") - F.col("first_time")
-    fresh = affected.groupBy(*stat_key).agg(F.sum(duration).cast("double").alias("sum"), F.avg(duration).alias("avg"))
+    duration = F.try_subtract("last_time", "first_time")
+    fresh = affected.groupBy(*stat_key).agg(F.try_sum(duration).cast("double").alias("sum"), F.avg(duration).alias("avg"))
     return upsert_snapshot(fresh, f"{root}/activity_avg", stat_key, LIVE_STATS)
 
 

@@ -21,7 +21,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pacetrail.operators.feed import typed_messages
 from pacetrail.sources.feed import IDENTITY
-from pacetrail.streaming.archive import once_per_identity
 from pacetrail.streaming.runner import run_available
 
 OUTPUT_SCHEMA = (
@@ -79,18 +78,19 @@ def _assign(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
     yield labelled
 
 
-def assign_stream_sessions(messages: DataFrame, dedupe_window: str = "1 day") -> DataFrame:
+def assign_stream_sessions(messages: DataFrame) -> DataFrame:
     """Streaming frame of labelled events, one row per distinct valid message."""
     # Copies share their value, so dropping them before decoding changes
     # nothing, and the decoding then runs after the dedupe's shuffle, spread
-    # over all partitions.
-    events = typed_messages(once_per_identity(messages, dedupe_window))
+    # over all partitions.  Identities are kept for good: forgetting old ones
+    # would mean dropping messages that are published late.
+    events = typed_messages(messages.dropDuplicates(IDENTITY))
     return events.groupBy("user_id").applyInPandasWithState(
         _assign, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def stream_assign_sessions(messages: DataFrame, out_dir: str, checkpoint: str, dedupe_window: str = "1 day") -> None:
+def stream_assign_sessions(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Run session assignment over the available feed, appending labelled events to ``out_dir``."""
-    writer = assign_stream_sessions(messages, dedupe_window).writeStream.format("parquet").option("path", out_dir).outputMode("append")
+    writer = assign_stream_sessions(messages).writeStream.format("parquet").option("path", out_dir).outputMode("append")
     run_available(writer, checkpoint)

@@ -69,10 +69,10 @@ def test_batch_refresh_rerun_changes_nothing(spark, scratch, data_dir):
     second = rows(batch_activity_refresh(landed, tables))
     assert first == second
     assert spark.read.parquet(tables.quarantine).count() == events.rejected_events(landed).count()
-    # Lookups by activity prune to one folder of the stats table.
+    # Lookups by activity and zip reach the stats table's row-group statistics.
     folder = latest_version(spark, tables.stats)[1]
     plan = spark.read.schema(STATS).parquet(folder).where("activity_type = 'WALKING' AND zip = '01234'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(activity_type" in plan and "EqualTo(zip,01234)" in plan
+    assert "EqualTo(activity_type,WALKING)" in plan and "EqualTo(zip,01234)" in plan
 
 
 def test_incremental_refresh_survives_a_stop(spark, scratch, data_dir):
