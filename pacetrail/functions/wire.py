@@ -14,12 +14,10 @@ from pyspark.sql import types as T
 
 from pacetrail.schemas import WIRE_FIELDS
 
-CORRUPT = "_corrupt_record"
+# Closes the list that a message is parsed in; shows that nothing ended the list before.
+END = "_end"
 
-DECODE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in WIRE_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType(), True)]
-)
+DECODE_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType(), True) for name in [*WIRE_FIELDS, END]]))
 
 # Blank characters allowed around a JSON value.
 JSON_BLANKS = " \t\r\n"
@@ -59,26 +57,20 @@ def encode_event(typed: bool = True) -> Column:
     return F.to_json(F.struct(*wire_text_fields(typed)))
 
 
-def decode_event(value: Column) -> Column:
-    """The parsed event: a struct of the nine wire fields as text plus the corrupt-record field.
+def _parse(value: Column) -> Column:
+    """The JSON objects in ``value``, then an end mark: array of structs of text fields, null if malformed.
 
-    Bare JSON numbers are read as their text; a missing key or JSON null is
-    null.  Alias the result and read its fields from the alias, so the value
-    is parsed once per row.
+    Bare JSON numbers are read as their text; a missing key or JSON null is null.
     """
-    return F.from_json(value, DECODE_SCHEMA, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    listed = F.concat(F.lit("["), value, F.lit(f',{{"{END}":"."}}]'))
+    return F.from_json(listed, DECODE_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def is_one_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is exactly one complete JSON object; never null.
-
-    The parser accepts a leading object and ignores what follows it, so the
-    value must also start with "{" and end with "}" apart from blanks.
-    """
+def _is_one_object(value: Column, parsed: Column) -> Column:
+    """True when ``value`` is exactly one complete JSON object; never null."""
     body = F.btrim(value, F.lit(JSON_BLANKS))
     shaped = body.startswith("{") & body.endswith("}")
-    return F.coalesce(shaped & parsed[CORRUPT].isNull(), F.lit(False))
+    return F.coalesce(shaped & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[END].isNotNull(), F.lit(False))
 
 
 def decoded_fields(frame, value: str = "value", prefix: str = "", keep: list[str] | None = None):
@@ -90,7 +82,7 @@ def decoded_fields(frame, value: str = "value", prefix: str = "", keep: list[str
     once per row.
     """
     keep = list(frame.columns) if keep is None else keep
-    one = F.struct(decode_event(F.col(value)).alias("_parsed"), F.col(value).alias("_raw"))
+    one = F.struct(_parse(F.col(value)).alias("_parsed"), F.col(value).alias("_raw"))
     parsed = frame.select(*keep, F.inline(F.array(one)))
-    fields = [F.col(f"_parsed.{name}").alias(prefix + name) for name in WIRE_FIELDS]
-    return parsed.select(*keep, *fields, is_one_object(F.col("_raw"), F.col("_parsed")).alias(prefix + "ok"))
+    fields = [F.get(F.col("_parsed"), F.lit(0))[name].alias(prefix + name) for name in WIRE_FIELDS]
+    return parsed.select(*keep, *fields, _is_one_object(F.col("_raw"), F.col("_parsed")).alias(prefix + "ok"))

@@ -6,11 +6,11 @@ run's first row.
 
 A plain window partitioned by key would put each key in one task, so one
 device holding a third of all events would be sorted by a single core.
-Keys with more than ``rows_per_chunk`` rows are therefore cut into time
-chunks of about that many rows.  Each chunk is scanned by its own window;
-a small per-chunk summary (first activity, last activity, last boundary)
-is then scanned per key to carry the run in force across chunk edges.
-The result is exact: it equals one scan over the whole key.
+Every timeline is therefore cut into buckets of a fixed width in time.  Each
+bucket is scanned by its own window; a small summary per bucket (first
+activity, last activity, last boundary) is then scanned per key to carry the
+run in force across bucket edges.  The result is exact: it equals one scan
+over the whole key.
 """
 
 from __future__ import annotations
@@ -18,85 +18,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = "_chunk"
+BUCKET = "_bucket"
+HOUR = 3600
 
 
-def _key_widths(rows: DataFrame, key: str, time: str, rows_per_chunk: int) -> DataFrame:
-    """Per heavy key: first time and the chunk width in seconds for ~rows_per_chunk rows."""
-    stats = rows.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(time).alias("_t0"), F.max(time).alias("_t1")
-    )
-    span = F.col("_t1").cast("double") - F.col("_t0").cast("double") + 1.0
-    width = F.greatest(F.lit(1.0), F.ceil(span * rows_per_chunk / F.col("_n")).cast("double"))
-    return stats.where(F.col("_n") > rows_per_chunk).select(key, "_t0", width.alias("_width"))
-
-
-def fill_runs(
-    rows: DataFrame,
-    key: str,
-    order: list[str],
-    kind: str,
-    out: str = "run_start",
-    rows_per_chunk: int = 1_000_000,
-    max_heavy_keys: int = 100_000,
-    sizing: DataFrame | None = None,
-) -> DataFrame:
+def fill_runs(rows: DataFrame, key: str, order: list[str], kind: str, out: str = "run_start", bucket_seconds: int = HOUR) -> DataFrame:
     """Add ``out``: the time of the first row of each row's run.
 
     ``order`` lists the ascending sort columns (nulls first) that define each
-    key's timeline; its first column is the numeric time.  The per-key row
-    counts decide the chunking; the heavy keys (at most total rows /
-    ``rows_per_chunk`` of them) are fetched with a bounded limit and
-    broadcast only when there are at most ``max_heavy_keys``; otherwise the
-    widths are joined by key.  ``sizing`` may supply (key, time) rows that
-    are cheaper to count than ``rows``, such as the raw input before
-    validation: chunk sizes only balance the work, they never change the
-    result.
+    key's timeline; its first column is the numeric time.  The explicit
+    repartition spreads a key's buckets even where the rows already lie
+    together by key.
     """
     time = order[0]
-    if sizing is not None and sizing.count() <= rows_per_chunk:
-        # A raw input's row count comes from file footers; when the whole
-        # input fits in one chunk no key can be heavy.
-        return _single_scan(rows, key, order, kind, out)
-    widths = _key_widths(rows if sizing is None else sizing, key, time, rows_per_chunk)
-    heavy = widths.limit(max_heavy_keys + 1).collect()
-    if not heavy:
-        return _single_scan(rows, key, order, kind, out)
-    if len(heavy) <= max_heavy_keys:
-        widths = F.broadcast(rows.sparkSession.createDataFrame(heavy, widths.schema))
-    chunk = F.coalesce(F.floor((F.col(time) - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("bigint")
-    chunked = rows.join(widths, key, "left").withColumn(CHUNK, chunk).drop("_t0", "_width")
-    return _chunked_scan(chunked, key, order, kind, out)
-
-
-def _single_scan(rows: DataFrame, key: str, order: list[str], kind: str, out: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag(kind).over(w)
-    marked = rows.withColumn("_b", F.when(prev.isNull() | (prev != F.col(kind)), F.col(order[0])))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return marked.withColumn(out, F.max("_b").over(running)).drop("_b")
-
-
-def _chunked_scan(rows: DataFrame, key: str, order: list[str], kind: str, out: str) -> DataFrame:
-    time = order[0]
-    w = Window.partitionBy(key, CHUNK).orderBy(*order)
+    bucketed = rows.withColumn(BUCKET, F.floor(F.col(time) / bucket_seconds)).repartition(key, BUCKET)
+    w = Window.partitionBy(key, BUCKET).orderBy(*order)
     prev = F.lag(kind).over(w)
-    inner = rows.withColumn("_ib", F.when(prev.isNotNull() & (prev != F.col(kind)), F.col(time)))
+    inner = bucketed.withColumn("_ib", F.when(prev.isNotNull() & (prev != F.col(kind)), F.col(time)))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = inner.withColumn("_r", F.max("_ib").over(running))
 
     position = F.struct(*[F.col(c) for c in order], F.col(kind).alias("_kind"))
-    summary = scanned.groupBy(key, CHUNK).agg(
+    summary = scanned.groupBy(key, BUCKET).agg(
         F.min(position).alias("_first"), F.max(position).alias("_last"), F.max("_ib").alias("_last_ib")
     )
-    ws = Window.partitionBy(key).orderBy(CHUNK)
+    ws = Window.partitionBy(key).orderBy(BUCKET)
     prev_last = F.lag(F.col("_last._kind")).over(ws)
     heads = (
         summary.withColumn("_first_is_b", prev_last.isNull() | (prev_last != F.col("_first._kind")))
         .withColumn("_first_t", F.col(f"_first.{time}"))
         .withColumn("_end", F.coalesce(F.col("_last_ib"), F.when(F.col("_first_is_b"), F.col("_first_t"))))
         .withColumn("_carry", F.last("_end", ignorenulls=True).over(ws.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(key, CHUNK, F.when(F.col("_first_is_b"), F.col("_first_t")).otherwise(F.col("_carry")).alias("_head"))
+        .select(key, BUCKET, F.when(F.col("_first_is_b"), F.col("_first_t")).otherwise(F.col("_carry")).alias("_head"))
     )
-    joined = scanned.join(heads, [key, CHUNK], "inner")
-    return joined.withColumn(out, F.coalesce(F.col("_r"), F.col("_head"))).drop("_ib", "_r", "_head", CHUNK)
+    joined = scanned.join(heads, [key, BUCKET], "inner")
+    return joined.withColumn(out, F.coalesce(F.col("_r"), F.col("_head"))).drop("_ib", "_r", "_head", BUCKET)

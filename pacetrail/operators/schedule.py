@@ -77,9 +77,9 @@ def label_planned_ticks(enrollments: DataFrame, awake: DataFrame, intervals: Dat
     )
 
 
-def history_from_plans(enrollments: DataFrame, awake: DataFrame, intervals: DataFrame, rows_per_chunk: int = 1_000_000) -> DataFrame:
+def history_from_plans(enrollments: DataFrame, awake: DataFrame, intervals: DataFrame) -> DataFrame:
     """Labelled ticks with session ids: per user in time order, group id 0 becomes its run's first time."""
     labelled = label_planned_ticks(enrollments, awake, intervals)
-    runs = fill_runs(labelled, "user_id", ["time"], "activity_type", "run_start", rows_per_chunk)
+    runs = fill_runs(labelled, "user_id", ["time"], "activity_type", "run_start")
     gid = F.when(F.col("activity_group_id") == 0, F.col("run_start")).otherwise(F.col("activity_group_id"))
     return runs.select("user_id", "time", "activity_type", gid.alias("activity_group_id"))

@@ -17,16 +17,14 @@ from pacetrail.operators.runs import fill_runs
 TIMELINE = ["time", "activity_type", "activity_group_id"]
 
 
-def assign_sessions(events: DataFrame, rows_per_chunk: int = 1_000_000, max_heavy_keys: int = 100_000,
-                    sizing: DataFrame | None = None) -> DataFrame:
+def assign_sessions(events: DataFrame) -> DataFrame:
     """Fill group ids that are 0 or null with the first time of the event's run.
 
     Runs follow each user's timeline; time gaps, midnight or a move never
     start a run.  Ids the device sent are kept, even when they disagree with
-    their neighbours.  One output row per input row.  ``sizing`` optionally
-    gives cheaper (user_id, time) rows for sizing the per-user chunks.
+    their neighbours.  One output row per input row.
     """
-    runs = fill_runs(events, "user_id", TIMELINE, "activity_type", "run_start", rows_per_chunk, max_heavy_keys, sizing)
+    runs = fill_runs(events, "user_id", TIMELINE, "activity_type", "run_start")
     gid = F.col("activity_group_id")
     filled = F.when(gid.isNull() | (gid == 0), F.col("run_start")).otherwise(gid)
     return runs.withColumn("activity_group_id", filled).drop("run_start")

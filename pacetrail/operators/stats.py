@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STATS_COLUMNS = ["activity_type", "zip", "user_id", "lat", "lon", "sum", "avg"]
-
 
 def activity_stats(sessions: DataFrame, by_position: bool = True) -> DataFrame:
     """Total (as double) and mean session duration per user, zip, [position,] activity.

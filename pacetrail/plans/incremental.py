@@ -38,10 +38,9 @@ STATS_KEY = ["activity_type", "zip", "user_id"]
 class IncrementalRefresh:
     """State of the incremental refresh under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_chunk: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rows_per_chunk = rows_per_chunk
 
     @property
     def events_dir(self) -> str:
@@ -67,39 +66,31 @@ class IncrementalRefresh:
                 raise
             return self.spark.createDataFrame([], DONE_SCHEMA)
 
-    def pending(self, files: list[str]) -> list[str]:
-        """The given files not yet in the done log, in text order."""
-        finished = {r["landed_file"] for r in self.done().select("landed_file").distinct().collect()}
-        return sorted(f for f in set(files) if f not in finished)
-
-    def next_run(self) -> int:
-        last = self.done().agg(F.max("run").alias("m")).first()["m"]
-        return 0 if last is None else last + 1
-
-    def run(self, history: DataFrame, files: list[str]) -> int:
-        """Process ``files`` (landed rows of ``history``); returns the run number, -1 if nothing to do."""
-        done = self.done().collect()
-        finished = {r["landed_file"] for r in done}
-        todo = sorted(f for f in set(files) if f not in finished)
-        if not todo:
+    def pending(self, history: DataFrame) -> DataFrame:
+        """The landed rows whose file is not yet in the done log."""
+        finished = self.done().select(F.col("landed_file").alias("_done")).distinct()
+        return history.join(finished, history["landed_file"].eqNullSafe(F.col("_done")), "left_anti")
+
+    def run(self, history: DataFrame) -> int:
+        """Process the pending files of ``history`` (landed rows); returns the run number, -1 if nothing to do."""
+        todo = self.pending(history)
+        if todo.isEmpty():
             return -1
-        run = 1 + max((r["run"] for r in done), default=-1)
-        new_rows = typed_events(history.where(F.col("landed_file").isin(todo)))
-        new_rows.write.mode("overwrite").parquet(f"{self.events_dir}/run={run}")
+        run = 1 + self.done().agg(F.coalesce(F.max("run"), F.lit(-1))).first()[0]
+        typed_events(todo).write.mode("overwrite").parquet(f"{self.events_dir}/run={run}")
 
         store = self.spark.read.schema(STORED_EVENT).parquet(self.events_dir).where(F.col("run") <= run)
         fresh = store.where(F.col("run") == run).select("user_id").distinct()
-        # The touched users' events feed chunk sizing, stats and directory:
+        # The touched users' events feed both stats and directory:
         # keep them for the length of the run instead of re-reading the store.
         affected = store.join(fresh, "user_id", "left_semi").drop("run", "landed_file").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            sizing = affected.select("user_id", "time")
-            upsert_snapshot(served_stats(affected, self.rows_per_chunk, sizing), self.stats_dir, STATS_KEY, STATS,
+            upsert_snapshot(served_stats(affected), self.stats_dir, STATS_KEY, STATS,
                             partition_by="activity_type", sort_by=["zip", "user_id"])
             upsert_snapshot(user_directory(affected), self.users_dir, ["user_id"], USERS, sort_by=["user_id"])
         finally:
             affected.unpersist()
 
-        log = self.spark.createDataFrame([(f, run) for f in todo], DONE_SCHEMA)
+        log = todo.select("landed_file").distinct().withColumn("run", F.lit(run).cast("long"))
         log.coalesce(1).write.mode("append").parquet(self.done_dir)
         return run

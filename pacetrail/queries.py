@@ -17,7 +17,7 @@ from pacetrail.operators import cards, directory, events, matching, places, sche
 from pacetrail.operators.feed import rejected_messages, typed_messages
 from pacetrail.operators.sql import ACTIVITY_COUNTS_SQL, activity_sql
 from pacetrail.plans import ingestion
-from pacetrail.plans.batch_refresh import RefreshTables, batch_activity_refresh as run_batch_refresh, served_stats, sizing_rows
+from pacetrail.plans.batch_refresh import RefreshTables, batch_activity_refresh as run_batch_refresh, served_stats
 from pacetrail.plans.incremental import IncrementalRefresh
 from pacetrail.plans.keyed_tables import append_new_facts, upsert_snapshot
 from pacetrail.schemas import LOCATIONS, STATS, USERS
@@ -43,21 +43,12 @@ def valid_events(spark: SparkSession, folder: str) -> DataFrame:
     return events.typed_events(history(spark, folder)).drop("landed_file")
 
 
-def sizing_of(spark: SparkSession, folder: str) -> DataFrame:
-    return sizing_rows(history(spark, folder))
-
-
-def stats_of(spark: SparkSession, folder: str, events_: DataFrame) -> DataFrame:
-    """Served stats of ``events_`` (the folder's valid events), chunk sizing from the raw rows."""
-    return served_stats(events_, sizing=sizing_of(spark, folder))
-
-
 def user_directory_of(spark: SparkSession, folder: str) -> DataFrame:
     return directory.user_directory(valid_events(spark, folder))
 
 
 def served_stats_of(spark: SparkSession, folder: str) -> DataFrame:
-    return stats_of(spark, folder, valid_events(spark, folder))
+    return served_stats(valid_events(spark, folder))
 
 
 def home_zip(spark: SparkSession, folder: str, user_id: str) -> str | None:
@@ -167,13 +158,14 @@ def stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_activity_refresh(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
-    """Feed landed files to the incremental refresh in ``runs`` runs and return the final stats."""
+    """Feed landed files to the incremental refresh in about ``runs`` runs and return the final stats."""
     landed = history(spark, folder)
-    files = sorted(r["landed_file"] for r in landed.select("landed_file").distinct().collect())
+    files = landed.select("landed_file").distinct().repartitionByRange(runs, "landed_file").withColumn("part", F.spark_partition_id())
+    ends = files.groupBy("part").agg(F.max("landed_file").alias("last")).orderBy("part").collect()
     job = IncrementalRefresh(spark, new_run_dir(spark, "incremental_activity_refresh"))
-    size = max(1, -(-len(files) // runs))
-    for start in range(0, len(files), size):
-        job.run(landed, files[start:start + size])
+    for end in ends[:-1]:
+        job.run(landed.where(F.col("landed_file") <= end["last"]))
+    job.run(landed)
     return read_snapshot(spark, job.stats_dir, STATS)
 
 
@@ -211,7 +203,7 @@ def activity_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events with missing session ids filled from their run."""
-    return sessions.assign_sessions(valid_events(spark, folder), sizing=sizing_of(spark, folder))
+    return sessions.assign_sessions(valid_events(spark, folder))
 
 
 def session_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,13 +218,13 @@ def session_durations_streaming_key(spark: SparkSession, folder: str) -> DataFra
 
 def activity_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Total and mean session seconds per user, zip, position and activity."""
-    filled = sessions.assign_sessions(valid_events(spark, folder), sizing=sizing_of(spark, folder))
+    filled = sessions.assign_sessions(valid_events(spark, folder))
     return stats.activity_stats(sessions.session_durations(filled, by_position=True), by_position=True)
 
 
 def activity_stats_streaming_key(spark: SparkSession, folder: str) -> DataFrame:
     """Total and mean session seconds per user, zip and activity, position carried."""
-    filled = sessions.assign_sessions(valid_events(spark, folder), sizing=sizing_of(spark, folder))
+    filled = sessions.assign_sessions(valid_events(spark, folder))
     return stats.activity_stats(sessions.session_durations(filled, by_position=False), by_position=False)
 
 
@@ -291,13 +283,13 @@ def requester_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def requester_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's requester stats for the asked activity in their zip."""
     events_ = valid_events(spark, folder)
-    return matching.requester_stats(requests_of(spark, folder), directory.user_directory(events_), stats_of(spark, folder, events_))
+    return matching.requester_stats(requests_of(spark, folder), directory.user_directory(events_), served_stats(events_))
 
 
 def find_matching_users(spark: SparkSession, folder: str, include_self: bool = True) -> DataFrame:
     """Users with stats for each requester's zip and asked activity."""
     events_ = valid_events(spark, folder)
-    return matching.find_matching_users(requests_of(spark, folder), directory.user_directory(events_), stats_of(spark, folder, events_), include_self)
+    return matching.find_matching_users(requests_of(spark, folder), directory.user_directory(events_), served_stats(events_), include_self)
 
 
 def find_matching_users_excluding_self(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +300,7 @@ def find_matching_users_excluding_self(spark: SparkSession, folder: str) -> Data
 def match_serving(spark: SparkSession, folder: str, limit: int = 500) -> DataFrame:
     """Matches clipped to each viewport and capped by user_id."""
     events_ = valid_events(spark, folder)
-    return matching.match_serving(requests_of(spark, folder), directory.user_directory(events_), stats_of(spark, folder, events_), limit)
+    return matching.match_serving(requests_of(spark, folder), directory.user_directory(events_), served_stats(events_), limit)
 
 
 def users_in_viewport(spark: SparkSession, folder: str, limit: int = 500) -> DataFrame:
@@ -319,14 +311,14 @@ def users_in_viewport(spark: SparkSession, folder: str, limit: int = 500) -> Dat
 def user_stat_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's stat card."""
     events_ = valid_events(spark, folder)
-    return cards.user_stat_cards(directory.user_directory(events_), stats_of(spark, folder, events_))
+    return cards.user_stat_cards(directory.user_directory(events_), served_stats(events_))
 
 
 def request_stat_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Stat cards of every matched user per request."""
     events_ = valid_events(spark, folder)
     users = directory.user_directory(events_)
-    served = stats_of(spark, folder, events_)
+    served = served_stats(events_)
     matches = matching.find_matching_users(requests_of(spark, folder), users, served)
     return cards.request_stat_cards(matches, cards.user_stat_cards(users, served))
 

@@ -90,8 +90,3 @@ def upsert(old: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
     """
     kept = old.join(updates.select(*key), on=key, how="left_anti")
     return updates.unionByName(kept.select(*updates.columns))
-
-
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the single text column of ``lines`` as text files, one line per row."""
-    lines.write.mode("overwrite").text(path)

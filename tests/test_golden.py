@@ -157,6 +157,11 @@ def test_wire_variants_decode_to_the_same_event(spark):
         quoted.replace('"user_id": "00000001", ', ""),
         quoted[:60],
         quoted + " trailing",
+        quoted + quoted,
+        quoted + ", " + quoted,
+        quoted + "], [" + quoted,
+        quoted.replace('"', "'"),
+        bare.replace("36.5", "NaN"),
         "",
         None,
     ]
@@ -168,7 +173,7 @@ def test_wire_variants_decode_to_the_same_event(spark):
     assert good[0]["zip"] == "01234" and good[0]["user_id"] == "00000001"
     assert good[2]["city"] is None and good[2]["activity_group_id"] is None
     assert good[3]["name"] == 'A"ri é'
-    assert sorted(r["msg_offset"] for r in feed.rejected_messages(frame).collect()) == [4, 5, 6, 7, 8, 9]
+    assert sorted(r["msg_offset"] for r in feed.rejected_messages(frame).collect()) == list(range(4, len(msgs)))
 
 
 def test_validation_edges(spark):

@@ -39,6 +39,6 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "landed_file" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_stats_chain_shuffles_once_on_user(spark, data_dir):
+def test_hot_users_are_spread_over_time_buckets(spark, data_dir):
     plan = plan_of(q.served_stats_of(spark, f"{data_dir}/sf0.001"))
-    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(user_id" in plan
+    assert "Exchange hashpartitioning(user_id" in plan and "_bucket" in plan.split("REPARTITION_BY_COL")[0].splitlines()[-1]

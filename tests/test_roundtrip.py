@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from pacetrail.functions.wire import decode_event, plain_decimal
+from pacetrail.functions.wire import decoded_fields, plain_decimal
 from pacetrail.operators import events
 from pacetrail.plans import ingestion
 from pacetrail.schemas import HISTORY, WIRE_FIELDS
@@ -57,7 +57,7 @@ def test_plain_decimal_round_trips(spark):
 
 def test_replay_decodes_back_to_the_landed_fields(spark):
     landed = odd_history(spark)
-    decoded = ingestion.replay_messages(landed).select(decode_event(F.col("value")).alias("e")).select(*[f"e.{c}" for c in WIRE_FIELDS])
+    decoded = decoded_fields(ingestion.replay_messages(landed)).select(*WIRE_FIELDS)
     assert sorted(decoded.collect(), key=str) == sorted(landed.select(*WIRE_FIELDS).collect(), key=str)
     assert ingestion.replay_messages(landed).count() == landed.count()
 

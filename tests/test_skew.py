@@ -1,4 +1,4 @@
-"""A key holding most rows is cut into chunks, and the answer stays the same."""
+"""Timelines are cut into time buckets, and the answer stays the same."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacetrail.operators.runs import fill_runs
-from pacetrail.operators.sessions import assign_sessions
 
 
 def timeline(spark, seed: int):
@@ -25,58 +24,32 @@ def timeline(spark, seed: int):
     return spark.createDataFrame(rows, "user_id string, time bigint, activity_group_id bigint, activity_type string")
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_chunked_runs_equal_one_scan(spark, seed):
-    rows = timeline(spark, seed)
-    order = ["time", "activity_type", "activity_group_id"]
-    whole = fill_runs(rows, "user_id", order, "activity_type", rows_per_chunk=10**9)
-    chunked = fill_runs(rows, "user_id", order, "activity_type", rows_per_chunk=50)
-    shuffled = fill_runs(rows, "user_id", order, "activity_type", rows_per_chunk=50, max_heavy_keys=0)
-    cols = ["user_id", "time", "activity_group_id", "activity_type", "run_start"]
-    expected = sorted(whole.select(*cols).collect(), key=str)
-    assert sorted(chunked.select(*cols).collect(), key=str) == expected
-    assert sorted(shuffled.select(*cols).collect(), key=str) == expected
-
-
-def test_chunked_plan_splits_the_hot_key(spark):
-    rows = timeline(spark, 3)
-    chunked = fill_runs(rows, "user_id", ["time", "activity_type", "activity_group_id"], "activity_type", rows_per_chunk=100)
-    plan = chunked._jdf.queryExecution().executedPlan().toString()
-    assert "_chunk" in plan and "BroadcastHashJoin" in plan
-    parts = rows.join(chunked.groupBy("user_id").count(), "user_id").count()
-    assert parts == rows.count()
-
-
-def test_assign_sessions_same_with_cheap_sizing(spark):
-    rows = timeline(spark, 4).withColumn("name", F.lit("n")).withColumn("lat", F.lit(1.0)).withColumn("lon", F.lit(2.0)) \
-        .withColumn("zip", F.lit("00001")).withColumn("city", F.lit(None).cast("string"))
-    a = assign_sessions(rows, rows_per_chunk=40, sizing=rows.select("user_id", "time"))
-    b = assign_sessions(rows)
-    assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+ORDER = ["time", "activity_type", "activity_group_id"]
 
 
-def test_stats_with_the_hot_user_chunked_match_sql(spark, data_dir):
-    from pacetrail import query_sql as sql
-    from pacetrail.operators.events import typed_events
-    from pacetrail.plans.batch_refresh import served_stats, sizing_rows
-    from pacetrail.sources.tables import read_table
-    from tests.helpers import assert_same_rows, duck_for
-
-    folder = f"{data_dir}/odd"
-    landed = read_table(spark, folder, "wear_events")
-    hot = landed.groupBy("user_id").count().orderBy(F.desc("count")).first()["count"]
-    got = served_stats(typed_events(landed), rows_per_chunk=hot // 20, sizing=sizing_rows(landed))
-    assert "_chunk" in got._jdf.queryExecution().executedPlan().toString()
-    assert_same_rows(got.toPandas(), duck_for(folder).execute(sql.SERVED_STATS_SQL).df())
-
-
-def test_plan_history_chunked_matches_sql(spark, data_dir):
-    from pacetrail import query_sql as sql
-    from pacetrail.operators.schedule import history_from_plans
-    from pacetrail.sources.tables import read_table
-    from tests.helpers import assert_same_rows, duck_for
-
-    folder = f"{data_dir}/odd"
-    tables = [read_table(spark, folder, t) for t in ("enrollments", "awake_windows", "planned_intervals")]
-    got = history_from_plans(*tables, rows_per_chunk=200)
-    assert_same_rows(got.toPandas(), duck_for(folder).execute(sql.HISTORY_FROM_PLANS_SQL).df())
+@pytest.mark.parametrize("seed", [1, 2])
+def test_bucketed_runs_equal_one_scan(spark, seed):
+    rows = timeline(spark, seed)
+    expected, last = [], {}
+    for r in sorted(rows.collect(), key=lambda r: (r["user_id"], r["time"], r["activity_type"], r["activity_group_id"] or -1)):
+        kind, start = last.get(r["user_id"], (None, None))
+        start = start if kind == r["activity_type"] else r["time"]
+        last[r["user_id"]] = r["activity_type"], start
+        expected.append((*r, start))
+    for seconds in (1, 50, 3600, 10**12):
+        got = fill_runs(rows, "user_id", ORDER, "activity_type", bucket_seconds=seconds)
+        assert sorted(map(tuple, got.select(*rows.columns, "run_start").collect()), key=str) == sorted(expected, key=str)
+
+
+def test_one_user_is_spread_whatever_the_layout(spark):
+    """Rows that already lie together by user, with one far-off time among them, still use many tasks."""
+    rows = timeline(spark, 3).where("user_id = 'hot'")
+    far = rows.limit(1).withColumn("time", F.lit(1_700_000_000_000))
+    together = rows.unionByName(far).repartition(8, "user_id").cache()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = fill_runs(together, "user_id", ORDER, "activity_type").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        together.unpersist()
+    assert len(got) > 4 and max(r["count"] for r in got) < 1500

@@ -80,13 +80,13 @@ def test_incremental_refresh_survives_a_stop(spark, scratch, data_dir):
     landed = read_table(spark, folder, "wear_events")
     files = sorted(r["landed_file"] for r in landed.select("landed_file").distinct().collect())
     job = IncrementalRefresh(spark, scratch)
-    job.run(landed, files[: len(files) // 3])
+    job.run(landed.where(F.col("landed_file").isin(files[: len(files) // 3])))
     # A run that stops after landing its events but before committing.
     half = files[len(files) // 3: 2 * len(files) // 3]
     events.typed_events(landed.where(F.col("landed_file").isin(half))).write.mode("overwrite").parquet(f"{job.events_dir}/run=1")
     restarted = IncrementalRefresh(spark, scratch)
-    assert restarted.pending(files) == files[len(files) // 3:]
-    restarted.run(landed, files)
-    assert restarted.run(landed, files) == -1
+    assert {r["landed_file"] for r in restarted.pending(landed).select("landed_file").collect()} == set(files[len(files) // 3:])
+    assert restarted.run(landed) == 1
+    assert restarted.run(landed) == -1
     final = read_snapshot(spark, restarted.stats_dir, STATS)
     assert_same_rows(final.toPandas(), served_stats(events.typed_events(landed)).toPandas())
