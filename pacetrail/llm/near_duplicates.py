@@ -184,7 +184,8 @@ def _links(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     split = placed.groupBy(F.col("band").alias("at")).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     open_ = stored(placed.join(split, F.col("band") == F.col("at"), "left_semi").select("text_id", "part").distinct(), "near-duplicates")
     open_sets = sets.join(open_, F.col("doc_id") == F.col("text_id"), "left_semi")
-    return links.unionByName(_similar(_rare_pairs(open_, open_sets, threshold), sets, threshold))
+    joined = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return joined.unionByName(_similar(_rare_pairs(open_, open_sets, threshold), sets, threshold))
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

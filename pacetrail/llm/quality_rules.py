@@ -133,19 +133,30 @@ def with_fit(rows: DataFrame, fits: DataFrame, name: str = "fit") -> DataFrame:
     return joined.drop(lang, source)
 
 
-def _judged(docs: DataFrame, max_distance: float) -> tuple[DataFrame, str]:
-    """``docs``, stored with a struct of that name: stats, base_failed, distance and kept."""
-    name = free_name(docs, "verdict")
-    measured = with_statistics(docs, name)
-    measured = measured.withColumn(name, F.struct(F.col(name).alias("stats"), F.array(*_features(F.col(name))).alias("x")))
-    measured = stored(measured, "quality-statistics")
+def _measured(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a struct ``name`` of the text's stats and their features x."""
+    return with_statistics(docs, name).withColumn(name, F.struct(F.col(name).alias("stats"), F.array(*_features(F.col(name))).alias("x")))
+
+
+def _judged(measured: DataFrame, name: str, fits: DataFrame, max_distance: float) -> DataFrame:
+    """``measured`` with base_failed, distance and kept in the struct ``name``, beside its stats."""
+    fit = free_name(measured, "fit")
     failed = breaks_limits(F.col(f"{name}.stats"))
-    fits = fit_groups(measured.where(~failed).select("lang", "source", F.col(f"{name}.x").alias("x")))
-    fit = free_name(docs, "fit")
     distance = F.sqrt(_distance(F.col(f"{name}.x"), F.col(fit)))
     return with_fit(measured, fits, fit).withColumn(name, F.struct(
         F.col(f"{name}.stats").alias("stats"), failed.alias("base_failed"), distance.alias("distance"),
-        (~failed & F.coalesce(distance <= max_distance, F.lit(True))).alias("kept"))).drop(fit), name
+        (~failed & F.coalesce(distance <= max_distance, F.lit(True))).alias("kept"))).drop(fit)
+
+
+def _fits(measured: DataFrame) -> DataFrame:
+    """The fit of each language and source among the rows that break no limit; ``measured`` has a struct at."""
+    good = measured.where(~breaks_limits(F.col("at.stats")))
+    return fit_groups(good.select("lang", "source", F.col("at.x").alias("x")))
+
+
+def _stored_counts(docs: DataFrame) -> DataFrame:
+    """doc_id, lang, source and the struct at, without the texts, which would fill the disk once more."""
+    return stored(_measured(docs.select("doc_id", "lang", "source", "text"), "at").drop("text"), "quality-statistics")
 
 
 def judge(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -156,10 +167,9 @@ def judge(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     sources form groups of their own; repeated rows are judged alike.  Each text is read
     once; all else works on the counts.
     """
-    needed = docs.select("doc_id", "lang", "source", "text")
-    judged, name = _judged(needed, max_distance)
-    at = F.col(name)
-    return judged.select(
+    measured = _stored_counts(docs)
+    at = F.col("at")
+    return _judged(measured, "at", _fits(measured), max_distance).select(
         "doc_id", at["stats"]["n_words"].alias("n_words"), at["stats"]["word_chars"].alias("word_chars"),
         at["stats"]["marks"]["symbols"].alias("n_symbols"), at["stats"]["lines"]["again"].alias("n_dup_lines"),
         at["stats"]["n_repeat_words"].alias("n_repeat_words"), at["base_failed"].alias("base_failed"),
@@ -167,6 +177,13 @@ def judge(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
-    judged, name = _judged(docs, max_distance)
-    return judged.where(F.col(name)["kept"]).select(*docs.columns)
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
+
+    Texts are measured twice, for the fits and for the verdicts: rows need no key that way, and
+    no text is shuffled or written in between.
+    """
+    fits = _fits(_stored_counts(docs))
+    name = free_name(docs, "verdict")
+    # Exploding a single value keeps the filter from computing it again at each use.
+    measured = _measured(docs, name).withColumn(name, F.explode(F.array(name)))
+    return _judged(measured, name, fits, max_distance).where(F.col(name)["kept"]).select(*docs.columns)
