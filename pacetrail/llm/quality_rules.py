@@ -2,14 +2,15 @@
 
 A document is rejected if it breaks a limit, or if its text statistics lie far from those of
 its language and source.  "Far" is the Mahalanobis distance under a minimum-covariance-
-determinant estimate: mean and covariance of the closest part of each group, found by
-repeated concentration steps, so that junk doesn't widen the estimate that should expose it.
+determinant estimate: mean and covariance of the closest half of each group, found by
+repeated concentration steps, so that junk doesn't widen the estimate that should expose it,
+as long as it is less than half of its group.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from pacetrail.llm.text import SPACE, bind, free_name, stored, whole, window_has
 FEATURES = {"word_length": 0.15, "symbol_share": 0.07, "capital_share": 0.1, "repeat_share": 0.15, "line_repeat_share": 0.1}
 #: The usual cutoff for five features: root of the 99 % quantile of chi-square with five degrees of freedom.
 MAX_DISTANCE = 3.88
+#: Covariance of normal data over that of its closest half, for five features: 0.5 / P(chi-square
+#: with seven degrees of freedom < median of chi-square with five).
+HALF_TO_WHOLE = 1.912
 #: Characters kept to count symbols (#*$%&|<>) and capitals.
 MARKS = r"[^A-Z#*$%&|<>]+"
 
@@ -78,7 +82,10 @@ def _distance(x: Column, fit: Column) -> Column:
 
 
 def _whitened(moments: DataFrame) -> DataFrame:
-    """Adds fit = (mean, rows of the inverse Cholesky factor) to rows with n, s0.. and p00.. (sums and sums of products)."""
+    """Adds fit = (mean, rows of the inverse Cholesky factor) and volume, the root of the determinant.
+
+    The rows have n, s0.. and p00.. (sums and sums of products) of the closest half of a group.
+    """
     size = len(FEATURES)
     floors = list(FEATURES.values())
     out = moments
@@ -87,7 +94,7 @@ def _whitened(moments: DataFrame) -> DataFrame:
     # Cholesky factor L of the covariance, column by column; each cell is its own column, computed once.
     for j in range(size):
         for i in range(j, size):
-            cell = F.col(f"p{j}{i}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}")
+            cell = HALF_TO_WHOLE * (F.col(f"p{j}{i}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}"))
             cell = reduce(lambda c, k: c - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), cell)
             out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(cell, F.lit(0.0)) + floors[j] ** 2) if i == j else cell / F.col(f"l{j}{j}"))
     # Its inverse, row by row.
@@ -96,33 +103,51 @@ def _whitened(moments: DataFrame) -> DataFrame:
             below = reduce(add, (F.col(f"l{i}{k}") * F.col(f"w{k}{j}") for k in range(j, i)), F.lit(0.0))
             out = out.withColumn(f"w{i}{j}", 1 / F.col(f"l{i}{i}") if i == j else -below / F.col(f"l{i}{i}"))
     cells = [F.col(f"w{i}{j}") if j <= i else F.lit(0.0) for i in range(size) for j in range(size)]
+    out = out.withColumn("volume", reduce(mul, (F.col(f"l{i}{i}") for i in range(size))))
     return out.withColumn("fit", F.struct(F.array(*(F.col(f"m{i}") for i in range(size))).alias("mean"), F.array(*cells).alias("whiten")))
 
 
-def fit_groups(points: DataFrame, part: float = 0.75, steps: int = 3) -> DataFrame:
+def _shortest_half(grid: Column) -> Column:
+    """(length, middle) of the shortest stretch that holds half of the values, from their 21 quantiles at steps of 5 %."""
+    return F.array_min(F.transform(F.slice(grid, 1, 11), lambda low, i: F.struct(
+        (F.get(grid, i + 10) - low).alias("length"), ((F.get(grid, i + 10) + low) / 2).alias("middle"))))
+
+
+def fit_groups(points: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant fit per language and source: (lang, source, fit).
 
-    ``points`` has lang, source and x, the feature array.  The search starts from each group's
-    medians and quartile ranges; every step keeps the closest ``part`` of the group and takes
-    mean and covariance anew, which never enlarges the determinant.  Everything per group is an
-    aggregate that Spark combines before it shuffles, so a group of any size is no burden.
+    ``points`` has lang, source and x, the feature array.  The search starts from the shortest
+    half of each feature, which junk can't stretch while it is the smaller part; every step
+    keeps the closest half of the group and takes mean and covariance anew, which never
+    enlarges the determinant.  It ends when no group's determinant shrinks any more.
+    Everything per group is an aggregate that Spark combines before it shuffles, so a group of
+    any size is no burden.
     """
     size = range(len(FEATURES))
     sums = [F.count("*").alias("n"), *(F.sum(F.col("x")[i]).alias(f"s{i}") for i in size),
             *(F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{i}{j}") for i in size for j in range(i, len(FEATURES)))]
-    quartiles = points.groupBy("lang", "source").agg(
-        F.array(*(F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000) for i in size)).alias("q"))
-    spread = lambda i: 1 / F.greatest((F.col("q")[i][2] - F.col("q")[i][0]) / 1.349, F.lit(list(FEATURES.values())[i]))
-    fits = quartiles.select("lang", "source", F.struct(
-        F.array(*(F.col("q")[i][1] for i in size)).alias("mean"),
-        F.array(*(spread(i) if i == j else F.lit(0.0) for i in size for j in size)).alias("whiten")).alias("fit"))
-    for _ in range(steps):
+    halves = points.groupBy("lang", "source").agg(
+        F.array(*(F.percentile_approx(F.col("x")[i], [k / 20 for k in range(21)], 1000) for i in size)).alias("q"))
+    halves = halves.select("lang", "source", F.transform("q", _shortest_half).alias("half"))
+    spread = lambda i: 1 / F.greatest(F.col("half")[i]["length"] / 1.349, F.lit(list(FEATURES.values())[i]))
+    fits = halves.select("lang", "source", F.struct(
+        F.array(*(F.col("half")[i]["middle"] for i in size)).alias("mean"),
+        F.array(*(spread(i) if i == j else F.lit(0.0) for i in size for j in size)).alias("whiten")).alias("fit"),
+        F.lit(float("inf")).alias("volume"), F.lit(True).alias("moves"))
+    while True:
         fits = stored(fits, "quality-fit")
-        measured = with_fit(points, fits).select("lang", "source", "x", _distance(F.col("x"), F.col("fit")).alias("distance"))
-        limits = stored(measured.groupBy("lang", "source").agg(F.percentile_approx("distance", part, 1000).alias("fit")), "quality-fit")
+        if fits.where("moves").isEmpty():
+            return fits.select("lang", "source", "fit")
+        measured = with_fit(points, fits.where("moves").select("lang", "source", "fit")).where(F.col("fit").isNotNull())
+        measured = measured.select("lang", "source", "x", _distance(F.col("x"), F.col("fit")).alias("distance"))
+        limits = stored(measured.groupBy("lang", "source").agg(F.percentile_approx("distance", 0.5, 1000).alias("fit")), "quality-fit")
         near = with_fit(measured, limits).where(F.col("distance") <= F.col("fit"))
-        fits = _whitened(near.groupBy("lang", "source").agg(*sums)).select("lang", "source", "fit")
-    return stored(fits, "quality-fit")
+        # Limits are approximate, so a step may also lose a little: then the group keeps its last fit.
+        new = _whitened(near.groupBy("lang", "source").agg(*sums)).select("lang", "source", F.struct("fit", "volume").alias("fit"))
+        step = with_fit(fits, new, "new")
+        better = F.coalesce(F.col("new.volume") < 0.999 * F.col("volume"), F.lit(False))
+        fits = step.select("lang", "source", F.when(better, F.col("new.fit")).otherwise(F.col("fit")).alias("fit"),
+                           F.when(better, F.col("new.volume")).otherwise(F.col("volume")).alias("volume"), better.alias("moves"))
 
 
 def with_fit(rows: DataFrame, fits: DataFrame, name: str = "fit") -> DataFrame:
