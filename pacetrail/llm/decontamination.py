@@ -1,10 +1,9 @@
 """Benchmark decontamination: passages of benchmark items in documents, also slightly changed ones.
 
-Items and documents are compared as words, in windows about the size of the items.  The CGK
-random walk turns a window into a longer sequence so that a few inserted, lost or changed words
-change only a few places; windows that agree in a sample of these places are candidates, and
-several walks with samples of their own make up for unlucky ones.  The exact edit distance
-between the item and the passage decides.
+Items and documents are compared as words.  An item that may differ in k places is cut into
+k + 1 pieces: wherever k edits fall, one piece stays whole.  So every changed passage within the
+limit has a whole piece in it, and documents are searched for the first words of all pieces.
+The exact edit distance between the item and the passage around such a find decides.
 """
 
 from __future__ import annotations
@@ -19,9 +18,12 @@ from pyspark.sql import functions as F
 
 from pacetrail.llm.text import free_name, stored, whole
 
-#: Width and stride of windows; an item uses the widest of which it always holds a whole one.
-WINDOWS = [(6, 2), (12, 3), (24, 6), (48, 12), (96, 24)]
-SAMPLED = 5
+#: Items with fewer words are not searched for.
+MIN_WORDS = 7
+#: Most words of a piece that are looked up.
+MAX_RUN = 8
+#: Most finds, and most words around finds, that are compared at a time.
+MAX_FINDS, MAX_CELLS = 1 << 20, 1 << 21
 #: Documents searched at a time.
 SLICE = 512
 
@@ -38,98 +40,105 @@ def _mix(x: np.ndarray, salt: int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def window_keys(tokens: np.ndarray, start: np.ndarray, end: np.ndarray, width: int, walk: int) -> np.ndarray:
-    """One key per window: the sampled places of its CGK embedding by the given walk.
-
-    At each step the walk writes down the word it stands on, and a hash of word and step says
-    whether it moves on; past ``end`` it writes nothing.  ``width`` fixes which steps are sampled.
-    """
-    steps = np.sort(np.random.default_rng([width, walk]).choice(2 * width, SAMPLED, replace=False))
-    moves = np.append(_mix(tokens, walk), np.uint64(0))
-    written = np.append(tokens, np.uint64(0))
-    place, keys = start.copy(), np.full(len(start), width, dtype=np.uint64)
-    for step in range(int(steps[-1]) + 1):
-        here = np.where(place < end, place, len(tokens))
-        if step in steps:
-            keys = _mix(keys ^ written[here], step)
-        place += ((moves[here] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
+def run_keys(tokens: np.ndarray, width: int) -> np.ndarray:
+    """One key per run of ``width`` neighbouring words."""
+    count = max(len(tokens) - width + 1, 0)
+    keys = np.zeros(count, dtype=np.uint64)
+    for k in range(width):
+        keys = _mix(keys ^ tokens[k:k + count], k)
     return keys
 
 
-def passage_distance(item: np.ndarray, region: np.ndarray) -> int:
-    """The least number of word edits between ``item`` and any part of ``region``."""
-    at = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, dtype=np.int64)
+def passage_distances(item: np.ndarray, regions: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """For each row of ``regions``, the least number of word edits between ``item`` and any part of it.
+
+    Words where ``inside`` is false lie outside the document and equal no other.
+    """
+    at = np.arange(regions.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(regions), len(at)), dtype=np.int32)
     for i, word in enumerate(item, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (region != word))
-        row = np.minimum.accumulate(np.r_[i, best] - at) + at
-    return int(row.min())
+        best = np.minimum(row[:, 1:] + 1, row[:, :-1] + ((regions != word) | ~inside))
+        row[:, 0], row[:, 1:] = i, best
+        row = np.minimum.accumulate(row - at, axis=1) + at
+    return row.min(axis=1)
 
 
 @dataclass
 class ItemIndex:
-    """Window keys of a block of items: for each (width, stride, walk) the sorted keys, with item and offset."""
+    """The pieces of a block of items: for each width the sorted keys of their first words, with item and offset."""
 
     ids: list[int]
     items: list[np.ndarray]
-    walks: int
-    tables: dict[tuple[int, int, int], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
+    max_edits: float
+    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        by_window: dict[tuple[int, int], list[int]] = {}
+        by_width: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for i, item in enumerate(self.items):
-            fitting = [w for w in WINDOWS if len(item) >= w[0] + w[1] - 1]
-            if fitting:
-                by_window.setdefault(fitting[-1], []).append(i)
-        for (width, stride), members in by_window.items():
-            for walk in range(self.walks):
-                keys, owner, offset = [], [], []
-                for i in members:
-                    start = np.arange(len(self.items[i]) - width + 1)
-                    keys.append(window_keys(self.items[i], start, start + width, width, walk))
-                    owner.append(np.full(len(start), i))
-                    offset.append(start)
-                keys, owner, offset = map(np.concatenate, (keys, owner, offset))
-                order = np.argsort(keys, kind="stable")
-                seen = np.zeros(1 << 20, dtype=bool)
-                seen[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-                self.tables[width, stride, walk] = keys[order], owner[order], offset[order], seen
-
-    def find(self, tokens: np.ndarray, sizes: np.ndarray, max_edits: float) -> list[tuple[int, int, int]]:
+            if len(item) >= MIN_WORDS:
+                pieces = min(self.allowed(item) + 1, len(item))
+                width = min(len(item) // pieces, MAX_RUN)
+                offset = np.arange(pieces) * len(item) // pieces
+                by_width.setdefault(width, []).append((run_keys(item, width)[offset], np.full(pieces, i), offset))
+        for width, parts in by_width.items():
+            keys, owner, offset = map(np.concatenate, zip(*parts))
+            order = np.argsort(keys, kind="stable")
+            seen = np.zeros(1 << 20, dtype=bool)
+            seen[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+            self.tables[width] = keys[order], owner[order], offset[order], seen
+
+    def allowed(self, item: np.ndarray) -> int:
+        """How many words of the item may differ."""
+        return int(self.max_edits * len(item) + 1e-9)
+
+    def find(self, tokens: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int, int]]:
         """(document, item, edits) for documents given as concatenated words and their number."""
         ends = np.cumsum(sizes)
-        begins = ends - sizes
+        doc = np.repeat(np.arange(len(sizes)), sizes)
         found: dict[tuple[int, int], int] = {}
-        tried = set()
-        for (width, stride, walk), (keys, owner, offset, seen) in self.tables.items():
-            count = np.where(sizes >= width, (sizes - width) // stride + 1, 0)
-            doc = np.repeat(np.arange(len(sizes)), count)
-            start = begins[doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * stride
-            mine = window_keys(tokens, start, start + width, width, walk)
+        for width, (keys, owner, offset, seen) in self.tables.items():
+            mine = run_keys(tokens, width)
             maybe = np.flatnonzero(seen[(mine & np.uint64((1 << 20) - 1)).astype(np.int64)])
+            maybe = maybe[maybe + width <= ends[doc[maybe]]]
             low, high = np.searchsorted(keys, mine[maybe], "left"), np.searchsorted(keys, mine[maybe], "right")
-            for w, a, b in zip(maybe[high > low], low[high > low], high[high > low]):
-                for at in range(a, b):
-                    d, i, first = int(doc[w]), int(owner[at]), int(start[w] - offset[at])
-                    if found.get((d, i)) == 0 or (d, i, first) in tried:
-                        continue
-                    tried.add((d, i, first))
-                    item = self.items[i]
-                    allowed = int(max_edits * len(item))
-                    region = tokens[max(begins[d], first - allowed):min(ends[d], first + len(item) + allowed)]
-                    edits = 0 if np.array_equal(tokens[max(begins[d], first):first + len(item)], item) else passage_distance(item, region)
-                    if edits <= allowed:
-                        found[d, i] = min(edits, found.get((d, i), edits))
+            maybe, low, count = maybe[high > low], low[high > low], (high - low)[high > low]
+            portion = np.cumsum(count) // MAX_FINDS
+            for part in np.split(np.arange(len(maybe)), np.flatnonzero(np.diff(portion)) + 1):
+                n = count[part]
+                entry = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                place = np.repeat(maybe[part], n)
+                finds = np.unique(np.stack([owner[entry], doc[place], place - offset[entry]]), axis=1)
+                for of_item in np.split(finds, np.flatnonzero(np.diff(finds[0])) + 1, axis=1):
+                    if of_item.size:
+                        self._compare(int(of_item[0, 0]), of_item[1], of_item[2], tokens, ends - sizes, ends, found)
         return [(d, i, edits) for (d, i), edits in found.items()]
 
+    def _compare(self, i: int, doc: np.ndarray, first: np.ndarray, tokens: np.ndarray, begins: np.ndarray, ends: np.ndarray, found: dict[tuple[int, int], int]) -> None:
+        """Adds to ``found`` the documents that have item ``i`` where it would begin at about the word ``first``."""
+        item = self.items[i]
+        allowed, known = self.allowed(item), np.unique(item)
+        around = np.arange(-allowed, len(item) + allowed)
+        step = max(MAX_CELLS // len(around), 1)
+        for at in range(0, len(doc), step):
+            d = doc[at:at + step]
+            place = first[at:at + step, None] + around
+            inside = (place >= begins[d][:, None]) & (place < ends[d][:, None])
+            regions = tokens[np.clip(place, 0, len(tokens) - 1)]
+            # All but the edited words must be there in any order, which is quicker to see.
+            shared = known[np.minimum(np.searchsorted(known, regions), len(known) - 1)] == regions
+            likely = (shared & inside).sum(axis=1) >= len(item) - allowed
+            if likely.any():
+                for one, edits in zip(d[likely].tolist(), passage_distances(item, regions[likely], inside[likely]).tolist()):
+                    if edits <= allowed:
+                        found[one, i] = min(edits, found.get((one, i), edits))
+
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, walks: int = 3, block_chars: int = 20_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, block_chars: int = 20_000_000) -> DataFrame:
     """One row per document and benchmark item that it contains: doc_id, item_id, edits and n_words of the item.
 
     A document contains an item if some passage differs from it in at most ``max_edits`` of its
-    words.  Unchanged passages are always found; three walks find nine in ten of those with one
-    word in ten changed.  Items under 7 words are too short to tell a leak from chance and are
-    never reported.
+    words; every such passage is found, and edits is the least number of them in the document.
+    Items under 7 words are too short to tell a leak from chance and are never reported.
 
     The benchmark is searched in blocks of about ``block_chars`` characters, each sent to every
     task, so a benchmark of any size takes bounded memory.  docs needs doc_id and text,
@@ -144,7 +153,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, wa
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "tokens"), F.lit(blocks)) == block).select("item_id", "tokens").toPandas()
         tokens = [np.asarray(t, dtype=np.int64).view(np.uint64) for t in rows["tokens"]]
-        index = spark.sparkContext.broadcast(ItemIndex(list(rows["item_id"]), tokens, walks))
+        index = spark.sparkContext.broadcast(ItemIndex(list(rows["item_id"]), tokens, max_edits))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             known = index.value
@@ -153,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, wa
                     part = batch.slice(at, SLICE)
                     lists = part.column("tokens")
                     sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
-                    leaks = known.find(lists.flatten().to_numpy().view(np.uint64), sizes, max_edits)
+                    leaks = known.find(lists.flatten().to_numpy().view(np.uint64), sizes)
                     yield pa.RecordBatch.from_arrays([
                         part.column("doc_id").take(pa.array([d for d, _, _ in leaks], pa.int64())),
                         pa.array([known.ids[i] for _, i, _ in leaks], pa.int64(), from_pandas=True),
