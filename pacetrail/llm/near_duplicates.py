@@ -1,10 +1,10 @@
 """Near duplicates by DartMinHash: documents of which most five-word runs are the same.
 
-Each text is a set of five-word shingles, weighted by how often it has them.  Darts are thrown
-at every shingle's region, as wide as its weight, by a hash that knows only the shingle; the
-earliest dart of each coordinate is the signature.  Two texts share a coordinate as often as
-their weighted sets overlap, so texts with equal bands of coordinates are candidates, which an
-exact comparison of their shingles confirms.
+Each text is a set of five-word shingles, which all weigh the same however often it has them.
+Darts are thrown at every shingle's region by a hash that knows only the shingle; the earliest
+dart of each coordinate is the signature.  Two texts share a coordinate as often as their sets
+overlap, so texts with equal bands of coordinates are candidates, which an exact comparison of
+the same sets confirms.
 """
 
 from __future__ import annotations
@@ -98,8 +98,7 @@ def band_keys(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     order = np.lexsort((flat, doc))
     flat, doc = flat[order].view(np.uint64), doc[order]
     first = np.flatnonzero(np.r_[True, (flat[1:] != flat[:-1]) | (doc[1:] != doc[:-1])])
-    weight = 1 + np.log(np.diff(np.r_[first, len(flat)]))
-    bands = dart_signatures(flat[first], weight, doc[first], len(sizes), BANDS * ROWS).reshape(len(sizes), BANDS, ROWS)
+    bands = dart_signatures(flat[first], np.ones(len(first)), doc[first], len(sizes), BANDS * ROWS).reshape(len(sizes), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
     for row in range(ROWS):
         keys = _mix(keys * _step(1) + bands[:, :, row])
