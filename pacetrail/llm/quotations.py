@@ -1,8 +1,9 @@
 """Chat formatting: conversations from messages that quote each other, without the quotes.
 
-Lines that begin with ``>`` are quotes, nested as deep as they have such marks.  Every quoted
-line is normalised, hashed and looked up among the lines that messages say themselves; the
-message it comes from is the one replied to.
+Lines that begin with ``>`` are quotes, nested as deep as they have such marks.  Neighbouring
+lines of one level are a passage.  Quoted passages are normalised, hashed as a whole, by line and
+by runs of words that line breaks don't change, and looked up among what messages say themselves;
+the message they come from is the one replied to.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacetrail.llm.components import connected_components
-from pacetrail.llm.text import stored, whole
+from pacetrail.llm.text import bind, stored, whole, window_hashes
 
 QUOTE = r"^(?:[ \t]*>)+"
+#: Runs of RUN words are hashed, and of each NEAR neighbouring ones the least hash is kept: passages
+#: with RUN + NEAR - 1 words in a row in common always share one.
+RUN, NEAR = 8, 4
 
 
 def parsed_lines(text: str | Column) -> Column:
@@ -26,40 +30,59 @@ def parsed_lines(text: str | Column) -> Column:
     return F.transform(F.split(whole(text), "\n"), parse)
 
 
-def passage_key(line: Column) -> Column:
-    """A hash of a line that spacing and case don't change; null for a line without letters or digits."""
-    plain = F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
-    return F.when(plain != "", F.xxhash64(plain))
+def _plain(text: Column) -> Column:
+    return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def passage_key(text: Column) -> Column:
+    """A hash of a text that spacing, line breaks and case don't change; null without letters or digits."""
+    return bind(_plain(text), lambda plain: F.when(plain != "", F.xxhash64(plain)))
+
+
+def passages(lines: Column) -> Column:
+    """Neighbouring lines of one level together: array<struct<level, lines>>."""
+    begins = F.filter(F.transform(lines, lambda x, i: F.when((i == 0) | (F.get(lines, i - 1)["level"] != x["level"]), i)), lambda i: i.isNotNull())
+    return bind(begins, lambda at: F.transform(at, lambda i, k: F.struct(
+        lines[i]["level"].alias("level"),
+        F.transform(F.slice(lines, i + 1, F.coalesce(F.get(at, k + 1), F.size(lines)) - i), lambda x: x["line"]).alias("lines"))))
+
+
+def passage_keys(lines: Column) -> Column:
+    """Hashes of a passage: the whole, its lines, and some of its runs of words."""
+    joined = F.array_join(lines, "\n")
+    runs = bind(F.split(_plain(joined), " "), lambda words: window_hashes(words, RUN))
+    least = bind(runs, lambda h: F.when(F.size(h) > 0, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(h) - (NEAR - 1), F.lit(1))), lambda i: F.array_min(F.slice(h, i, NEAR)))).otherwise(h))
+    return F.array_distinct(F.filter(F.concat(F.array(passage_key(joined)), F.transform(lines, passage_key), least), lambda k: k.isNotNull()))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """One row per message, in reply order: thread_id, conv_id, turn, role, body, quote_levels, reply_to_conv, reply_to_turn.
 
-    A quoted line belongs to the first message of the same conversation that says it, or, if
+    A quoted passage belongs to the first message of the same conversation that says it, or, if
     none does, of the conversation with the least id below this one.  A message replies to the
-    latest message it quotes at the outermost level.  Conversations that quote others join
+    latest message it quotes at the outermost level of which an original is known.  Conversations that quote others join
     their thread, whose id is its least conv_id.  Rows are sorted by thread, conversation and
     turn, so each message comes after the one it replies to.
 
-    Common lines cost nothing extra: the lookup holds one row per line and conversation.
+    Common lines cost nothing extra: the lookup holds one row per hash and conversation.
     messages needs conv_id, turn, role and text; other columns are ignored.  Null text has an
     empty body, a message that only quotes has one too, and null ids are never linked.
     """
     parsed = stored(messages.select("conv_id", "turn", "role", parsed_lines("text").alias("lines")), "quotations")
-    own = parsed.select("conv_id", "turn", F.explode(F.filter("lines", lambda x: x["level"] == 0)).alias("said"))
-    said = own.select(F.col("conv_id").alias("from_conv"), "turn", passage_key(F.col("said.line")).alias("key")).where(F.col("key").isNotNull())
-    said = stored(said.groupBy("from_conv", "key").agg(F.min("turn").alias("from_turn")), "quotations")
+    parts = parsed.select("conv_id", "turn", F.explode(passages(F.col("lines"))).alias("part"))
+    keys = stored(parts.select("conv_id", "turn", F.col("part.level").alias("level"), F.explode(passage_keys(F.col("part.lines"))).alias("key")), "quotations")
+    said = stored(keys.where("level = 0").groupBy(F.col("conv_id").alias("from_conv"), "key").agg(F.min("turn").alias("from_turn")), "quotations")
 
-    quoted = parsed.select("conv_id", "turn", F.explode(F.filter("lines", lambda x: x["level"] == 1)).alias("quote"))
-    quoted = quoted.select("conv_id", "turn", passage_key(F.col("quote.line")).alias("quoted")).where(F.col("quoted").isNotNull()).distinct()
+    quoted = keys.where("level > 0").groupBy("conv_id", "turn", F.col("key").alias("quoted")).agg(F.min("level").alias("level"))
     near = stored(quoted.join(said, (F.col("quoted") == F.col("key")) & (F.col("conv_id") == F.col("from_conv")) & (F.col("from_turn") < F.col("turn")), "left")
-                  .select("conv_id", "turn", "quoted", "from_conv", "from_turn"), "quotations")
+                  .select("conv_id", "turn", "level", "quoted", "from_conv", "from_turn"), "quotations")
     first = said.groupBy("key").agg(F.min(F.struct("from_conv", "from_turn")).alias("source"))
     far = near.where(F.col("from_conv").isNull()).drop("from_conv", "from_turn").join(first, F.col("quoted") == F.col("key"))
-    far = far.where(F.col("source.from_conv") < F.col("conv_id")).select("conv_id", "turn", "source.*")
+    far = far.where(F.col("source.from_conv") < F.col("conv_id")).select("conv_id", "turn", "level", "source.*")
     found = near.where(F.col("from_conv").isNotNull()).drop("quoted").unionByName(far)
     replies = stored(found.groupBy(F.col("conv_id").alias("reply_conv"), F.col("turn").alias("reply_turn")).agg(
-        F.max(F.struct(F.col("from_conv") == F.col("conv_id"), "from_conv", "from_turn")).alias("parent")), "quotations")
+        F.max(F.struct((-F.col("level")).alias("outer"), (F.col("from_conv") == F.col("conv_id")).alias("own"), "from_conv", "from_turn")).alias("parent")), "quotations")
 
     across = replies.where(F.col("parent.from_conv") != F.col("reply_conv")).select(F.col("parent.from_conv").alias("a"), F.col("reply_conv").alias("b"))
     threads = connected_components(across)
