@@ -15,6 +15,7 @@ from pacetrail.llm import (
     quality_model,
     quality_rules,
     secret_scan,
+    simhash,
     token_files,
 )
 from pacetrail.session import new_run_dir
@@ -70,3 +71,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document, and whether the quality rules keep it."""
     return quality_rules.judge(_table(spark, folder, "documents"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the component of near-equal fingerprints that it belongs to."""
+    return simhash.simhash_components(_table(spark, folder, "documents"))
