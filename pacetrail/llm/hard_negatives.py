@@ -32,9 +32,11 @@ MAX_GROUPS = 4096
 #: Rows bounded and scored together, and anchors scored at a time.
 STRIP = 512
 ANCHORS = 1024
+#: One row in this many is searched first, to learn which scores can still be among the best.
+PILOT = 32
 #: Allowance for rounding in angles, far above their error.
 SLACK = 1e-6
-LOWEST = np.iinfo(np.int64).min
+LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -106,11 +108,14 @@ def score_bounds(angles: np.ndarray, norms: np.ndarray, low: np.ndarray, high: n
     return lower, norms[:, None] * np.where(top > 0, most, least) * top + slack
 
 
-def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Least and greatest score sought per anchor and window; missing windows are empty."""
-    lists = batch.column("low").to_pylist(), batch.column("high").to_pylist()
-    width = max(map(len, lists[0]), default=0)
-    return tuple(np.array([own + [fill] * (width - len(own)) for own in part], dtype=np.int64).reshape(-1, width) for part, fill in zip(lists, (1, 0)))
+def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Per anchor and window the least score sought, the greatest id that may have it, and the greatest score.
+
+    Missing windows are empty.
+    """
+    lists = [(batch.column(name).to_pylist(), fill) for name, fill in (("low", 1), ("until", 0), ("high", 0))]
+    width = max(map(len, lists[0][0]), default=0)
+    return tuple(np.array([own + [fill] * (width - len(own)) for own in part], dtype=np.int64).reshape(-1, width) for part, fill in lists)
 
 
 def _sent(anchors: DataFrame, groups: DataFrame, same_label: bool) -> DataFrame:
@@ -128,7 +133,7 @@ def _sent(anchors: DataFrame, groups: DataFrame, same_label: bool) -> DataFrame:
                 lower, upper = score_bounds(_matrix(batch.column("angles")), batch.column("norm").to_numpy(), *ranges, least, most)
                 label = batch.column("label").to_numpy()[:, None]
                 meets = (label >= first) & (label <= last) if same_label else (label != first) | (label != last)
-                low, high = _windows(batch)
+                low, _, high = _windows(batch)
                 wanted = np.zeros(meets.shape, dtype=bool)
                 for w in range(low.shape[1]):
                     wanted |= (upper >= low[:, w, None]) & (lower <= high[:, w, None]) & (low[:, w] <= high[:, w])[:, None]
@@ -153,7 +158,7 @@ class Group:
         """The first ``count`` rows per anchor and window, by score and then id."""
         ids, labels, norms = (batch.column(c).to_numpy() for c in ("vec_id", "label", "norm"))
         vectors = _matrix(batch.column("vector"))
-        low, high = _windows(batch)
+        low, until, high = _windows(batch)
         lower, upper = score_bounds(_matrix(batch.column("angles")), norms, *self.ranges)
         found_score = np.full((*low.shape, count), LOWEST)
         found_id = np.zeros((*low.shape, count), dtype=np.int64)
@@ -169,7 +174,9 @@ class Group:
             # One number orders rows by score and then id.
             order = scores * STRIP + (len(own) - 1 - np.argsort(np.argsort(own, kind="stable")))
             for w in range(low.shape[1]):
-                keys = np.where(fits & (scores >= floor[seek, w, None]) & (scores <= high[seek, w, None]), order, LOWEST)
+                least = low[seek, w, None]
+                within = (scores >= floor[seek, w, None]) & (scores <= high[seek, w, None]) & ((scores > least) | (own <= until[seek, w, None]))
+                keys = np.where(fits & within, order, LOWEST)
                 top = np.argpartition(-(keys + 1), min(count, len(own)) - 1, axis=1)[:, :count]
                 hit = np.take_along_axis(keys, top, 1) != LOWEST
                 all_scores = np.hstack([found_score[seek, w], np.where(hit, np.take_along_axis(scores, top, 1), LOWEST)])
@@ -184,13 +191,27 @@ class Group:
 def first_in_windows(anchors: DataFrame, groups: DataFrame, same_label: bool, count: int) -> DataFrame:
     """anchor_id, window, rank, vec_id and score of the first ``count`` rows in each anchor's score windows.
 
-    ``anchors`` have arrays ``low`` and ``high`` with the ends of their windows.  A group's rows are held by
-    one task, through which the anchors that seek something there pass.
+    ``anchors`` have arrays ``low`` and ``high`` with the ends of their windows.  A few of the rows are
+    searched first.  The last of their first ``count`` then bounds the search of all rows, so that the
+    groups do not each report rows that others surpass.
     """
+    anchors = anchors.withColumn("until", F.transform("low", lambda _: F.lit(HIGHEST)))
+    few = groups.where(F.pmod(F.xxhash64("vec_id", F.lit(PILOT)), F.lit(PILOT)) == 0).withColumn("group", F.call_function("div", "group", F.lit(PILOT)))
+    last = _search(anchors, few, same_label, count).where(F.col("rank") == count)
+    last = last.groupBy("anchor_id").agg(F.map_from_entries(F.collect_list(F.struct("window", F.struct("score", "vec_id")))).alias("last"))
+    known = lambda field, start: F.transform(start, lambda was, i: F.coalesce(F.try_element_at("last", i.cast("long"))[field], was))
+    bounded = anchors.join(last, F.col("vec_id") == F.col("anchor_id"), "left").select(
+        *(c for c in anchors.columns if c not in ("low", "until")), known("score", "low").alias("low"), known("vec_id", "until").alias("until"))
+    return _search(stored(bounded, "bounded-anchors"), groups, same_label, count)
+
+
+def _search(anchors: DataFrame, groups: DataFrame, same_label: bool, count: int) -> DataFrame:
+    """The same in one pass: a group's rows are held by one task, through which the anchors sent there pass."""
     fields = ["group", "vec_id", "label", "vector", "norm", "angles"]
     none = F.lit(None).cast("array<long>")
-    rows = groups.select(*fields, none.alias("low"), none.alias("high"), F.lit(0).alias("seeks"), "spot")
-    seekers = _sent(anchors, groups, same_label).select(*fields, "low", "high", F.lit(1).alias("seeks"), F.lit(None).alias("spot"))
+    ends = ["low", "until", "high"]
+    rows = groups.select(*fields, *(none.alias(end) for end in ends), F.lit(0).alias("seeks"), "spot")
+    seekers = _sent(anchors, groups, same_label).select(*fields, *ends, F.lit(1).alias("seeks"), F.lit(None).alias("spot"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts, group = None, [], None
