@@ -3,11 +3,14 @@
 Encoding keeps text fields exactly (JSON escaping only), writes whole numbers
 as plain digits and doubles as plain decimals that read back to the same
 double.  Null fields are left out.  Decoding accepts string or bare-number
-values and sets aside anything that is not one complete JSON object.
+values, a number as exactly the text that was sent, and sets aside anything that
+is not one complete JSON object or has a field of another type.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,12 @@ DECODE_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType(), Tr
 # Blank characters allowed around a JSON value.
 JSON_BLANKS = " \t\r\n"
 
+# A whole JSON string, and a JSON number that ends a value.
+JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# A character that JSON allows nowhere unescaped.
+MARK = "\x01"
+
 
 def plain_decimal(x: Column) -> Column:
     """A double as decimal text without exponent that parses back to the same double.
@@ -57,20 +66,42 @@ def encode_event(typed: bool = True) -> Column:
     return F.to_json(F.struct(*wire_text_fields(typed)))
 
 
+def quote_numbers(value: Column) -> Column:
+    """JSON text with its bare numbers as strings, so that a parser keeps every digit; other text stays as it is.
+
+    Whole strings are stepped over, so digits inside them are never taken for numbers.
+    """
+    tokens = F.regexp_replace(value, F.lit(rf"(?s)({JSON_STRING})|({JSON_NUMBER})(?=\s*[,}}\]])"), F.lit(f"$1{MARK}$2{MARK}"))
+    quoted = F.translate(F.replace(tokens, F.lit(MARK * 2), F.lit("")), MARK, '"')
+    return F.when(value.rlike(r":\s*[-0-9]") & ~value.contains(MARK), quoted).otherwise(value)
+
+
+def _has_other_types(value: Column) -> Column:
+    """True when a wire field of the JSON object is true, false, an object or a list; never null.
+
+    Hardly any message has the characters of such a value, so hardly any is parsed for it.
+    """
+    parsed = F.try_parse_json(value)
+    kinds = [F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")) for name in WIRE_FIELDS]
+    other = reduce(lambda a, b: a | b, [F.coalesce(kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False)) for kind in kinds])
+    return F.when(value.rlike(r"(?s)true|false|\[|\{.*\{"), other).otherwise(False)
+
+
 def _parse(value: Column) -> Column:
     """The JSON objects in ``value``, then an end mark: array of structs of text fields, null if malformed.
 
-    Bare JSON numbers are read as their text; a missing key or JSON null is null.
+    A missing key or JSON null is null.
     """
-    listed = F.concat(F.lit("["), value, F.lit(f',{{"{END}":"."}}]'))
+    listed = F.concat(F.lit("["), quote_numbers(value), F.lit(f',{{"{END}":"."}}]'))
     return F.from_json(listed, DECODE_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _is_one_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is exactly one complete JSON object; never null."""
+    """True when ``value`` is exactly one complete JSON object whose wire fields are strings, numbers or null; never null."""
     body = F.btrim(value, F.lit(JSON_BLANKS))
     shaped = body.startswith("{") & body.endswith("}")
-    return F.coalesce(shaped & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[END].isNotNull(), F.lit(False))
+    whole = shaped & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[END].isNotNull()
+    return F.coalesce(whole & ~_has_other_types(value), F.lit(False))
 
 
 def decoded_fields(frame, value: str = "value", prefix: str = "", keep: list[str] | None = None):
