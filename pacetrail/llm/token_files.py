@@ -38,24 +38,59 @@ PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
+#: Pieces encoded as one text.
+JOINED = 2000
+
+
 class PieceCache(dict):
-    """Token ids of text pieces as little-endian 32-bit bytes; at most ``limit`` pieces are remembered."""
+    """Token ids of text pieces as little-endian 32-bit bytes.
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
-        super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
+    Up to ``limit`` pieces are remembered, and as many from before: when the cache is full, pieces
+    move on once they are met again, and those that are not are forgotten with the next filling.
+    """
 
-    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch(texts, add_special_tokens=False):
-            yield np.asarray(found.ids, dtype="<u4").tobytes()
+    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+        super().__init__()
+        self.tokenizer, self.limit, self.earlier = tokenizer, limit, {}
+        vocabulary = tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+        self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.asarray(found.ids, dtype="<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that begin with a blank and end without one.
+
+        They are encoded as one text, which takes half the time, and the ids are cut where the bytes of their
+        tokens add up to those of the pieces.  Where they don't, the pieces are encoded one by one.
+        """
+        (ids,) = self._ids(["".join(pieces)])
+        ends, wanted = np.cumsum(self.lengths[ids]), np.cumsum([len(p.encode()) for p in pieces])
+        cuts = np.searchsorted(ends, wanted) + 1
+        if cuts[-1] != len(ids) or (ends[cuts - 1] != wanted).any():
+            return [own.tobytes() for own in self._ids(pieces)]
+        cuts, joined = [0, *(cuts * 4).tolist()], ids.tobytes()
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, new: set[str]) -> None:
+        """Add pieces that are not in the cache."""
+        known = new & self.earlier.keys()
+        self.update((p, self.earlier[p]) for p in known)
+        inner = [p for p in new - known if p[0] in " \n" and p[-1] not in " \n" and not OTHER_SPACE.search(p)]
+        for at in range(0, len(inner), JOINED):
+            part = inner[at : at + JOINED]
+            self.update(zip(part, self._encoded(part)))
+        others = [p for p in new if p not in self]
+        self.update(zip(others, (own.tobytes() for own in self._ids(others))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text."""
         pieces = [[t] if OTHER_SPACE.search(t) else PIECE.findall(t) for t in texts]
         if len(self) > self.limit:
+            self.earlier = dict(self)
             self.clear()
-        new = list({p for own in pieces for p in own if p not in self})
-        self.update(zip(new, self._encoded(new)))
+        self._learn({p for own in pieces for p in own if p not in self})
         return [b"".join(map(self.__getitem__, own)) for own in pieces]
 
 
@@ -99,11 +134,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, start, n_tokens and ids of every document; start counts the ids of all documents before it.
 
-    File names follow the order of the ids, so a file's first id comes after the counts of the
-    files before it: one small row per file.
+    The numbers in the files' names follow the order of the ids, so a file's first id comes after the
+    counts of the files before it: one small row per file.
     """
     rows = spark.read.schema(SCHEMA).parquet(folder).withColumn("file", F.col("_metadata.file_name"))
-    earlier = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("name", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(number, "name").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy(F.col("file").alias("name")).agg(F.sum("n_tokens").alias("size"))
     files = files.select("name", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     return rows.join(files, F.col("file") == F.col("name")).select(
