@@ -22,6 +22,20 @@ BUCKET = "_bucket"
 HOUR = 3600
 
 
+def first_run_starts(edges: DataFrame, key: str, bucket: str) -> DataFrame:
+    """(key, bucket, start): when the run began that each bucket's first row belongs to.
+
+    ``edges`` has a row per key and bucket: first_kind, first_time, last_kind, and last_start, the start of
+    the last run that began after the bucket's first row, if any.
+    """
+    w = Window.partitionBy(key).orderBy(bucket)
+    before = F.lag("last_kind").over(w)
+    own = F.when(before.isNull() | (before != F.col("first_kind")), F.col("first_time"))
+    marked = edges.select(key, bucket, own.alias("_own"), F.coalesce("last_start", own).alias("_end"))
+    carried = F.last("_end", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return marked.select(key, bucket, F.coalesce("_own", carried).alias("start"))
+
+
 def fill_runs(rows: DataFrame, key: str, order: list[str], kind: str, out: str = "run_start", bucket_seconds: int = HOUR) -> DataFrame:
     """Add ``out``: the time of the first row of each row's run.
 
@@ -42,14 +56,9 @@ def fill_runs(rows: DataFrame, key: str, order: list[str], kind: str, out: str =
     summary = scanned.groupBy(key, BUCKET).agg(
         F.min(position).alias("_first"), F.max(position).alias("_last"), F.max("_ib").alias("_last_ib")
     )
-    ws = Window.partitionBy(key).orderBy(BUCKET)
-    prev_last = F.lag(F.col("_last._kind")).over(ws)
-    heads = (
-        summary.withColumn("_first_is_b", prev_last.isNull() | (prev_last != F.col("_first._kind")))
-        .withColumn("_first_t", F.col(f"_first.{time}"))
-        .withColumn("_end", F.coalesce(F.col("_last_ib"), F.when(F.col("_first_is_b"), F.col("_first_t"))))
-        .withColumn("_carry", F.last("_end", ignorenulls=True).over(ws.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(key, BUCKET, F.when(F.col("_first_is_b"), F.col("_first_t")).otherwise(F.col("_carry")).alias("_head"))
-    )
+    edges = summary.select(
+        key, BUCKET, F.col("_first._kind").alias("first_kind"), F.col(f"_first.{time}").alias("first_time"),
+        F.col("_last._kind").alias("last_kind"), F.col("_last_ib").alias("last_start"))
+    heads = first_run_starts(edges, key, BUCKET).withColumnRenamed("start", "_head")
     joined = scanned.join(heads, [key, BUCKET], "inner")
     return joined.withColumn(out, F.coalesce(F.col("_r"), F.col("_head"))).drop("_ib", "_r", "_head", BUCKET)

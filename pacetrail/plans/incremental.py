@@ -1,15 +1,8 @@
 """Incremental refresh: process newly landed history files, match a full recompute.
 
-A late row can change the runs (and so the filled session ids) of events
-that landed long ago, so sessions are not patched in place.  Instead each
-run of the job:
-
-1. writes the valid events of its new files into an events store, in the
-   folder ``run=N`` (overwritten if the run is redone);
-2. recomputes sessions and stats for the users those files touch, from all
-   of their stored events, and upserts the stats and directory tables as
-   new snapshots;
-3. appends its files to the done log, which is the run's commit.
+Each run of the job takes up the valid events of its new files in the published tables
+(:mod:`pacetrail.plans.current_tables`), which reads again only the stored events of the same hours, and
+then appends the files to the done log, which is the run's commit.
 
 After a stop, files in the done log are skipped and the unfinished run is
 redone under the same number, so nothing is lost or counted twice.
@@ -18,21 +11,15 @@ Repeated rows never change stats, so a file processed twice is harmless.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacetrail.operators.directory import user_directory
 from pacetrail.operators.events import typed_events
-from pacetrail.plans.batch_refresh import served_stats
-from pacetrail.plans.keyed_tables import upsert_snapshot
-from pacetrail.schemas import STATS, TYPED_EVENT, USERS
+from pacetrail.plans.current_tables import CurrentTables
+from pacetrail.sources.sinks import read_log
 
 DONE_SCHEMA = T.StructType([T.StructField("landed_file", T.StringType()), T.StructField("run", T.LongType())])
-STORED_EVENT = T.StructType(TYPED_EVENT.fields + [T.StructField("landed_file", T.StringType()), T.StructField("run", T.LongType())])
-STATS_KEY = ["activity_type", "zip", "user_id"]
 
 
 class IncrementalRefresh:
@@ -41,30 +28,14 @@ class IncrementalRefresh:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @property
-    def events_dir(self) -> str:
-        return f"{self.root}/events"
+        self.tables = CurrentTables(spark, self.root)
 
     @property
     def done_dir(self) -> str:
         return f"{self.root}/_done"
 
-    @property
-    def stats_dir(self) -> str:
-        return f"{self.root}/activity_avg"
-
-    @property
-    def users_dir(self) -> str:
-        return f"{self.root}/user"
-
     def done(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(DONE_SCHEMA).parquet(self.done_dir)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], DONE_SCHEMA)
+        return read_log(self.spark, self.done_dir, DONE_SCHEMA)
 
     def pending(self, history: DataFrame) -> DataFrame:
         """The landed rows whose file is not yet in the done log."""
@@ -77,20 +48,7 @@ class IncrementalRefresh:
         if todo.isEmpty():
             return -1
         run = 1 + self.done().agg(F.coalesce(F.max("run"), F.lit(-1))).first()[0]
-        typed_events(todo).write.mode("overwrite").parquet(f"{self.events_dir}/run={run}")
-
-        store = self.spark.read.schema(STORED_EVENT).parquet(self.events_dir).where(F.col("run") <= run)
-        fresh = store.where(F.col("run") == run).select("user_id").distinct()
-        # The touched users' events feed both stats and directory:
-        # keep them for the length of the run instead of re-reading the store.
-        affected = store.join(fresh, "user_id", "left_semi").drop("run", "landed_file").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            upsert_snapshot(served_stats(affected), self.stats_dir, STATS_KEY, STATS,
-                            partition_by="activity_type", sort_by=["zip", "user_id"])
-            upsert_snapshot(user_directory(affected), self.users_dir, ["user_id"], USERS, sort_by=["user_id"])
-        finally:
-            affected.unpersist()
-
+        self.tables.add(typed_events(todo), f"run {run}")
         log = todo.select("landed_file").distinct().withColumn("run", F.lit(run).cast("long"))
         log.coalesce(1).write.mode("append").parquet(self.done_dir)
         return run

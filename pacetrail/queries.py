@@ -18,6 +18,7 @@ from pacetrail.operators.feed import rejected_messages, typed_messages
 from pacetrail.operators.sql import ACTIVITY_COUNTS_SQL, activity_sql
 from pacetrail.plans import ingestion
 from pacetrail.plans.batch_refresh import RefreshTables, batch_activity_refresh as run_batch_refresh, served_stats
+from pacetrail.plans.current_tables import CurrentTables
 from pacetrail.plans.incremental import IncrementalRefresh
 from pacetrail.plans.keyed_tables import append_new_facts, upsert_snapshot
 from pacetrail.schemas import LOCATIONS, STATS, USERS
@@ -28,6 +29,7 @@ from pacetrail.sources.sinks import publish_snapshot, read_snapshot
 from pacetrail.sources.tables import read_table
 from pacetrail.streaming import merges
 from pacetrail.streaming.archive import archive_feed
+from pacetrail.streaming.serving import start_serving, take_up_history
 from pacetrail.streaming.sessions import stream_assign_sessions as run_stream_sessions
 from pacetrail.streaming.sql import read_batches, stream_activity_sql as run_stream_sql
 
@@ -166,7 +168,7 @@ def incremental_activity_refresh(spark: SparkSession, folder: str, runs: int = 4
     for end in ends[:-1]:
         job.run(landed.where(F.col("landed_file") <= end["last"]))
     job.run(landed)
-    return read_snapshot(spark, job.stats_dir, STATS)
+    return job.tables.stats()
 
 
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,6 +420,18 @@ def stream_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _merged(spark, folder, "stream_activity_stats", merges.update_live_stats, "activity_avg", merges.LIVE_STATS)
 
 
+def live_serving_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve stats from landed history and the live feed until the feed has no more; return the published stats."""
+    root = new_run_dir(spark, "live_serving_refresh")
+    take_up_history(history(spark, folder), root)
+    service = start_serving(_feed_stream(spark, folder), root)
+    try:
+        service.processAllAvailable()
+    finally:
+        service.stop()
+    return CurrentTables(spark, root).stats()
+
+
 def stream_user_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each user's latest directory row from the feed."""
     return _merged(spark, folder, "stream_user_directory", merges.update_live_users, "user", merges.LIVE_USERS).drop("time")

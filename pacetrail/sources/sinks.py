@@ -22,14 +22,19 @@ def _log_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_commits"
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    """(version, folder) of the newest committed snapshot, or None for a new table."""
+def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of a log kept as Parquet files; none before the first was written."""
     try:
-        row = spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_dir)).orderBy(F.desc("version")).limit(1).collect()
+        return spark.read.schema(schema).parquet(folder)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """(version, folder) of the newest committed snapshot, or None for a new table."""
+    row = read_log(spark, _log_path(table_dir), LOG_SCHEMA).orderBy(F.desc("version")).limit(1).collect()
     return (row[0]["version"], row[0]["path"]) if row else None
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pacetrail import queries as q
 from pacetrail.functions.ids import event_id
 from pacetrail.operators import events
+from pacetrail.operators.directory import user_directory
 from pacetrail.operators.feed import typed_messages
 from pacetrail.plans.batch_refresh import RefreshTables, batch_activity_refresh, served_stats
 from pacetrail.plans.incremental import IncrementalRefresh
 from pacetrail.plans.keyed_tables import append_new_facts, upsert_snapshot
 from pacetrail.schemas import STATS
 from pacetrail.sources.feed import distinct_messages
-from pacetrail.sources.sinks import latest_version, read_snapshot
+from pacetrail.sources.sinks import latest_version
 from pacetrail.sources.tables import read_table
 from pacetrail.streaming.merges import MASTER
 from tests.helpers import assert_same_rows
@@ -81,12 +82,12 @@ def test_incremental_refresh_survives_a_stop(spark, scratch, data_dir):
     files = sorted(r["landed_file"] for r in landed.select("landed_file").distinct().collect())
     job = IncrementalRefresh(spark, scratch)
     job.run(landed.where(F.col("landed_file").isin(files[: len(files) // 3])))
-    # A run that stops after landing its events but before committing.
+    # A run that stops after renewing all tables but before noting its files as done.
     half = files[len(files) // 3: 2 * len(files) // 3]
-    events.typed_events(landed.where(F.col("landed_file").isin(half))).write.mode("overwrite").parquet(f"{job.events_dir}/run=1")
+    job.tables.add(events.typed_events(landed.where(F.col("landed_file").isin(half))), "run 1")
     restarted = IncrementalRefresh(spark, scratch)
     assert {r["landed_file"] for r in restarted.pending(landed).select("landed_file").collect()} == set(files[len(files) // 3:])
     assert restarted.run(landed) == 1
     assert restarted.run(landed) == -1
-    final = read_snapshot(spark, restarted.stats_dir, STATS)
-    assert_same_rows(final.toPandas(), served_stats(events.typed_events(landed)).toPandas())
+    assert_same_rows(restarted.tables.users().toPandas(), user_directory(events.typed_events(landed)).toPandas())
+    assert_same_rows(restarted.tables.stats().toPandas(), served_stats(events.typed_events(landed)).toPandas())
