@@ -74,3 +74,15 @@ def approx_users_per_area(events: DataFrame, relative_sd: float = 0.01) -> DataF
     """
     estimate = F.approx_count_distinct("user_id", relative_sd).cast("bigint").alias("users_estimate")
     return events.groupBy("zip", "activity_type").agg(estimate)
+
+
+def daily_averages(sessions: DataFrame) -> DataFrame:
+    """Per day, zip and activity the number of people and sessions, and the mean seconds a person spent.
+
+    A session belongs to the UTC day in which it began, also when it runs past midnight.
+    """
+    began = F.col("last_time") - F.col("duration")
+    day = (began - F.pmod(began, F.lit(86400))).alias("day_start")
+    counts = sessions.groupBy(day, "zip", "activity_type").agg(
+        F.count_distinct("user_id").alias("users"), F.count("*").alias("sessions"), F.sum("duration").alias("_seconds"))
+    return counts.select("day_start", "zip", "activity_type", "users", "sessions", (F.col("_seconds") / F.col("users")).alias("avg_seconds"))

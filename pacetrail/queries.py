@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacetrail.operators import cards, directory, events, matching, places, schedule, sessions, stats
+from pacetrail.operators import active_now, cards, directory, events, matching, partners, places, schedule, sessions, stats
 from pacetrail.operators.feed import rejected_messages, typed_messages
 from pacetrail.operators.sql import ACTIVITY_COUNTS_SQL, activity_sql
 from pacetrail.plans import ingestion
@@ -21,6 +21,7 @@ from pacetrail.plans.batch_refresh import RefreshTables, batch_activity_refresh
 from pacetrail.plans.current_tables import CurrentTables
 from pacetrail.plans.incremental import IncrementalRefresh
 from pacetrail.plans.keyed_tables import append_new_facts, upsert_snapshot
+from pacetrail.plans.published_lookup import published_stats_lookup as lookup_published_stats
 from pacetrail.schemas import LOCATIONS, STATS, USERS
 from pacetrail.session import new_run_dir
 from pacetrail.sources.feed import IDENTITY, distinct_messages, read_feed_stream
@@ -240,6 +241,17 @@ def approx_users_per_area_activity(spark: SparkSession, folder: str) -> DataFram
     return stats.approx_users_per_area(valid_events(spark, folder))
 
 
+def daily_activity_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """People, sessions and mean seconds per day, zip and activity."""
+    filled = sessions.assign_sessions(valid_events(spark, folder))
+    return stats.daily_averages(sessions.session_durations(filled))
+
+
+def training_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten people whom each user most often meets, per activity."""
+    return partners.training_partners(valid_events(spark, folder))
+
+
 # Users and lookups
 
 
@@ -305,6 +317,18 @@ def match_serving(spark: SparkSession, folder: str, limit: int = 500) -> DataFra
     return matching.match_serving(requests_of(spark, folder), directory.user_directory(events_), served_stats(events_), limit)
 
 
+def published_stats_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request answered from the stats table as last published."""
+    table = new_run_dir(spark, "published_stats_lookup")
+    publish_snapshot(read_table(spark, folder, "stat_snapshot").drop("updated_at"), table, partition_by="activity_type", sort_by=["zip", "user_id"])
+    return lookup_published_stats(requests_of(spark, folder), user_directory_of(spark, folder), table)
+
+
+def active_now_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Who did the requested activity in the requester's zip when they asked."""
+    return active_now.active_now_matches(requests_of(spark, folder), typed_feed_events(spark, folder))
+
+
 def users_in_viewport(spark: SparkSession, folder: str, limit: int = 500) -> DataFrame:
     """Directory users inside each request's viewport."""
     return matching.users_in_viewport(requests_of(spark, folder), user_directory_of(spark, folder), limit)

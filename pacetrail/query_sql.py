@@ -399,3 +399,44 @@ FROM runs
 UNION ALL
 SELECT topic, feed_partition, msg_offset, user_id, time, activity_type, activity_group_id, true AS late
 FROM flagged WHERE late"""
+
+
+# Stats over landed history and the feed as one set of events.
+LIVE_SERVED_STATS_SQL = "WITH " + LIVE_EVENTS + "," + SERVED_STATS.replace("WHERE " + VALID_ROW, "WHERE " + VALID_ROW + """
+  UNION ALL
+  SELECT user_id, name, time, activity_group_id, activity_type, lat, lon, zip, city, NULL FROM live""") + """
+SELECT * FROM served"""
+
+ACTIVE_NOW_MATCHES_SQL = "WITH " + LIVE_EVENTS + """,
+states AS (
+  SELECT r.request_id, r.requester_id, r.requested_at, r.activity_type AS asked, l.user_id, l.time,
+         l.activity_type, l.zip, l.name, l.lat, l.lon
+  FROM match_requests r JOIN live l ON l.publish_ts <= r.requested_at AND l.time <= epoch(r.requested_at)
+  QUALIFY row_number() OVER (PARTITION BY r.request_id, l.user_id ORDER BY l.time DESC, l.activity_type DESC,
+                             l.zip DESC, l.name DESC, l.lat DESC, l.lon DESC) = 1
+)
+SELECT s.request_id, s.user_id, s.name, s.zip, s.lat, s.lon, s.time
+FROM states s JOIN states own ON own.request_id = s.request_id AND own.user_id = s.requester_id
+WHERE s.zip = own.zip AND s.activity_type = s.asked AND s.time >= epoch(s.requested_at) - 300"""
+
+TRAINING_PARTNERS_SQL = "WITH " + VALID_EVENTS + """,
+slots AS (
+  SELECT DISTINCT user_id, activity_type, zip, time // 300 - CASE WHEN time % 300 < 0 THEN 1 ELSE 0 END AS slot
+  FROM typed WHERE activity_type IN ('WALKING', 'RUNNING', 'CYCLING')
+),
+pairs AS (
+  SELECT a.user_id, a.activity_type, b.user_id AS partner_id, count(DISTINCT a.slot) AS shared_slots
+  FROM slots a JOIN slots b USING (activity_type, zip, slot) WHERE a.user_id <> b.user_id GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY user_id, activity_type ORDER BY shared_slots DESC, partner_id) AS position
+FROM pairs QUALIFY position <= 10"""
+
+DAILY_AVERAGES_SQL = "WITH " + SERVED_STATS + """
+SELECT CAST(floor((last_time - duration) / 86400) * 86400 AS BIGINT) AS day_start, zip, activity_type,
+       count(DISTINCT user_id) AS users, count(*) AS sessions, sum(duration) / count(DISTINCT user_id) AS avg_seconds
+FROM sessions GROUP BY ALL"""
+
+PUBLISHED_MATCHES_SQL = "WITH " + SERVED_STATS + """
+SELECT r.request_id, p.user_id, p.zip, p.activity_type, p.lat, p.lon, p."sum", p."avg"
+FROM match_requests r JOIN directory d ON d.user_id = r.requester_id
+JOIN stat_snapshot p ON p.zip = d.zip AND p.activity_type = r.activity_type"""

@@ -46,6 +46,11 @@ CASES = {
     "activity_stats": (q.activity_stats, sql.ACTIVITY_STATS_SQL),
     "activity_stats_streaming_key": (q.activity_stats_streaming_key, sql.ACTIVITY_STATS_STREAMING_KEY_SQL),
     "activity_by_user": (q.activity_by_user, sql.LATEST_SESSION_PER_KEY_SQL),
+    "live_serving_refresh": (q.live_serving_refresh, sql.LIVE_SERVED_STATS_SQL),
+    "active_now_matches": (q.active_now_matches, sql.ACTIVE_NOW_MATCHES_SQL),
+    "training_partners": (q.training_partners, sql.TRAINING_PARTNERS_SQL),
+    "daily_activity_averages": (q.daily_activity_averages, sql.DAILY_AVERAGES_SQL),
+    "published_stats_lookup": (q.published_stats_lookup, sql.PUBLISHED_MATCHES_SQL),
     "expand_time_grid": (q.expand_time_grid, sql.TIME_GRID_SQL),
     "label_planned_ticks": (q.label_planned_ticks, sql.PLANNED_TICK_LABELS_SQL),
     "feed_archive": (q.feed_archive, sql.DISTINCT_FEED_MESSAGES_SQL),
