@@ -86,18 +86,19 @@ class CurrentTables:
 
     def _renew_summaries(self, new: DataFrame, version: int) -> None:
         touched = new.select("user_id", hour_of().alias("hour")).distinct()
-        days = [r[0] for r in touched.select(day_of(F.col("hour"))).distinct().collect()]
+        ranges = touched.groupBy(day_of(F.col("hour")).alias("day")).agg(F.min("hour").alias("first"), F.max("hour").alias("last")).collect()
+        days = [r["day"] for r in ranges]
+        low, high = time_bounds(min(r["first"] for r in ranges), max(r["last"] for r in ranges))
         pieces = self.events.pieces(version, days)
-        low, high = time_bounds(*touched.agg(F.min("hour"), F.max("hour")).first())
         stored = self.events.read(pieces)
         # The bounds skip files and row groups of other hours; the join then picks the users' own hours.
         near = stored.where(F.col("time").between(low, high)).withColumn("hour", hour_of())
         renewed = summarise_hours(near.join(touched, ["user_id", "hour"], "left_semi").drop("hour").unionByName(new))
         others = self.summaries.read(self.summaries.pieces(version, days)).join(touched, ["user_id", "hour"], "left_anti")
-        self.summaries.write(others.unionByName(renewed), day_of(F.col("hour")), version, whole=True, sort_by=["user_id", "hour"])
+        self.summaries.write(others.unionByName(renewed), day_of(F.col("hour")), days, version, whole=True, sort_by=["user_id", "hour"])
         # Beyond some pieces, the days are written anew as a whole.
         whole = len(pieces) > MAX_PIECES * len(days)
-        self.events.write(stored.unionByName(new) if whole else new, day_of(hour_of()), version, whole=whole or not pieces, sort_by=["time"])
+        self.events.write(stored.unionByName(new) if whole else new, day_of(hour_of()), days, version, whole=whole or not pieces, sort_by=["time"])
 
     def _publish_stats(self, users: DataFrame, version: int) -> None:
         summaries = self.summaries.read(self.summaries.pieces(version + 1)).join(users, "user_id", "left_semi")

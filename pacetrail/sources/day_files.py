@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,10 +53,14 @@ class DayFiles:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/version={version}/day={day}" for day, version in pieces])
 
-    def write(self, rows: DataFrame, day: Column, version: int, whole: bool, sort_by: list[str]) -> None:
-        """Add ``rows`` to their days, or with ``whole`` let them replace those days."""
-        folder = f"{self.root}/version={version}"
-        filed = rows.select(*self.schema.fieldNames(), day.alias("day")).repartitionByRange("day", *sort_by).sortWithinPartitions("day", *sort_by)
-        filed.write.mode("overwrite").partitionBy("day").parquet(folder)
-        written = filed.sparkSession.read.schema(struct(("day", L))).option("basePath", folder).parquet(folder).select("day").distinct()
-        written.select(F.lit(version).cast("long").alias("version"), "day", F.lit(whole).alias("whole")).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+    def write(self, rows: DataFrame, day: Column, days: list[int], version: int, whole: bool, sort_by: list[str]) -> None:
+        """Add ``rows`` to ``days``, each of which gets some, or with ``whole`` let them replace those days."""
+        # Cutting into ranges takes a pass over a sample first; it must not compute the rows twice.
+        filed = rows.select(*self.schema.fieldNames(), day.alias("day")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ranges = filed.repartitionByRange("day", *sort_by).sortWithinPartitions("day", *sort_by)
+            ranges.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/version={version}")
+        finally:
+            filed.unpersist()
+        log = self.spark.createDataFrame([(version, day, whole) for day in days], LOG)
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
