@@ -6,91 +6,102 @@ are taken in arrival order (publish time, then topic, partition, offset).
 An event older than the greatest time already seen for its user is late: it
 keeps the group id it arrived with and neither starts nor ends a run.  For
 on-time events a run starts wherever the activity changes, and a group id
-of 0 or null becomes the run's first time.  State is a few values per user,
-so it stays small however long the stream runs.
+of 0 or null becomes the run's first time.
+
+A user's messages are cut into hours of arrival, which are scanned apart and joined by
+their edges, so a backlog of one busy device is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from pacetrail.operators.feed import typed_messages
+from pacetrail.operators.runs import first_run_starts
+from pacetrail.schemas import L, S, struct
 from pacetrail.sources.feed import IDENTITY
 from pacetrail.streaming.runner import run_available
 
-OUTPUT_SCHEMA = (
-    "topic string, feed_partition int, msg_offset bigint, user_id string, time bigint, "
-    "activity_type string, activity_group_id bigint, late boolean"
-)
-STATE_SCHEMA = "max_time bigint, run_type string, run_start bigint"
+STATE = struct(("user_id", S), ("max_time", L), ("run_type", S), ("run_start", L))
 ARRIVAL = ["publish_ts", "topic", "feed_partition", "msg_offset"]
+ARRIVAL_SECONDS = 3600
+#: The state of all users is written whole in every so many batches; between them, only that of the users met.
+WHOLE_EVERY = 32
+
+
+def label_arrivals(events: DataFrame, state: DataFrame) -> DataFrame:
+    """``events`` of one batch with ``late`` and ``run_start`` (null for late ones), given the users' ``state`` before it."""
+    cut = events.withColumn("hour", F.floor(F.unix_seconds("publish_ts") / ARRIVAL_SECONDS))
+    arrival = Window.partitionBy("user_id", "hour").orderBy(*ARRIVAL)
+    earlier = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    hours = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+
+    # The state takes part as an hour before all others.
+    before = state.select("user_id", F.lit(None).cast("long").alias("hour"), F.col("max_time").alias("top"))
+    tops = cut.groupBy("user_id", "hour").agg(F.max("time").alias("top")).unionByName(before).select("user_id", "hour", F.max("top").over(hours).alias("seen"))
+    met = cut.withColumn("_seen", F.max("time").over(earlier)).join(tops.where("hour is not null"), ["user_id", "hour"])
+    flagged = met.withColumn("late", F.coalesce(F.col("time") < F.greatest("_seen", "seen"), F.lit(False))).drop("_seen", "seen")
+
+    on_time = flagged.where(~F.col("late"))
+    last_kind = F.lag("activity_type").over(arrival)
+    marked = on_time.withColumn("_start", F.when(last_kind != F.col("activity_type"), F.col("time")))
+    scanned = marked.withColumn("_run", F.max("_start").over(arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    spot = F.struct(*ARRIVAL, "time", "activity_type")
+    edges = scanned.groupBy("user_id", "hour").agg(F.min(spot).alias("a"), F.max(spot).alias("z"), F.max("_start").alias("last_start")).select(
+        "user_id", "hour", F.col("a.activity_type").alias("first_kind"), F.col("a.time").alias("first_time"), F.col("z.activity_type").alias("last_kind"), "last_start")
+    carried = state.where("run_type is not null").select(
+        "user_id", F.lit(None).cast("long").alias("hour"), F.col("run_type").alias("first_kind"), F.col("run_start").alias("first_time"),
+        F.col("run_type").alias("last_kind"), F.lit(None).cast("long").alias("last_start"))
+    heads = first_run_starts(edges.unionByName(carried), "user_id", "hour").where("hour is not null")
+    labelled = scanned.join(heads, ["user_id", "hour"]).withColumn("run_start", F.coalesce("_run", "start")).drop("_start", "_run", "start")
+    return labelled.unionByName(flagged.where("late"), allowMissingColumns=True).drop("hour")
+
+
+def state_after(labelled: DataFrame, state: DataFrame) -> DataFrame:
+    """The state of the users in ``labelled``, which had ``state`` before."""
+    spot = F.when(~F.col("late"), F.struct(*ARRIVAL, "activity_type", "run_start"))
+    new = labelled.groupBy("user_id").agg(F.max("time").alias("top"), F.max(spot).alias("last"))
+    return new.join(state, "user_id", "left").select(
+        "user_id", F.greatest("top", "max_time").alias("max_time"), F.coalesce("last.activity_type", "run_type").alias("run_type"),
+        F.coalesce("last.run_start", "run_start").alias("run_start"))
+
+
+def _state_before(spark, folder: str, batch_id: int) -> DataFrame:
+    """The newest state of every user as of the batches before this one."""
+    if batch_id == 0:
+        return spark.createDataFrame([], STATE)
+    first = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
+    pieces = spark.read.schema(STATE).parquet(*[f"{folder}/batch_id={b}" for b in range(first, batch_id)])
+    numbered = pieces.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("long"))
+    newest = F.max_by(F.struct("max_time", "run_type", "run_start"), "_batch").alias("s")
+    return numbered.groupBy("user_id").agg(newest).select("user_id", "s.*")
 
 
-def label_user_events(events: pd.DataFrame, max_time: int | None, run_type: str | None, run_start: int | None) -> tuple[pd.DataFrame, tuple]:
-    """Label one user's events (already in arrival order) given the carried state.
+def stream_assign_sessions(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Run session assignment over the available feed: labelled events go to ``out_dir``/batch_id=N.
 
-    Returns the labelled rows and the new state.  Vectorised with NumPy:
-    the running maximum gives lateness, and a forward fill of run starts
-    gives each on-time event its run.
+    The users' state lies beside the checkpoint.  A batch that is repeated starts from the same state and
+    replaces what it wrote.
     """
-    times = events["time"].to_numpy(dtype="int64")
-    before = np.maximum.accumulate(np.concatenate([[np.iinfo("int64").min if max_time is None else max_time], times]))[:-1]
-    late = times < before
-    on_time = ~late
-    kinds = events["activity_type"].to_numpy(dtype=object)
-    gids = events["activity_group_id"].astype("Int64")
-
-    on_kinds = kinds[on_time]
-    on_times = times[on_time]
-    prev_kinds = np.concatenate([[run_type], on_kinds[:-1]]) if len(on_kinds) else on_kinds
-    starts_run = np.array([p is None or p != k for p, k in zip(prev_kinds, on_kinds)], dtype=bool)
-    last_start = np.maximum.accumulate(np.where(starts_run, np.arange(len(on_kinds)), -1)) if len(on_kinds) else np.array([], dtype="int64")
-    carried = 0 if run_start is None else run_start
-    run_of = np.where(last_start >= 0, on_times[np.maximum(last_start, 0)] if len(on_kinds) else on_times, carried).astype("int64")
-
-    out_gid = gids.copy()
-    on_gid = gids[on_time].reset_index(drop=True)
-    fill = (on_gid.isna() | (on_gid == 0)).to_numpy(dtype=bool)
-    on_gid[fill] = run_of[fill]
-    out_gid.loc[on_time] = on_gid.to_numpy()
-
-    labelled = events[IDENTITY + ["user_id", "time", "activity_type"]].copy()
-    labelled["activity_group_id"] = out_gid.to_numpy()
-    labelled["late"] = late
-    new_max = int(times.max()) if max_time is None else max(max_time, int(times.max()))
-    if len(on_kinds):
-        state = (new_max, str(on_kinds[-1]), int(run_of[-1]))
-    else:
-        state = (new_max, run_type, run_start)
-    return labelled, state
-
-
-def _assign(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = pd.concat(list(chunks), ignore_index=True).sort_values(ARRIVAL, kind="stable").reset_index(drop=True)
-    max_time, run_type, run_start = state.get if state.exists else (None, None, None)
-    labelled, new_state = label_user_events(events, max_time, run_type, run_start)
-    state.update(new_state)
-    yield labelled
-
-
-def assign_stream_sessions(messages: DataFrame) -> DataFrame:
-    """Streaming frame of labelled events, one row per distinct valid message."""
-    # Copies share their value, so dropping them before decoding changes
-    # nothing, and the decoding then runs after the dedupe's shuffle, spread
-    # over all partitions.  Identities are kept for good: forgetting old ones
-    # would mean dropping messages that are published late.
-    events = typed_messages(messages.dropDuplicates(IDENTITY))
-    return events.groupBy("user_id").applyInPandasWithState(
-        _assign, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def stream_assign_sessions(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Run session assignment over the available feed, appending labelled events to ``out_dir``."""
-    writer = assign_stream_sessions(messages).writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    run_available(writer, checkpoint)
+    states = f"{checkpoint.rstrip('/')}-users"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = _state_before(spark, states, batch_id)
+        labelled = label_arrivals(typed_messages(batch), state).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            gid = F.col("activity_group_id")
+            filled = F.when(~F.col("late") & (gid.isNull() | (gid == 0)), F.col("run_start")).otherwise(gid)
+            labelled.select(*IDENTITY, "user_id", "time", "activity_type", filled.alias("activity_group_id"), "late").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+            after = state_after(labelled, state)
+            if batch_id % WHOLE_EVERY == 0:
+                after = after.unionByName(state.join(after.select("user_id"), "user_id", "left_anti"))
+            after.write.mode("overwrite").parquet(f"{states}/batch_id={batch_id}")
+        finally:
+            labelled.unpersist()
+
+    # Copies share their value, so dropping them before decoding changes nothing.  Identities are kept for
+    # good: forgetting old ones would mean dropping messages that are published late.
+    run_available(messages.dropDuplicates(IDENTITY).writeStream.foreachBatch(each_batch), checkpoint)

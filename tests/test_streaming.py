@@ -14,7 +14,7 @@ from pacetrail import query_sql as sql
 from pacetrail.schemas import FEED_MESSAGE
 from pacetrail.sources.feed import IDENTITY, read_feed_stream
 from pacetrail.sources.sinks import read_snapshot
-from pacetrail.streaming import merges
+from pacetrail.streaming import merges, sessions
 from pacetrail.streaming.archive import archive_feed
 from pacetrail.streaming.sessions import stream_assign_sessions
 from pacetrail.streaming.sql import read_batches, stream_activity_sql
@@ -60,10 +60,26 @@ def run_twice(spark, feed, folder, start):
     start(read_feed_stream(spark, folder, max_files_per_trigger=1))
 
 
-def test_session_ids_carry_across_batches(spark, scratch, feed, duck):
+@pytest.mark.parametrize("whole_every", [1, 3, 32])
+def test_session_ids_carry_across_batches(spark, scratch, feed, duck, monkeypatch, whole_every):
+    monkeypatch.setattr(sessions, "WHOLE_EVERY", whole_every)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     run_twice(spark, feed, f"{scratch}/in", lambda s: stream_assign_sessions(s, out, ckpt))
-    assert_same_rows(spark.read.parquet(out).toPandas(), duck.execute(sql.LIVE_SESSION_IDS_SQL).df())
+    assert_same_rows(read_batches(spark, out).toPandas(), duck.execute(sql.LIVE_SESSION_IDS_SQL).df())
+
+
+def test_large_session_ids_stay_exact(spark):
+    """Made-up arrivals of one user: an id above 2^53 beside missing ones, in an hour of its own each."""
+    moment = lambda hour: f"timestamp'2026-03-02 {hour:02d}:00:00'"
+    rows = " union all ".join(
+        f"select 'activity_stream' topic, 0 feed_partition, {i}L msg_offset, {moment(i)} publish_ts, 'u' user_id, {time}L time, '{kind}' activity_type, {gid} activity_group_id"
+        for i, (time, kind, gid) in enumerate([(10, "IDLE", "null"), (20, "IDLE", "9007199254740993L"), (15, "RUNNING", "null"), (30, "IDLE", "0L"), (40, "WALKING", "null")]))
+    state = spark.createDataFrame([("u", 9, "IDLE", 5)], sessions.STATE)
+    labelled = sessions.label_arrivals(spark.sql(rows), state)
+    found = labelled.orderBy("msg_offset").select("activity_group_id", "run_start", "late").collect()
+    assert found == [(None, 5, False), (9007199254740993, 5, False), (None, None, True), (0, 5, False), (None, 40, False)]
+    assert sessions.state_after(labelled, state).collect() == [("u", 40, "WALKING", 40)]
+    assert "Python" not in labelled._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("update,table,schema,statement", [
