@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacetrail.llm.bloom import may_contain
 from pacetrail.llm.components import connected_components
 from pacetrail.llm.text import bind, stored, whole, window_hashes
 
@@ -18,6 +19,8 @@ QUOTE = r"^(?:[ \t]*>)+"
 #: Runs of RUN words are hashed, and of each NEAR neighbouring ones the least hash is kept: passages
 #: with RUN + NEAR - 1 words in a row in common always share one.
 RUN, NEAR = 8, 4
+#: Most 8-byte words of the filter that tells which hashes are quoted anywhere; it has one for two hashes.
+MAX_FILTER_BLOCKS = 1 << 20
 
 
 def parsed_lines(text: str | Column) -> Column:
@@ -48,39 +51,50 @@ def passages(lines: Column) -> Column:
 
 
 def passage_keys(lines: Column) -> Column:
-    """Hashes of a passage: the whole, its lines, and some of its runs of words."""
+    """Hashes of a passage: the whole, its lines, and some of its runs of words, as array<struct<key, long>>.
+
+    ``long`` tells whether the hashed text has RUN words or more.
+    """
     joined = F.array_join(lines, "\n")
     runs = bind(F.split(_plain(joined), " "), lambda words: window_hashes(words, RUN))
     least = bind(runs, lambda h: F.when(F.size(h) > 0, F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(h) - (NEAR - 1), F.lit(1))), lambda i: F.array_min(F.slice(h, i, NEAR)))).otherwise(h))
-    return F.array_distinct(F.filter(F.concat(F.array(passage_key(joined)), F.transform(lines, passage_key), least), lambda k: k.isNotNull()))
+    keyed = lambda key, long: F.struct(key.alias("key"), long.alias("long"))
+    measured = lambda text: keyed(passage_key(text), F.size(F.split(_plain(text), " ")) >= RUN)
+    found = F.concat(F.array(measured(joined)), F.transform(lines, measured), F.transform(least, lambda h: keyed(h, F.lit(True))))
+    return F.array_distinct(F.filter(found, lambda k: k["key"].isNotNull()))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """One row per message, in reply order: thread_id, conv_id, turn, role, body, quote_levels, reply_to_conv, reply_to_turn.
 
     A quoted passage belongs to the first message of the same conversation that says it, or, if
-    none does, of the conversation with the least id below this one.  A message replies to the
+    none does, of the conversation with the least id below this one.  Other conversations are
+    searched only for passages of eight words or more, since anyone may say a short line.  A message replies to the
     latest message it quotes at the outermost level of which an original is known.  Conversations that quote others join
     their thread, whose id is its least conv_id.  Rows are sorted by thread, conversation and
     turn, so each message comes after the one it replies to.
 
-    Common lines cost nothing extra: the lookup holds one row per hash and conversation.
+    Common lines cost nothing extra: the lookup holds one row per hash and conversation, and hashes
+    that nobody quotes are left out before they are stored.
     messages needs conv_id, turn, role and text; other columns are ignored.  Null text has an
     empty body, a message that only quotes has one too, and null ids are never linked.
     """
     parsed = stored(messages.select("conv_id", "turn", "role", parsed_lines("text").alias("lines")), "quotations")
     parts = parsed.select("conv_id", "turn", F.explode(passages(F.col("lines"))).alias("part"))
-    keys = stored(parts.select("conv_id", "turn", F.col("part.level").alias("level"), F.explode(passage_keys(F.col("part.lines"))).alias("key")), "quotations")
-    said = stored(keys.where("level = 0").groupBy(F.col("conv_id").alias("from_conv"), "key").agg(F.min("turn").alias("from_turn")), "quotations")
+    keys = lambda wanted: parts.where(wanted).select("conv_id", "turn", F.col("part.level").alias("level"), F.explode(passage_keys(F.col("part.lines"))).alias("k")).select("*", "k.*").drop("k")
+    quotes = stored(keys("part.level > 0"), "quotations")
+    blocks = min(MAX_FILTER_BLOCKS, 1 + quotes.count() // 2)
+    own = keys("part.level = 0").where(may_contain(quotes.select("key"), F.col("key"), blocks))
+    said = stored(own.groupBy(F.col("conv_id").alias("from_conv"), "key").agg(F.min("turn").alias("from_turn")), "quotations")
 
-    quoted = keys.where("level > 0").groupBy("conv_id", "turn", F.col("key").alias("quoted")).agg(F.min("level").alias("level"))
+    quoted = quotes.groupBy("conv_id", "turn", F.col("key").alias("quoted"), "long").agg(F.min("level").alias("level"))
     near = stored(quoted.join(said, (F.col("quoted") == F.col("key")) & (F.col("conv_id") == F.col("from_conv")) & (F.col("from_turn") < F.col("turn")), "left")
-                  .select("conv_id", "turn", "level", "quoted", "from_conv", "from_turn"), "quotations")
+                  .select("conv_id", "turn", "level", "quoted", "long", "from_conv", "from_turn"), "quotations")
     first = said.groupBy("key").agg(F.min(F.struct("from_conv", "from_turn")).alias("source"))
-    far = near.where(F.col("from_conv").isNull()).drop("from_conv", "from_turn").join(first, F.col("quoted") == F.col("key"))
+    far = near.where(F.col("from_conv").isNull() & F.col("long")).drop("from_conv", "from_turn").join(first, F.col("quoted") == F.col("key"))
     far = far.where(F.col("source.from_conv") < F.col("conv_id")).select("conv_id", "turn", "level", "source.*")
-    found = near.where(F.col("from_conv").isNotNull()).drop("quoted").unionByName(far)
+    found = near.where(F.col("from_conv").isNotNull()).drop("quoted", "long").unionByName(far)
     replies = stored(found.groupBy(F.col("conv_id").alias("reply_conv"), F.col("turn").alias("reply_turn")).agg(
         F.max(F.struct((-F.col("level")).alias("outer"), (F.col("from_conv") == F.col("conv_id")).alias("own"), "from_conv", "from_turn")).alias("parent")), "quotations")
 
