@@ -38,8 +38,12 @@ def _plain(text: Column) -> Column:
 
 
 def passage_key(text: Column) -> Column:
-    """A hash of a text that spacing, line breaks and case don't change; null without letters or digits."""
-    return bind(_plain(text), lambda plain: F.when(plain != "", F.xxhash64(plain)))
+    """A hash of a text that spacing, line breaks and case don't change; null without letters or digits.
+
+    The hash is odd if the text has RUN words or more, and else even.
+    """
+    is_long = lambda plain: (F.size(F.split(plain, " ")) >= RUN).cast("long")
+    return bind(_plain(text), lambda plain: F.when(plain != "", F.xxhash64(plain).bitwiseAND(F.lit(-2)) + is_long(plain)))
 
 
 def passages(lines: Column) -> Column:
@@ -51,18 +55,13 @@ def passages(lines: Column) -> Column:
 
 
 def passage_keys(lines: Column) -> Column:
-    """Hashes of a passage: the whole, its lines, and some of its runs of words, as array<struct<key, long>>.
-
-    ``long`` tells whether the hashed text has RUN words or more.
-    """
+    """Hashes of a passage: the whole, its lines, and some of its runs of words; odd ones are those of long texts."""
     joined = F.array_join(lines, "\n")
     runs = bind(F.split(_plain(joined), " "), lambda words: window_hashes(words, RUN))
     least = bind(runs, lambda h: F.when(F.size(h) > 0, F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(h) - (NEAR - 1), F.lit(1))), lambda i: F.array_min(F.slice(h, i, NEAR)))).otherwise(h))
-    keyed = lambda key, long: F.struct(key.alias("key"), long.alias("long"))
-    measured = lambda text: keyed(passage_key(text), F.size(F.split(_plain(text), " ")) >= RUN)
-    found = F.concat(F.array(measured(joined)), F.transform(lines, measured), F.transform(least, lambda h: keyed(h, F.lit(True))))
-    return F.array_distinct(F.filter(found, lambda k: k["key"].isNotNull()))
+    odd = F.transform(least, lambda h: h.bitwiseOR(F.lit(1)))
+    return F.array_distinct(F.filter(F.concat(F.array(passage_key(joined)), F.transform(lines, passage_key), odd), lambda k: k.isNotNull()))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -82,19 +81,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
     parsed = stored(messages.select("conv_id", "turn", "role", parsed_lines("text").alias("lines")), "quotations")
     parts = parsed.select("conv_id", "turn", F.explode(passages(F.col("lines"))).alias("part"))
-    keys = lambda wanted: parts.where(wanted).select("conv_id", "turn", F.col("part.level").alias("level"), F.explode(passage_keys(F.col("part.lines"))).alias("k")).select("*", "k.*").drop("k")
+    keys = lambda wanted: parts.where(wanted).select("conv_id", "turn", F.col("part.level").alias("level"), F.explode(passage_keys(F.col("part.lines"))).alias("key"))
     quotes = stored(keys("part.level > 0"), "quotations")
     blocks = min(MAX_FILTER_BLOCKS, 1 + quotes.count() // 2)
     own = keys("part.level = 0").where(may_contain(quotes.select("key"), F.col("key"), blocks))
     said = stored(own.groupBy(F.col("conv_id").alias("from_conv"), "key").agg(F.min("turn").alias("from_turn")), "quotations")
 
-    quoted = quotes.groupBy("conv_id", "turn", F.col("key").alias("quoted"), "long").agg(F.min("level").alias("level"))
+    quoted = quotes.groupBy("conv_id", "turn", F.col("key").alias("quoted")).agg(F.min("level").alias("level"))
     near = stored(quoted.join(said, (F.col("quoted") == F.col("key")) & (F.col("conv_id") == F.col("from_conv")) & (F.col("from_turn") < F.col("turn")), "left")
-                  .select("conv_id", "turn", "level", "quoted", "long", "from_conv", "from_turn"), "quotations")
+                  .select("conv_id", "turn", "level", "quoted", "from_conv", "from_turn"), "quotations")
     first = said.groupBy("key").agg(F.min(F.struct("from_conv", "from_turn")).alias("source"))
-    far = near.where(F.col("from_conv").isNull() & F.col("long")).drop("from_conv", "from_turn").join(first, F.col("quoted") == F.col("key"))
+    far = near.where(F.col("from_conv").isNull() & (F.pmod("quoted", F.lit(2)) == 1)).drop("from_conv", "from_turn").join(first, F.col("quoted") == F.col("key"))
     far = far.where(F.col("source.from_conv") < F.col("conv_id")).select("conv_id", "turn", "level", "source.*")
-    found = near.where(F.col("from_conv").isNotNull()).drop("quoted", "long").unionByName(far)
+    found = near.where(F.col("from_conv").isNotNull()).drop("quoted").unionByName(far)
     replies = stored(found.groupBy(F.col("conv_id").alias("reply_conv"), F.col("turn").alias("reply_turn")).agg(
         F.max(F.struct((-F.col("level")).alias("outer"), (F.col("from_conv") == F.col("conv_id")).alias("own"), "from_conv", "from_turn")).alias("parent")), "quotations")
 
