@@ -26,7 +26,7 @@ IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
     for n, codes in IBAN_COUNTRIES.items()) + r")(?![A-Za-z0-9])"
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
-#: Score of a span without context, and words before it that raise the score by CONTEXT_GAIN.
+#: Score of a span without context, and words near it that raise the score by CONTEXT_GAIN.
 SCORES = {"email": 0.9, "ip": 0.5, "card": 0.8, "phone": 0.6, "iban": 0.8, "national_id": 0.3}
 CONTEXT = {
     "email": r"(?i)\b(?:e-?mail|contact|write)\b", "ip": r"(?i)\b(?:ip|address|host|server)\b",
@@ -67,7 +67,7 @@ def _small_parts(found: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame, min_score: float = 0.6) -> DataFrame:
-    """One row per document: doc_id and one array of (start, end, found, before, score) per kind.
+    """One row per document: doc_id and one array of (start, end, found, before, after, score) per kind.
 
     E-mail addresses, IP addresses, card and phone numbers are kept whatever their score;
     account numbers and national ids need ``min_score``, which the latter reach only beside
@@ -87,7 +87,7 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.6) -> DataFrame:
     def spans(kind: str) -> Column:
         pattern, valid = checks[kind]
         confirmed = F.filter(matches(text, pattern, CONTEXT_LENGTH), lambda s: valid(s["found"]))
-        score = lambda s: SCORES[kind] + F.when(s["before"].rlike(CONTEXT[kind]), CONTEXT_GAIN).otherwise(0.0)
+        score = lambda s: SCORES[kind] + F.when(s["before"].rlike(CONTEXT[kind]) | s["after"].rlike(CONTEXT[kind]), CONTEXT_GAIN).otherwise(0.0)
         scored = F.transform(confirmed, lambda s: s.withField("score", F.least(score(s), F.lit(1.0))))
         return scored if kind in BASE else F.filter(scored, lambda s: s["score"] >= min_score)
 

@@ -69,7 +69,7 @@ def looks_random(value: Column) -> Column:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id and the spans assign, access, hex and entropy.
 
-    Each is an array of (start, end, found, before).  Null and empty texts have none;
+    Each is an array of (start, end, found, before, after).  Null and empty texts have none;
     repeated rows are scanned singly; columns other than doc_id and text are ignored.
     """
     text = whole("text")

@@ -44,29 +44,42 @@ def window_hashes(tokens: Column, width: int) -> Column:
     return F.slice(hashes, F.lit(1), F.greatest(F.size(tokens) - (width - 1), F.lit(0)))
 
 
-SPAN = "struct<start:int,end:int,found:string,before:string>"
+SPAN = "struct<start:int,end:int,found:string,before:string,after:string>"
+#: Matches placed in one go; each of them copies the list of those before it.
+BLOCK = 128
 
 
 def matches(text: Column, pattern: str, context: int = 0) -> Column:
-    """Leftmost non-overlapping matches of a pattern: array<struct<start, end, found, before>>.
+    """Leftmost non-overlapping matches of a pattern: array<struct<start, end, found, before, after>>.
 
-    Positions count code points from 0, ``end`` is exclusive, ``before`` holds up to
-    ``context`` characters since the last match.  The text between matches gives the
-    positions, so any length of text takes two scans.  The pattern must not match the
-    empty string.
+    Positions count code points from 0, ``end`` is exclusive, ``before`` and ``after`` hold up to
+    ``context`` characters towards the matches next to it.  The text between matches gives the
+    positions, so any length of text takes two scans.  Matches are placed in blocks, so that very
+    many in one text take little longer each than a few.  The pattern must not match the empty string.
     """
     empty = F.array().cast(f"array<{SPAN}>")
 
     def add(found: Column, gaps: Column, acc: Column, i: Column) -> Column:
         start = acc["at"] + F.length(gaps[i])
         end = start + F.length(found[i])
-        before = F.right(gaps[i], F.lit(context)) if context else F.lit("")
-        span = F.struct(start.alias("start"), end.alias("end"), found[i].alias("found"), before.alias("before"))
+        before, after = (F.right(gaps[i], F.lit(context)), F.left(gaps[i + 1], F.lit(context))) if context else (F.lit(""), F.lit(""))
+        span = F.struct(start.alias("start"), end.alias("end"), found[i].alias("found"), before.alias("before"), after.alias("after"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).cast(f"array<{SPAN}>").alias("spans"))
 
+    def block(found: Column, gaps: Column, first: Column, at: Column) -> Column:
+        each = F.sequence(first, F.least(first + BLOCK, F.size(found)) - 1)
+        return F.aggregate(each, F.struct(at.alias("at"), empty.alias("spans")), lambda acc, i: add(found, gaps, acc, i), lambda acc: acc["spans"])
+
+    def begins(found: Column, gaps: Column) -> Column:
+        """Where the text of each block begins."""
+        steps = F.transform(found, lambda f, i: F.length(gaps[i]) + F.length(f))
+        return bind(steps, lambda s: F.aggregate(
+            F.sequence(F.lit(0), F.size(s) - 1, F.lit(BLOCK)), F.array(F.lit(0)),
+            lambda acc, i: F.concat(acc, F.array(F.element_at(acc, -1) + F.aggregate(F.slice(s, i + 1, F.lit(BLOCK)), F.lit(0), lambda x, y: x + y)))))
+
     def placed(found: Column, gaps: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-                           lambda acc, i: add(found, gaps, acc, i), lambda acc: acc["spans"])
+        return bind(begins(found, gaps), lambda at: F.flatten(F.transform(
+            F.sequence(F.lit(0), F.size(found) - 1, F.lit(BLOCK)), lambda first, b: block(found, gaps, first, at[b]))))
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, empty).otherwise(
         bind(F.split(text, pattern), lambda gaps: placed(found, gaps))))
