@@ -59,20 +59,17 @@ def marker_clusters_by_zoom(directory: DataFrame, max_zoom: int = MAX_ZOOM, clus
 
     At zoom z the world is 256 * 2^z pixels wide in Web Mercator; markers
     whose projected pixels share a ``cluster_pixels`` square form one
-    cluster, shown at their mean position with their count.  Each user
-    yields one row per zoom, aggregated with map-side combining.
+    cluster, shown at their mean position with their count.  A cell of one
+    zoom is four of the next, so users are summed up once, at the highest
+    zoom, and only its occupied cells are summed again for the lower ones.
     """
     lat = F.least(F.greatest(F.col("lat"), F.lit(-MERCATOR_MAX_LAT)), F.lit(MERCATOR_MAX_LAT))
     x = (F.col("lon") + 180.0) / 360.0
     y = (1.0 - F.log(F.tan(F.radians(lat)) + 1.0 / F.cos(F.radians(lat))) / math.pi) / 2.0
-    world = F.lit(float(TILE_PIXELS)) * F.pow(F.lit(2.0), F.col("zoom"))
-    zoomed = directory.select("lat", "lon", x.alias("_x"), y.alias("_y"), F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"))
-    cells = zoomed.select(
-        "zoom",
-        F.floor(F.col("_x") * world / cluster_pixels).alias("cell_x"),
-        F.floor(F.col("_y") * world / cluster_pixels).alias("cell_y"),
-        "lat", "lon",
-    )
-    return cells.groupBy("zoom", "cell_x", "cell_y").agg(
-        F.count(F.lit(1)).alias("users"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon")
-    )
+    cells_across = float(TILE_PIXELS) * 2.0**max_zoom / cluster_pixels
+    finest = directory.groupBy(F.floor(x * cells_across).alias("x"), F.floor(y * cells_across).alias("y")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
+    zoomed = finest.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"))
+    wider = lambda cell: F.call_function("shiftright", F.col(cell), max_zoom - F.col("zoom")).alias(f"cell_{cell}")
+    return zoomed.groupBy("zoom", wider("x"), wider("y")).agg(
+        F.sum("users").alias("users"), (F.sum("lat") / F.sum("users")).alias("lat"), (F.sum("lon") / F.sum("users")).alias("lon"))

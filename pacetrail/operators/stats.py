@@ -64,16 +64,21 @@ def matched_user_counts(served: DataFrame) -> DataFrame:
     return served.groupBy("zip", "activity_type").agg(F.count_distinct("user_id").alias("users"))
 
 
-def approx_users_per_area(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per (zip, activity_type) straight from events.
+def area_user_sketches(events: DataFrame, lg_size: int = 14) -> DataFrame:
+    """One sketch of the users per UTC day, zip and activity, from which distinct users can be estimated.
 
-    HyperLogLog++ sketches merge on the map side, so no (zip, activity,
-    user) shuffle is needed.  With ``relative_sd`` 0.01 the standard error
-    is about 1%; small groups fall in the sketch's near-exact linear
-    counting range.
+    Sketches of small groups take a few bytes, others at most 2^``lg_size``, with a standard
+    error of about 0.8 %.  They merge without counting anyone twice, so sketches of late or
+    repeated events can simply be added to those of the same day.
     """
-    estimate = F.approx_count_distinct("user_id", relative_sd).cast("bigint").alias("users_estimate")
-    return events.groupBy("zip", "activity_type").agg(estimate)
+    day = (F.col("time") - F.pmod("time", F.lit(86400))).alias("day_start")
+    return events.groupBy(day, "zip", "activity_type").agg(F.hll_sketch_agg("user_id", lg_size).alias("users"))
+
+
+def users_per_area(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct users per (zip, activity_type) over all days of ``sketches``; filter it for fewer."""
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_estimate")
+    return sketches.groupBy("zip", "activity_type").agg(estimate)
 
 
 def daily_averages(sessions: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pacetrail.operators import active_now, cards, directory, events, matching,
 from pacetrail.operators.feed import rejected_messages, typed_messages
 from pacetrail.operators.sql import ACTIVITY_COUNTS_SQL, activity_sql
 from pacetrail.plans import ingestion
+from pacetrail.plans.area_sketches import add_area_sketches, read_area_users
 from pacetrail.plans.batch_refresh import RefreshTables, batch_activity_refresh as run_batch_refresh, served_stats
 from pacetrail.plans.current_tables import CurrentTables
 from pacetrail.plans.incremental import IncrementalRefresh
@@ -237,8 +238,10 @@ def matched_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_users_per_area_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct users per zip and activity."""
-    return stats.approx_users_per_area(valid_events(spark, folder))
+    """Estimated distinct users per zip and activity, from sketches stored per day."""
+    table = new_run_dir(spark, "approx_users_per_area_activity")
+    add_area_sketches(valid_events(spark, folder), table, "landed")
+    return read_area_users(spark, table)
 
 
 def daily_activity_averages(spark: SparkSession, folder: str) -> DataFrame:
