@@ -38,6 +38,8 @@ WALKS = 6
 MIN_WORDS, SHORTEST = WINDOWS[0].words, 3
 #: Scripts written without spaces; each of their characters counts as a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: One range that holds all of them, which is quicker to look for.
+MAYBE_UNSPACED = r"[\x{E00}-\x{3FFFF}]"
 #: Most finds, and most words around finds, that are compared at a time.
 MAX_FINDS, MAX_CELLS = 1 << 20, 1 << 21
 #: Documents searched at a time.
@@ -47,7 +49,7 @@ SLICE = 512
 def word_hashes(text: str | Column) -> Column:
     """Hashes of the text's runs of letters and digits, in lower case; single characters in scripts without spaces."""
     lower = F.lower(whole(text))
-    spaced = F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, UNSPACED, " $0 ")).otherwise(lower)
+    spaced = F.when(lower.rlike(MAYBE_UNSPACED), F.regexp_replace(lower, UNSPACED, " $0 ")).otherwise(lower)
     tokens = F.filter(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
     return F.transform(tokens, lambda w: F.xxhash64(w))
 
