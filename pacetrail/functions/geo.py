@@ -34,3 +34,16 @@ def scatter_point(user_id: Column, centre_lat: Column, centre_lon: Column, radiu
 def grid_cell(coord: Column, cell_degrees: float) -> Column:
     """Index of the grid cell holding ``coord``; negative values round down."""
     return F.floor(coord / F.lit(float(cell_degrees))).cast("bigint")
+
+
+def great_circle_m(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """Metres between two positions over a sphere."""
+    half = lambda a, b: F.pow(F.sin(F.radians(a - b) / 2), 2)
+    a = half(lat, other_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half(lon, other_lon)
+    return 2 * METRES_PER_DEGREE * F.degrees(F.asin(F.sqrt(F.least(a, F.lit(1.0)))))
+
+
+def globe_point(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """The position as a point on the unit sphere, where neighbours are near across the date line and the poles too."""
+    across = F.cos(F.radians(lat))
+    return across * F.cos(F.radians(lon)), across * F.sin(F.radians(lon)), F.sin(F.radians(lat))

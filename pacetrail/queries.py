@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacetrail.operators import active_now, cards, directory, events, matching, partners, places, schedule, sessions, stats
+from pacetrail.operators import active_now, cards, directory, events, matching, nearest_zip, partners, places, schedule, sessions, stats
 from pacetrail.operators.feed import rejected_messages, typed_messages
 from pacetrail.operators.sql import ACTIVITY_COUNTS_SQL, activity_sql
 from pacetrail.plans import ingestion
@@ -134,6 +134,11 @@ def history_replay(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(out)
 
 
+def locate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with the zip whose centre is nearest to where it happened."""
+    return nearest_zip.locate_events(history(spark, folder), locations_of(spark, folder))
+
+
 def locations_load(spark: SparkSession, folder: str) -> DataFrame:
     """Write the locations table keyed by zip and read it back with zip as text."""
     table = new_run_dir(spark, "locations")

@@ -440,3 +440,15 @@ PUBLISHED_MATCHES_SQL = "WITH " + SERVED_STATS + """
 SELECT r.request_id, p.user_id, p.zip, p.activity_type, p.lat, p.lon, p."sum", p."avg"
 FROM match_requests r JOIN directory d ON d.user_id = r.requester_id
 JOIN stat_snapshot p ON p.zip = d.zip AND p.activity_type = r.activity_type"""
+
+LOCATED_EVENTS_SQL = "WITH " + VALID_EVENTS.replace("zip IS NOT NULL", "true") + "," + LOCATIONS + """,
+positions AS (SELECT DISTINCT lat, lon FROM typed),
+distances AS (
+  SELECT p.lat, p.lon, l.zip, l.city, 2 * 111300.0 * degrees(asin(sqrt(least(1.0,
+         pow(sin(radians(p.lat - l.lat) / 2), 2)
+         + cos(radians(p.lat)) * cos(radians(l.lat)) * pow(sin(radians(p.lon - l.lon) / 2), 2))))) AS distance_m
+  FROM positions p CROSS JOIN locations l WHERE l.lat IS NOT NULL AND l.lon IS NOT NULL
+),
+nearest AS (SELECT * FROM distances QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY distance_m, zip) = 1)
+SELECT t.user_id, t.time, t.activity_type, t.lat, t.lon, t.zip AS sent_zip, n.zip, n.city, n.distance_m
+FROM typed t LEFT JOIN nearest n ON t.lat = n.lat AND t.lon = n.lon"""

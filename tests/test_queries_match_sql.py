@@ -21,6 +21,7 @@ CASES = {
     "batch_activity_refresh": (q.batch_activity_refresh, sql.SERVED_STATS_SQL),
     "history_from_plans": (q.history_from_plans, sql.HISTORY_FROM_PLANS_SQL),
     "locations_load": (q.locations_load, sql.LOCATIONS_SQL),
+    "locate_events": (q.locate_events, sql.LOCATED_EVENTS_SQL),
     "match_serving": (q.match_serving, sql.SERVED_MATCHES_SQL),
     "stats_upsert": (q.stats_upsert, sql.STATS_UPSERT_SQL),
     "user_directory": (q.user_directory, sql.USER_DIRECTORY_SQL),
