@@ -42,3 +42,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_hot_users_are_spread_over_time_buckets(spark, data_dir):
     plan = plan_of(q.served_stats_of(spark, f"{data_dir}/sf0.001"))
     assert "Exchange hashpartitioning(user_id" in plan and "_bucket" in plan.split("REPARTITION_BY_COL")[0].splitlines()[-1]
+
+
+def test_viewport_cells_are_never_broadcast(spark, data_dir):
+    """A small file of viewports makes many cells; only merge joins hold them, whatever the size estimates say."""
+    plan = plan_of(q.users_in_viewport(spark, f"{data_dir}/sf0.001"))
+    cells = [line for line in plan.splitlines() if "HashJoin" in line and "_cy" in line]
+    assert "SortMergeJoin" in plan and not cells
