@@ -21,6 +21,11 @@ TICKS_PER_DAY = 288
 PRIORITY = {"WALKING": 3, "CYCLING": 2, "RUNNING": 1}
 
 
+def _whole_day() -> tuple[F.Column, F.Column]:
+    """The first and the last tick of a day."""
+    return F.lit(0).cast("bigint"), F.lit(TICKS_PER_DAY - 1).cast("bigint")
+
+
 def _midnight(day: F.Column) -> F.Column:
     return F.unix_date(day).cast("bigint") * 86400
 
@@ -33,42 +38,46 @@ def _ticks(midnight: F.Column, first: F.Column, last: F.Column) -> F.Column:
     return F.transform(steps, lambda k: midnight + k * TICK_SECONDS)
 
 
+def enrolled_days(enrollments: DataFrame) -> DataFrame:
+    """(user_id, day) for each day of each enrollment; a null day or last_day before first_day makes none."""
+    spans = enrollments.where(F.col("first_day").isNotNull() & F.col("last_day").isNotNull() & (F.col("first_day") <= F.col("last_day")))
+    return spans.select("user_id", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+
+
 def expand_time_grid(enrollments: DataFrame) -> DataFrame:
     """Ticks (user_id, day, time) over each enrollment's inclusive date range.
 
     Days are exploded first and redistributed on (user_id, day), so one very
     long enrollment is spread over many tasks before its ticks are made.
-    Rows with a null day or last_day before first_day make no ticks.
     """
-    spans = enrollments.where(F.col("first_day").isNotNull() & F.col("last_day").isNotNull() & (F.col("first_day") <= F.col("last_day")))
-    days = spans.select("user_id", F.explode(F.sequence("first_day", "last_day")).alias("day")).repartition("user_id", "day")
-    every = F.sequence(F.lit(0).cast("bigint"), F.lit(TICKS_PER_DAY - 1).cast("bigint"))
-    return days.select("user_id", "day", F.explode(F.transform(every, lambda k: _midnight(F.col("day")) + k * TICK_SECONDS)).alias("time"))
+    days = enrolled_days(enrollments).repartition("user_id", "day")
+    return days.select("user_id", "day", F.explode(_ticks(_midnight(F.col("day")), *_whole_day())).alias("time"))
 
 
 def label_planned_ticks(enrollments: DataFrame, awake: DataFrame, intervals: DataFrame) -> DataFrame:
     """Every tick of the grid with its activity_type and activity_group_id.
 
-    Intervals and sleep spans each explode only the ticks they cover, and a
-    single grouped aggregation per tick combines them with the grid, so no
-    tick is ever paired with intervals that do not cover it.
+    Days, intervals and sleep spans are brought together by user and day as
+    spans of ticks.  Only then does each explode the ticks it covers, and a
+    grouped aggregation per tick combines them, so no tick is ever shuffled
+    or paired with intervals that do not cover it.
     """
-    grid = expand_time_grid(enrollments).select(
-        "user_id", "day", "time", F.lit(1).alias("_grid"), F.lit(None).cast("struct<p:int,start:bigint,kind:string>").alias("_plan"), F.lit(0).alias("_asleep")
-    )
     m = _midnight(F.col("day"))
+    no_plan = F.lit(None).cast("struct<p:int,start:bigint,kind:string>")
+    span = lambda rows, first, last, grid=0, plan=no_plan, asleep=0: rows.select(
+        "user_id", "day", first.alias("_from"), last.alias("_to"), F.lit(grid).alias("_grid"), plan.alias("_plan"), F.lit(asleep).alias("_asleep"))
     priority = F.coalesce(F.create_map(*[x for k, v in PRIORITY.items() for x in (F.lit(k), F.lit(v))])[F.col("activity_type")], F.lit(0))
     first = F.ceil((F.col("start_time") - m) / TICK_SECONDS).cast("bigint")
     last = F.floor((F.col("end_time") - m) / TICK_SECONDS).cast("bigint")
     plan = F.struct(priority.cast("int").alias("p"), F.col("start_time").alias("start"), F.col("activity_type").alias("kind"))
-    covered = intervals.select("user_id", "day", F.explode(_ticks(m, first, last)).alias("time"), F.lit(0).alias("_grid"), plan.alias("_plan"), F.lit(0).alias("_asleep"))
-    before_wake = _ticks(m, F.lit(0).cast("bigint"), F.ceil((F.col("wakeup") - m) / TICK_SECONDS).cast("bigint") - 1)
-    after_sleep = _ticks(m, F.floor((F.col("sleep") - m) / TICK_SECONDS).cast("bigint") + 1, F.lit(TICKS_PER_DAY - 1).cast("bigint"))
-    asleep = awake.select(
-        "user_id", "day", F.explode(F.concat(before_wake, after_sleep)).alias("time"),
-        F.lit(0).alias("_grid"), F.lit(None).cast("struct<p:int,start:bigint,kind:string>").alias("_plan"), F.lit(1).alias("_asleep"),
-    )
-    merged = grid.unionByName(covered).unionByName(asleep).groupBy("user_id", "day", "time").agg(
+    wake = F.ceil((F.col("wakeup") - m) / TICK_SECONDS).cast("bigint")
+    sleep = F.floor((F.col("sleep") - m) / TICK_SECONDS).cast("bigint")
+    spans = span(enrolled_days(enrollments), *_whole_day(), grid=1).unionByName(span(intervals.distinct(), first, last, plan=plan))
+    spans = spans.unionByName(span(awake, _whole_day()[0], wake - 1, asleep=1)).unionByName(span(awake, sleep + 1, _whole_day()[1], asleep=1))
+    # A given number of partitions is kept; others would be merged for their small size, before each day becomes 288 ticks.
+    tasks = int(enrollments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ticks = spans.repartition(tasks, "user_id", "day").withColumn("time", F.explode(_ticks(m, F.col("_from"), F.col("_to"))))
+    merged = ticks.groupBy("user_id", "day", "time").agg(
         F.max("_grid").alias("_grid"), F.max("_plan").alias("_plan"), F.max("_asleep").alias("_asleep")
     )
     kind = F.when(F.col("_asleep") == 1, F.lit("SLEEPING")).otherwise(F.coalesce(F.col("_plan.kind"), F.lit("IDLE")))

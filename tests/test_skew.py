@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacetrail.operators.runs import fill_runs
+from pacetrail.operators.schedule import label_planned_ticks
 
 
 def timeline(spark, seed: int):
@@ -53,3 +54,15 @@ def test_one_user_is_spread_whatever_the_layout(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         together.unpersist()
     assert len(got) > 4 and max(r["count"] for r in got) < 1500
+
+
+def rows_per_task(result) -> list[int]:
+    return [r["count"] for r in result.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+
+
+def test_ticks_of_one_user_are_labelled_by_many_tasks(spark):
+    days = spark.sql("select 'a' as user_id, date'2026-03-01' as first_day, date'2026-06-08' as last_day")
+    awake = spark.createDataFrame([], "user_id string, day date, wakeup bigint, sleep bigint")
+    intervals = spark.createDataFrame([], "user_id string, day date, activity_type string, start_time bigint, end_time bigint")
+    made = rows_per_task(label_planned_ticks(days, awake, intervals))
+    assert sum(made) == 100 * 288 and max(made) < 100 * 288 / 2
