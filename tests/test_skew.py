@@ -7,8 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pacetrail.operators.matching import find_matching_users
 from pacetrail.operators.runs import fill_runs
 from pacetrail.operators.schedule import label_planned_ticks
+from pacetrail.schemas import STATS
 
 
 def timeline(spark, seed: int):
@@ -60,6 +62,29 @@ def rows_per_task(result) -> list[int]:
     return [r["count"] for r in result.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Joins as between tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def popular_area(spark):
+    """Made-up requests, users and stats, all of one zip and activity: requests, directory, served stats."""
+    users = spark.createDataFrame([(f"{i:08d}", "Ann", "01234", 1.0, 2.0) for i in range(40)], "user_id string, name string, zip string, lat double, lon double")
+    asked = spark.createDataFrame([(i, f"{i % 40:08d}", "WALKING") for i in range(6000)], "request_id bigint, requester_id string, activity_type string")
+    served = spark.createDataFrame([("WALKING", "01234", f"{i:08d}", 1.0, 2.0, 60.0, 6.0) for i in range(40)], STATS)
+    return asked, users, served
+
+
+def test_matches_of_a_popular_area_are_made_by_many_tasks(spark, large_tables):
+    asked, users, served = popular_area(spark)
+    others = find_matching_users(asked, users, served, include_self=False)
+    assert others.select("request_id", "user_id").distinct().count() == others.count() == 6000 * 39
+    assert max(rows_per_task(others)) < 6000 * 39 * 0.6
+
+
 def test_ticks_of_one_user_are_labelled_by_many_tasks(spark):
     days = spark.sql("select 'a' as user_id, date'2026-03-01' as first_day, date'2026-06-08' as last_day")
     awake = spark.createDataFrame([], "user_id string, day date, wakeup bigint, sleep bigint")
