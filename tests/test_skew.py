@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pacetrail.operators.matching import find_matching_users
 from pacetrail.operators.runs import fill_runs
 from pacetrail.operators.schedule import label_planned_ticks
+from pacetrail.plans.published_lookup import published_stats_lookup
 from pacetrail.schemas import STATS
+from pacetrail.sources.sinks import publish_snapshot
 
 
 def timeline(spark, seed: int):
@@ -85,6 +87,14 @@ def test_matches_of_a_popular_area_are_made_by_many_tasks(spark, large_tables):
     assert max(rows_per_task(others)) < 6000 * 39 * 0.6
 
 
+def test_published_rows_of_a_popular_area_are_joined_by_many_tasks(spark, large_tables, scratch):
+    asked, users, served = popular_area(spark)
+    publish_snapshot(served, scratch, partition_by="activity_type", sort_by=["zip", "user_id"])
+    found = published_stats_lookup(asked, users, scratch)
+    assert found.select("request_id", "user_id").distinct().count() == found.count() == 6000 * 40
+    assert max(rows_per_task(found)) < 6000 * 40 * 0.6
+
+
 def test_ticks_of_one_user_are_labelled_by_many_tasks(spark):
     days = spark.sql("select 'a' as user_id, date'2026-03-01' as first_day, date'2026-06-08' as last_day")
     awake = spark.createDataFrame([], "user_id string, day date, wakeup bigint, sleep bigint")
