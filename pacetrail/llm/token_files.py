@@ -7,14 +7,18 @@ dictionary-encoded, which packs a vocabulary of 50,000 into 16 bits an id.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,68 +34,135 @@ WRITE_OPTIONS = {
     "parquet.writer.version": "v2",
 }
 SCHEMA = "doc_id long, n_tokens long, start_in_file long, ids array<int>"
-#: Documents encoded at a time.
-SLICE = 256
-#: A blank or newline before anything else always begins a new token, so what lies between
-#: such places can be encoded alone.  That fails beside other white space; such texts are encoded whole.
-PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
-
-
-#: Pieces encoded as one text.
-JOINED = 2000
+#: About so many bytes of text are encoded at a time.
+SLICE_BYTES = 4 << 20
+#: Longer pieces are not remembered.
+LONGEST = 64
+#: Pieces encoded in one call.
+AT_ONCE = 2000
+
+# Kinds of bytes.  What ASCII control characters and most characters beyond ASCII are is left open.
+OPEN, BLANK, SPACE, LETTER, DIGIT, SIGN, QUOTE = range(7)
+KINDS = np.full(256, OPEN, dtype=np.uint8)
+KINDS[33:127] = SIGN
+KINDS[[*b"\t\n\r"]] = SPACE
+KINDS[[*b"0123456789"]] = DIGIT
+KINDS[[*string.ascii_letters.encode()]] = LETTER
+KINDS[ord(" ")], KINDS[ord("'")] = BLANK, QUOTE
+#: First bytes of two-byte characters that are letters: Latin and Cyrillic ones, and also the signs for times and divided by.
+LETTER_STARTS = np.isin(np.arange(256), [*range(0xC3, 0xCA), 0xD0, 0xD1])
+#: Whether a token always ends between two bytes of these kinds; a quote may belong to the letters after it.
+ENDS = np.zeros((7, 7), dtype=bool)
+ENDS[LETTER, [BLANK, SPACE, DIGIT, SIGN, QUOTE]] = True
+ENDS[DIGIT, [BLANK, SPACE, LETTER, SIGN, QUOTE]] = True
+ENDS[SIGN, [BLANK, SPACE, LETTER, DIGIT]] = True
+ENDS[QUOTE, [BLANK, SPACE, DIGIT]] = True
+#: One word, number or run of signs, perhaps after a blank.
+WORD = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)")
+#: Byte-level models write each byte as a visible character.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+AS_VISIBLE = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+def token_ends(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text, as numbers of bytes before them, where a token surely ends.
+
+    They are found by the rules of byte-level tokenizers: runs of letters, digits or signs are kept apart,
+    and a blank belongs to what follows it.  Each part between two places has the same tokens alone.
+    """
+    kinds = KINDS[data]
+    (at,) = np.nonzero(LETTER_STARTS[data[:-1]])
+    at = at[(data[at] != 0xC3) | ((data[at + 1] != 0x97) & (data[at + 1] != 0xB7))]
+    kinds[at] = kinds[at + 1] = LETTER
+    ends = ENDS.ravel()[kinds[:-1] * 7 + kinds[1:]]
+    solid = kinds >= LETTER
+    ends[1:] |= solid[:-2] & (kinds[1:-1] == SPACE) & solid[2:]  # a single line break
+    # Other characters end before a blank, unless they may be white space themselves.
+    (at,) = np.nonzero((data[:-1] >= 128) & (kinds[:-1] == OPEN) & ((kinds[1:] == BLANK) | (kinds[1:] == SPACE)))
+    two, three = data[at - 1], data[at - 2]
+    ends[at[(two != 0xC2) & ((three < 0xE1) | (three > 0xE3))]] = True
+    return np.flatnonzero(ends) + 1
+
+
+def visible_word(piece: str) -> str | None:
+    """A piece as byte-level models write it, or None if it may be more than one word."""
+    if piece[:1] == " " and piece.isascii() and piece[1:].isalpha():
+        return "Ġ" + piece[1:]
+    return piece.encode().decode("latin-1").translate(AS_VISIBLE) if WORD.fullmatch(piece) else None
 
 
 class PieceCache(dict):
     """Token ids of text pieces as little-endian 32-bit bytes.
 
-    Up to ``limit`` pieces are remembered, and as many from before: when the cache is full, pieces
+    Up to ``limit`` short pieces are remembered, and as many from before: when the cache is full, pieces
     move on once they are met again, and those that are not are forgotten with the next filling.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 200_000):
         super().__init__()
-        self.tokenizer, self.limit, self.earlier = tokenizer, limit, {}
-        vocabulary = tokenizer.get_vocab()
-        self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
-        self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.asarray(found.ids, dtype="<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        """The ids of pieces that begin with a blank and end without one.
-
-        They are encoded as one text, which takes half the time, and the ids are cut where the bytes of their
-        tokens add up to those of the pieces.  Where they don't, the pieces are encoded one by one.
-        """
-        (ids,) = self._ids(["".join(pieces)])
-        ends, wanted = np.cumsum(self.lengths[ids]), np.cumsum([len(p.encode()) for p in pieces])
-        cuts = np.searchsorted(ends, wanted) + 1
-        if cuts[-1] != len(ids) or (ends[cuts - 1] != wanted).any():
-            return [own.tobytes() for own in self._ids(pieces)]
-        cuts, joined = [0, *(cuts * 4).tolist()], ids.tobytes()
-        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def _learn(self, new: set[str]) -> None:
-        """Add pieces that are not in the cache."""
-        known = new & self.earlier.keys()
-        self.update((p, self.earlier[p]) for p in known)
-        inner = [p for p in new - known if p[0] in " \n" and p[-1] not in " \n" and not OTHER_SPACE.search(p)]
-        for at in range(0, len(inner), JOINED):
-            part = inner[at : at + JOINED]
-            self.update(zip(part, self._encoded(part)))
-        others = [p for p in new if p not in self]
-        self.update(zip(others, (own.tobytes() for own in self._ids(others))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text."""
-        pieces = [[t] if OTHER_SPACE.search(t) else PIECE.findall(t) for t in texts]
+        self.tokenizer, self.words, self.limit, self.earlier = tokenizer, tokenizer.model, limit, {}
+        model = json.loads(tokenizer.to_str())
+        rules = model["pre_tokenizer"] or {}
+        self.cuts = rules.get("type") == "ByteLevel" and rules.get("use_regex", True) and not rules["add_prefix_space"] and not model["normalizer"]
+        self.added = [token["content"] for token in model["added_tokens"]]
+
+    def _learned(self, new: list[str]) -> dict[str, bytes]:
+        """The ids of different pieces that are not in the cache."""
+        found, others, split = {}, [], self.words.tokenize
+        for piece in new:
+            if piece in self.earlier:
+                found[piece] = self.earlier[piece]
+            elif self.cuts and piece not in self.added and (shown := visible_word(piece)):
+                # A single word needs only the model, which takes half the time.
+                found[piece] = array("I", [token.id for token in split(shown)]).tobytes()
+            else:
+                others.append(piece)
+        for at in range(0, len(others), AT_ONCE):
+            part = others[at : at + AT_ONCE]
+            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            found.update((piece, array("I", own.ids).tobytes()) for piece, own in zip(part, coded))
+        return found
+
+    def _pieces(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        """All texts cut into pieces, and the number of pieces before each text and in all."""
+        offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        first = offsets[0]
+        data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[first : offsets[-1]]
+        offsets = offsets - first
+        marks = np.zeros(len(data) + 1, dtype=bool)
+        if self.cuts and len(data):
+            marks[token_ends(data)] = True
+            # An added token may hold any characters.
+            for token in self.added:
+                for row in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
+                    marks[offsets[row] : offsets[row + 1]] = False
+        marks[offsets] = True
+        bounds = np.flatnonzero(marks).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        return pieces, np.searchsorted(bounds, offsets)
+
+    def encode_column(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, which hold no null, one after another, and the number of ids before each text and in all."""
+        pieces, firsts = self._pieces(texts)
+        coded = pieces.dictionary_encode()
+        different, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self) > self.limit:
             self.earlier = dict(self)
             self.clear()
-        self._learn({p for own in pieces for p in own if p not in self})
-        return [b"".join(map(self.__getitem__, own)) for own in pieces]
+        learned = self._learned([p for p in different if p not in self])
+        own = [learned[p] if p in learned else self[p] for p in different]
+        self.update((p, ids) for p, ids in learned.items() if len(p) <= LONGEST)
+
+        sizes = np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4
+        ends = np.cumsum(sizes[which])
+        ids = np.frombuffer(b"".join(own), dtype="<u4")
+        shifts = (np.cumsum(sizes) - sizes)[which] - (ends - sizes[which])
+        return ids[np.repeat(shifts, sizes[which]) + np.arange(ends[-1] if len(ends) else 0)], np.concatenate([[0], ends])[firsts]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text."""
+        ids, firsts = self.encode_column(pa.array(texts, pa.string()))
+        return [ids[a:b].tobytes() for a, b in zip(firsts, firsts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -101,6 +172,16 @@ def piece_cache(model: str) -> PieceCache:
     return PieceCache(Tokenizer.from_str(model))
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The documents of ``batch`` by about ``SLICE_BYTES`` of text, each of them whole."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+    at, done = 0, 0
+    while at < batch.num_rows:
+        upto = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        yield batch.slice(at, upto - at)
+        at, done = upto, int(ends[upto - 1])
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Write every document's ids, followed by ``end_id``, to a new folder.
 
@@ -110,22 +191,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
-    end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, start = piece_cache(model), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                part = batch.slice(at, SLICE)
-                ids = [own + end for own in cache.encode(part.column("text").to_pylist())]
-                ends = np.cumsum([len(own) // 4 for own in ids])
-                counts = np.diff(ends, prepend=0)
-                values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"), pa.int32())
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
+            for part in slices(batch):
+                ids, firsts = cache.encode_column(part.column("text").cast(pa.string()))
+                values = np.insert(ids, firsts[1:], end_id).astype("<i4")
+                bounds = firsts + np.arange(len(firsts))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(start + ends - counts, pa.int64()), lists],
+                    [part.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds), pa.int64()), pa.array(start + bounds[:-1], pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))],
                     names=["doc_id", "n_tokens", "start_in_file", "ids"])
-                start += int(ends[-1])
+                start += int(bounds[-1])
 
     ordered = docs.select("doc_id", whole("text").alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, SCHEMA).write.options(**WRITE_OPTIONS).parquet(folder)

@@ -22,3 +22,11 @@ def test_pieces_give_the_ids_of_the_whole(limit):
     for at in range(0, len(texts), 40):
         want = [own.ids for own in tokenizer.encode_batch(texts[at : at + 40], add_special_tokens=False)]
         assert [list(memoryview(own).cast("I")) for own in cache.encode(texts[at : at + 40])] == want
+
+
+def test_long_texts_are_not_remembered():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    cache = PieceCache(tokenizer, 100_000)
+    texts = ["one\ttwo words " * 50, "x" * 5000, "日本語" * 500, "a ÷ b×c Жук,\n\n(d) 'll\x1c \n e"]
+    assert [list(memoryview(own).cast("I")) for own in cache.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert max(map(len, cache)) < 100
