@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from pacetrail.sources.feed import IDENTITY
 
 # History files roll over at about this many bytes.
 TARGET_FILE_BYTES = 120_000_000
+# Events per file of users' history, about as many bytes.
+ROWS_PER_FILE = 500_000
 # Topic that replayed history is published to.
 REPLAY_TOPIC = "activity_batch"
 
@@ -20,15 +23,21 @@ REPLAY_TOPIC = "activity_batch"
 def write_user_history(rows: DataFrame, path: str, typed: bool = True) -> None:
     """Write events as JSON lines: many users per file, each user's lines together in time order.
 
-    A global sort on (user_id, time) range-partitions the rows, so files are
-    balanced even when one user dominates, and reading the files in name
-    order yields every user's lines contiguously and in time order.
-    Columns missing from ``rows`` are written as absent fields.
+    Ranges of (user_id, time) make up the files, so these are balanced even
+    when one user dominates, and reading them in name order yields every
+    user's lines contiguously and in time order.  There are more files, not
+    larger ones, for more rows, so no task ever sorts more than about
+    ``ROWS_PER_FILE``.  Columns missing from ``rows`` are written as absent fields.
     """
     cols = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in WIRE_FIELDS]
-    wired = rows.select(*cols)
-    ordered = wired.orderBy("user_id", "time").select(encode_event(typed).alias("value"))
-    ordered.write.mode("overwrite").text(path)
+    # Counting, finding the ranges and writing all need the rows; they are computed once.
+    wired = rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(wired.count() / ROWS_PER_FILE))
+        ordered = wired.repartitionByRange(files, "user_id", "time").sortWithinPartitions("user_id", "time")
+        ordered.select(encode_event(typed).alias("value")).write.mode("overwrite").text(path)
+    finally:
+        wired.unpersist()
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
