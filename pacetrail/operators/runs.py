@@ -36,16 +36,18 @@ def first_run_starts(edges: DataFrame, key: str, bucket: str) -> DataFrame:
     return marked.select(key, bucket, F.coalesce("_own", carried).alias("start"))
 
 
-def fill_runs(rows: DataFrame, key: str, order: list[str], kind: str, out: str = "run_start", bucket_seconds: int = HOUR) -> DataFrame:
+def fill_runs(rows: DataFrame, key: str, order: list[str], kind: str, out: str = "run_start", bucket_seconds: int = HOUR,
+              tasks: int | None = None) -> DataFrame:
     """Add ``out``: the time of the first row of each row's run.
 
     ``order`` lists the ascending sort columns (nulls first) that define each
     key's timeline; its first column is the numeric time.  The explicit
     repartition spreads a key's buckets even where the rows already lie
-    together by key.
+    together by key.  It makes ``tasks`` partitions where the caller knows how many the rows need.
     """
     time = order[0]
-    bucketed = rows.withColumn(BUCKET, F.floor(F.col(time) / bucket_seconds)).repartition(key, BUCKET)
+    place = [key, BUCKET] if tasks is None else [tasks, key, BUCKET]
+    bucketed = rows.withColumn(BUCKET, F.floor(F.col(time) / bucket_seconds)).repartition(*place)
     w = Window.partitionBy(key, BUCKET).orderBy(*order)
     prev = F.lag(kind).over(w)
     inner = bucketed.withColumn("_ib", F.when(prev.isNotNull() & (prev != F.col(kind)), F.col(time)))

@@ -10,6 +10,8 @@ keeps its group id; days without an awake window never sleep.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ TICK_SECONDS = 300
 TICKS_PER_DAY = 288
 # Priority of planned activities when intervals overlap, highest wins.
 PRIORITY = {"WALKING": 3, "CYCLING": 2, "RUNNING": 1}
+# More ticks are spread over more tasks, not over larger ones.
+TICKS_PER_TASK = 500_000
 
 
 def _whole_day() -> tuple[F.Column, F.Column]:
@@ -44,6 +48,12 @@ def enrolled_days(enrollments: DataFrame) -> DataFrame:
     return spans.select("user_id", F.explode(F.sequence("first_day", "last_day")).alias("day"))
 
 
+def tick_tasks(enrollments: DataFrame) -> int:
+    """Into how many tasks the ticks of all enrollments are dealt: the usual number, or more if they would be too large."""
+    days = enrolled_days(enrollments).count()
+    return max(int(enrollments.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(days * TICKS_PER_DAY / TICKS_PER_TASK))
+
+
 def expand_time_grid(enrollments: DataFrame) -> DataFrame:
     """Ticks (user_id, day, time) over each enrollment's inclusive date range.
 
@@ -75,8 +85,7 @@ def label_planned_ticks(enrollments: DataFrame, awake: DataFrame, intervals: Dat
     spans = span(enrolled_days(enrollments), *_whole_day(), grid=1).unionByName(span(intervals.distinct(), first, last, plan=plan))
     spans = spans.unionByName(span(awake, _whole_day()[0], wake - 1, asleep=1)).unionByName(span(awake, sleep + 1, _whole_day()[1], asleep=1))
     # A given number of partitions is kept; others would be merged for their small size, before each day becomes 288 ticks.
-    tasks = int(enrollments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ticks = spans.repartition(tasks, "user_id", "day").withColumn("time", F.explode(_ticks(m, F.col("_from"), F.col("_to"))))
+    ticks = spans.repartition(tick_tasks(enrollments), "user_id", "day").withColumn("time", F.explode(_ticks(m, F.col("_from"), F.col("_to"))))
     merged = ticks.groupBy("user_id", "day", "time").agg(
         F.max("_grid").alias("_grid"), F.max("_plan").alias("_plan"), F.max("_asleep").alias("_asleep")
     )
@@ -89,6 +98,6 @@ def label_planned_ticks(enrollments: DataFrame, awake: DataFrame, intervals: Dat
 def history_from_plans(enrollments: DataFrame, awake: DataFrame, intervals: DataFrame) -> DataFrame:
     """Labelled ticks with session ids: per user in time order, group id 0 becomes its run's first time."""
     labelled = label_planned_ticks(enrollments, awake, intervals)
-    runs = fill_runs(labelled, "user_id", ["time"], "activity_type", "run_start")
+    runs = fill_runs(labelled, "user_id", ["time"], "activity_type", "run_start", tasks=tick_tasks(enrollments))
     gid = F.when(F.col("activity_group_id") == 0, F.col("run_start")).otherwise(F.col("activity_group_id"))
     return runs.select("user_id", "time", "activity_type", gid.alias("activity_group_id"))

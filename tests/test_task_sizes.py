@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+from pacetrail.operators import schedule
 from pacetrail.plans import ingestion
 from pacetrail.schemas import WIRE_FIELDS
 
@@ -17,3 +18,9 @@ def test_history_files_hold_a_given_number_of_events(spark, tmp_path, monkeypatc
     assert len(files) > 20 and max(map(len, lines)) < 200 and sum(map(len, lines)) == 2000
     users = [line.split('"user_id":"')[1][0] for own in lines for line in own]
     assert users == sorted(users)
+
+
+def test_long_enrollments_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(schedule, "TICKS_PER_TASK", 288)
+    enrollments = spark.sql("SELECT 'a' user_id, date'2020-01-01' first_day, date'2020-02-09' last_day")
+    assert schedule.tick_tasks(enrollments) == 40
