@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from pacetrail.schemas import WIRE_FIELDS
 # The columns kept in the event fact table, in table order.
 MASTER_COLUMNS = ["activity_id", "activity_type", "user_id", "name", "time", "lat", "lon", "zip"]
 
+# So many records are grouped by one task.
+ROWS_PER_TASK = 500_000
+
 
 def typed_events(history: DataFrame) -> DataFrame:
     """Valid landed rows converted to typed events; repeats kept, landed_file kept.
@@ -32,12 +37,17 @@ def dedupe_records(history: DataFrame) -> DataFrame:
     """One row per distinct wire record (nine fields, null equal to null).
 
     ``copies`` counts the rows holding it and ``first_file`` is the smallest
-    landed_file among them.  Both are algebraic, so each task pre-aggregates
-    and a record repeated a billion times still shuffles one row per task.
+    landed_file among them.  Compressed files hold very many rows, too many to
+    group where they are read, so rows are dealt out first, by record and
+    place of reading.  A record repeated a billion times thus meets few rows per
+    task in the second step, and more rows make more tasks, not larger ones.
     """
-    return history.groupBy(*WIRE_FIELDS).agg(
-        F.count(F.lit(1)).alias("copies"), F.min("landed_file").alias("first_file")
-    )
+    tasks = max(history.sparkSession.sparkContext.defaultParallelism, math.ceil(history.count() / ROWS_PER_TASK))
+    read = history.withColumn("_read_by", F.spark_partition_id())
+    parts = read.repartition(tasks, *WIRE_FIELDS, "_read_by").groupBy(*WIRE_FIELDS, "_read_by").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("landed_file").alias("first_file"))
+    return parts.repartition(tasks, *WIRE_FIELDS).groupBy(*WIRE_FIELDS).agg(
+        F.sum("copies").alias("copies"), F.min("first_file").alias("first_file"))
 
 
 def file_quality(history: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import glob
 
-from pacetrail.operators import schedule
+from pacetrail.operators import events, schedule
 from pacetrail.plans import ingestion
 from pacetrail.schemas import WIRE_FIELDS
 
@@ -24,3 +24,11 @@ def test_long_enrollments_make_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(schedule, "TICKS_PER_TASK", 288)
     enrollments = spark.sql("SELECT 'a' user_id, date'2020-01-01' first_day, date'2020-02-09' last_day")
     assert schedule.tick_tasks(enrollments) == 40
+
+
+def test_records_are_grouped_in_tasks_of_a_given_size(spark, monkeypatch):
+    monkeypatch.setattr(events, "ROWS_PER_TASK", 50)
+    text = [f"cast(id % 1000 as string) {name}" for name in WIRE_FIELDS]
+    found = events.dedupe_records(spark.range(2000).selectExpr(*text, "cast(id as string) landed_file"))
+    assert found.rdd.getNumPartitions() == 40
+    assert {(r["copies"], r["first_file"]) for r in found.collect()} == {(2, min(str(n), str(n + 1000))) for n in range(1000)}
