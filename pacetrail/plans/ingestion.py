@@ -45,6 +45,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias("file"))
 
 
+def write_compressed_lines(lines: DataFrame, path: str) -> None:
+    """Replace ``path`` with text lines, each task's in their order, in gzip files of about ``ROWS_PER_FILE``.
+
+    Wire events shrink to about an eighth.  A compressed file is read by one task, hence the bound on its lines.
+    """
+    lines.write.mode("overwrite").option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE).text(path)
+
+
 def replay_messages(history: DataFrame) -> DataFrame:
     """One message per landed row: the nine wire fields as JSON strings, text exactly as landed.
 
@@ -59,14 +67,14 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str = REPLAY_TOPI
 
 
 def land_messages(messages: DataFrame, folders: list[str], batch_id: int) -> None:
-    """Land each message's raw value as one text line under every folder, in ``batch_id=N``.
+    """Land each message's raw value as one text line under every folder, in gzip files in ``batch_id=N``.
 
     A retried batch overwrites its own files, so nothing lands twice.  Text
     files cannot hold a null line, so a null value lands as an empty line.
     """
     lines = messages.select(F.coalesce(F.col("value"), F.lit("")).alias("value"))
     for folder in folders:
-        lines.write.mode("overwrite").text(f"{folder}/batch_id={batch_id}")
+        write_compressed_lines(lines, f"{folder}/batch_id={batch_id}")
 
 
 def land_message_index(messages: DataFrame, folder: str, batch_id: int) -> None:
