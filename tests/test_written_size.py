@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pacetrail.plans import ingestion
+from pacetrail.sources.feed import read_feed_stream
+from pacetrail.streaming.archive import archive_feed
 
 
 def folder_bytes(path: str) -> int:
@@ -19,3 +21,16 @@ def test_landed_lines_are_compressed_and_compacted_whole(spark, scratch):
     assert ingestion.compact_lines(spark, f"{scratch}/history", f"{scratch}/compacted") == 1
     assert folder_bytes(f"{scratch}/compacted") > text
     assert sorted(ingestion.read_lines(spark, f"{scratch}/compacted").select("value").collect()) == sorted(messages.collect())
+
+
+def test_archived_feed_is_compressed_in_both_folders(spark, scratch):
+    # Messages made up for this test.
+    messages = spark.range(3000).selectExpr(
+        "id msg_offset", "'activity_stream' topic", "0 feed_partition", "timestamp'2026-03-27 00:00:00' publish_ts",
+        "concat('{\"activity_type\": \"WALKING\", \"time\": ', id, '}') value")
+    messages.write.parquet(f"{scratch}/in")
+    archive_feed(read_feed_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    want = sorted(messages.select("value").collect())
+    for name in ("history", "cached"):
+        assert folder_bytes(f"{scratch}/out/{name}") < sum(len(r["value"]) for r in want) / 3
+        assert sorted(spark.read.text(f"{scratch}/out/{name}").select("value").collect()) == want
