@@ -130,7 +130,7 @@ def export_user_history(spark: SparkSession, folder: str) -> DataFrame:
 def history_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every landed row as one message (to a folder standing in for the topic)."""
     out = new_run_dir(spark, "history_replay")
-    ingestion.replay_messages(history(spark, folder)).write.mode("overwrite").text(out)
+    ingestion.write_compressed_lines(ingestion.replay_messages(history(spark, folder)), out)
     return spark.read.option("lineSep", "\n").text(out)
 
 

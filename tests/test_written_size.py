@@ -34,3 +34,10 @@ def test_archived_feed_is_compressed_in_both_folders(spark, scratch):
     for name in ("history", "cached"):
         assert folder_bytes(f"{scratch}/out/{name}") < sum(len(r["value"]) for r in want) / 3
         assert sorted(spark.read.text(f"{scratch}/out/{name}").select("value").collect()) == want
+
+
+def test_replayed_lines_are_compressed_in_order(spark, scratch):
+    lines = spark.range(3000).coalesce(1).selectExpr("concat('{\"activity_type\": \"WALKING\", \"time\": ', id, '}') value")
+    ingestion.write_compressed_lines(lines, f"{scratch}/replayed")
+    assert folder_bytes(f"{scratch}/replayed") < sum(len(r["value"]) for r in lines.collect()) / 3
+    assert spark.read.text(f"{scratch}/replayed").collect() == lines.collect()
