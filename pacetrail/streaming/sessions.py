@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pacetrail.operators.feed import typed_messages
 from pacetrail.operators.runs import first_run_starts
 from pacetrail.schemas import L, S, struct
-from pacetrail.sources.feed import IDENTITY
+from pacetrail.sources.feed import IDENTITY, distinct_messages
+from pacetrail.streaming.archive import not_landed, offset_ranges
 from pacetrail.streaming.runner import run_available
 
 STATE = struct(("user_id", S), ("max_time", L), ("run_type", S), ("run_start", L))
@@ -82,16 +83,20 @@ def _state_before(spark, folder: str, batch_id: int) -> DataFrame:
 def stream_assign_sessions(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Run session assignment over the available feed: labelled events go to ``out_dir``/batch_id=N.
 
-    The users' state lies beside the checkpoint.  A batch that is repeated starts from the same state and
-    replaces what it wrote.
+    The users' state and the ranges of offsets met so far lie beside the checkpoint.  Messages in these ranges
+    are copies, however late they come.  A batch that is repeated starts from the same state and replaces what it wrote.
     """
-    states = f"{checkpoint.rstrip('/')}-users"
+    states, ranges = f"{checkpoint.rstrip('/')}-users", f"{checkpoint.rstrip('/')}-ranges"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = _state_before(spark, states, batch_id)
-        labelled = label_arrivals(typed_messages(batch), state).persist(StorageLevel.MEMORY_AND_DISK)
+        new = not_landed(distinct_messages(batch), ranges, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        # Labelling reads the events several times; they are decoded once.
+        events = typed_messages(new).select(*ARRIVAL, "user_id", "time", "activity_type", "activity_group_id").persist(StorageLevel.MEMORY_AND_DISK)
+        labelled = label_arrivals(events, state).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            offset_ranges(new).write.mode("overwrite").parquet(f"{ranges}/batch_id={batch_id}")
             gid = F.col("activity_group_id")
             filled = F.when(~F.col("late") & (gid.isNull() | (gid == 0)), F.col("run_start")).otherwise(gid)
             labelled.select(*IDENTITY, "user_id", "time", "activity_type", filled.alias("activity_group_id"), "late").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
@@ -101,7 +106,7 @@ def stream_assign_sessions(messages: DataFrame, out_dir: str, checkpoint: str) -
             after.write.mode("overwrite").parquet(f"{states}/batch_id={batch_id}")
         finally:
             labelled.unpersist()
+            events.unpersist()
+            new.unpersist()
 
-    # Copies share their value, so dropping them before decoding changes nothing.  Identities are kept for
-    # good: forgetting old ones would mean dropping messages that are published late.
-    run_available(messages.dropDuplicates(IDENTITY).writeStream.foreachBatch(each_batch), checkpoint)
+    run_available(messages.writeStream.foreachBatch(each_batch), checkpoint)

@@ -66,6 +66,7 @@ def test_session_ids_carry_across_batches(spark, scratch, feed, duck, monkeypatc
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     run_twice(spark, feed, f"{scratch}/in", lambda s: stream_assign_sessions(s, out, ckpt))
     assert_same_rows(read_batches(spark, out).toPandas(), duck.execute(sql.LIVE_SESSION_IDS_SQL).df())
+    assert not os.path.exists(f"{ckpt}/state"), "messages are remembered by ranges of offsets, not one by one"
 
 
 def test_large_session_ids_stay_exact(spark):
