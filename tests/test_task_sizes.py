@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import glob
 
-from pacetrail.operators import events, schedule
+from pacetrail.operators import events, schedule, sessions
 from pacetrail.plans import ingestion
 from pacetrail.schemas import WIRE_FIELDS
 
@@ -32,3 +32,11 @@ def test_records_are_grouped_in_tasks_of_a_given_size(spark, monkeypatch):
     found = events.dedupe_records(spark.range(2000).selectExpr(*text, "cast(id as string) landed_file"))
     assert found.rdd.getNumPartitions() == 40
     assert {(r["copies"], r["first_file"]) for r in found.collect()} == {(2, min(str(n), str(n + 1000))) for n in range(1000)}
+
+
+def test_timelines_are_scanned_in_tasks_of_a_given_size(spark, monkeypatch):
+    monkeypatch.setattr(events, "ROWS_PER_TASK", 50)
+    rows = spark.range(2000).selectExpr("cast(id % 7 as string) user_id", "id * 600 time", "'IDLE' activity_type", "0L activity_group_id")
+    filled = sessions.assign_sessions(rows, events.tasks_for(rows))
+    assert filled.rdd.getNumPartitions() == 40
+    assert {(r["user_id"], r["activity_group_id"]) for r in filled.collect()} == {(str(n), n * 600) for n in range(7)}
