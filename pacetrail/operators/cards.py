@@ -28,6 +28,11 @@ def user_stat_cards(directory: DataFrame, served: DataFrame) -> DataFrame:
     return cards.select(*CARD_COLUMNS)
 
 
-def request_stat_cards(matches: DataFrame, cards: DataFrame) -> DataFrame:
-    """The card of each matched user, per request."""
-    return matches.select("request_id", "user_id").join(cards, "user_id", "inner").select("request_id", *CARD_COLUMNS)
+def with_cards(directory: DataFrame, cards: DataFrame) -> DataFrame:
+    """The directory with each user's card.  Matches found in it bring the cards along, however many requests a user matches."""
+    return directory.join(cards.drop("name"), "user_id", "inner")
+
+
+def request_stat_cards(matches: DataFrame) -> DataFrame:
+    """The card of each matched user, per request, from matches found in a directory :func:`with_cards`."""
+    return matches.select("request_id", *CARD_COLUMNS)

@@ -224,3 +224,12 @@ def test_sessions_ignore_row_order_and_repeats(spark, data_dir):
     a = served_stats(typed)
     b = served_stats(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_matches_bring_their_cards_along(spark):
+    users = spark.sql("SELECT 'a' user_id, 'Ari' name, '01234' zip, 36.5D lat, -119.5D lon")
+    served = spark.sql("SELECT 'WALKING' activity_type, '01234' zip, 'a' user_id, 36.5D lat, -119.5D lon, 600D sum, 120D avg")
+    requests = spark.sql("SELECT id request_id, 'a' requester_id, 'WALKING' activity_type FROM range(3)")
+    shown = cards.with_cards(users, cards.user_stat_cards(users, served))
+    found = cards.request_stat_cards(matching.find_matching_users(requests, shown, served))
+    assert sorted(map(tuple, found.collect())) == [(n, "a", "Ari", 2, 10, None, None, None, None) for n in range(3)]
