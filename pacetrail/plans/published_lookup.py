@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacetrail.operators.matching import join_areas, requester_areas
+from pacetrail.operators.matching import answering_tasks, join_areas, requester_areas
 from pacetrail.schemas import STATS
 from pacetrail.sources.sinks import read_snapshot
 
@@ -25,4 +25,4 @@ def published_stats_lookup(requests: DataFrame, directory: DataFrame, table_dir:
     zips = [r["zip"] for r in asked.select("zip").distinct().limit(MAX_LISTED_ZIPS + 1).collect()]
     if len(zips) <= MAX_LISTED_ZIPS:
         published = published.where(F.col("zip").isin(zips))
-    return join_areas(asked, published, ["zip", "activity_type"]).select("request_id", "user_id", "zip", "activity_type", "lat", "lon", "sum", "avg")
+    return join_areas(asked, published, ["zip", "activity_type"], answering_tasks(requests)).select("request_id", "user_id", "zip", "activity_type", "lat", "lon", "sum", "avg")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import glob
 
-from pacetrail.operators import events, schedule, sessions
+from pacetrail.operators import events, matching, schedule, sessions
 from pacetrail.plans import ingestion
 from pacetrail.schemas import WIRE_FIELDS
 
@@ -40,3 +40,8 @@ def test_timelines_are_scanned_in_tasks_of_a_given_size(spark, monkeypatch):
     filled = sessions.assign_sessions(rows, events.tasks_for(rows))
     assert filled.rdd.getNumPartitions() == 40
     assert {(r["user_id"], r["activity_group_id"]) for r in filled.collect()} == {(str(n), n * 600) for n in range(7)}
+
+
+def test_more_requests_are_answered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "REQUESTS_AT_ONCE", 50)
+    assert matching.answering_tasks(spark.range(2000)) == 40
