@@ -2,7 +2,8 @@
 
 New events are filed by day.  Of the stored events, only those in the same hours of the same users are read
 again, to renew the summaries of these hours; the stats of the users concerned then follow from their
-summaries.  The tables always equal a full recompute over all events so far, and a version that was cut
+summaries.  Most hours are summarised from the first and last events of their activities; only where
+activities overlap, or where an hour has stored events, is every event looked at.  The tables always equal a full recompute over all events so far, and a version that was cut
 short is repeated without a trace.
 """
 
@@ -12,7 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacetrail.operators.run_summaries import HOUR_SUMMARY, hour_of, summarise_hours, summarised_sessions
+from pacetrail.operators.run_summaries import (
+    HOUR_SUMMARY, hour_of, hour_spans, interleaved_hours, span_ends, summarise_hours, summarised_sessions)
+from pacetrail.operators.directory import USER_COLUMNS
 from pacetrail.operators.runs import HOUR
 from pacetrail.operators.stats import activity_stats, serve_stats
 from pacetrail.plans.keyed_tables import upsert_snapshot
@@ -29,6 +32,8 @@ VERSIONS = struct(("version", L), ("input", S))
 STATS_KEY = ["activity_type", "zip", "user_id"]
 #: A day's events are merged into one folder when they lie in more than this many.
 MAX_PIECES = 32
+#: Up to so many hours of users are sent to every task, instead of moving all events to them.
+MAX_SENT = 1_000_000
 
 
 def time_bounds(first_hour: int, last_hour: int) -> tuple[int, int]:
@@ -69,33 +74,48 @@ class CurrentTables:
         """Take up typed ``events``, an input of the given name.  Inputs cut short are repeated under their name."""
         events = events.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not events.isEmpty():
+            # Counting reads all events at once, where a search for the first one would read them part by part.
+            if events.count():
                 version = self._version_of(name)
                 self._add_users(events)
-                self._renew_summaries(events.select(*STORED_EVENT.fieldNames()).distinct(), version)
+                self._renew_summaries(events.select(*STORED_EVENT.fieldNames()), version)
                 self._publish_stats(events.select("user_id").distinct(), version)
         finally:
             events.unpersist()
 
     def _add_users(self, events: DataFrame) -> None:
         latest = F.max(F.struct("time", "name", "zip", "lat", "lon")).alias("latest")
-        new = events.groupBy("user_id").agg(latest).select("user_id", "latest.*")
+        # The last time of each identity is found first, without sorting the events.
+        seen = events.groupBy(*USER_COLUMNS).agg(F.max("time").alias("time"))
+        new = seen.groupBy("user_id").agg(latest).select("user_id", "latest.*")
         old = read_snapshot(self.spark, self.users_dir, LATEST_USER).join(new.select("user_id"), "user_id", "left_semi")
         merged = old.unionByName(new).groupBy("user_id").agg(latest).select("user_id", "latest.*")
         upsert_snapshot(merged, self.users_dir, ["user_id"], LATEST_USER, sort_by=["user_id"])
 
     def _renew_summaries(self, new: DataFrame, version: int) -> None:
-        touched = new.select("user_id", hour_of().alias("hour")).distinct()
+        spans = hour_spans(new).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = spans.select("user_id", "hour").distinct()
         ranges = touched.groupBy(day_of(F.col("hour")).alias("day")).agg(F.min("hour").alias("first"), F.max("hour").alias("last")).collect()
         days = [r["day"] for r in ranges]
         low, high = time_bounds(min(r["first"] for r in ranges), max(r["last"] for r in ranges))
         pieces = self.events.pieces(version, days)
         stored = self.events.read(pieces)
+        summaries = self.summaries.read(self.summaries.pieces(version, days))
+        again = summaries.select("user_id", "hour").distinct().join(touched, ["user_id", "hour"], "left_semi")
+        every = again.union(interleaved_hours(spans)).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        closely = F.broadcast(every) if every.count() <= MAX_SENT else every
         # The bounds skip files and row groups of other hours; the join then picks the users' own hours.
-        near = stored.where(F.col("time").between(low, high)).withColumn("hour", hour_of())
-        renewed = summarise_hours(near.join(touched, ["user_id", "hour"], "left_semi").drop("hour").unionByName(new))
-        others = self.summaries.read(self.summaries.pieces(version, days)).join(touched, ["user_id", "hour"], "left_anti")
-        self.summaries.write(others.unionByName(renewed), day_of(F.col("hour")), days, version, whole=True, sort_by=["user_id", "hour"])
+        near = stored.where(F.col("time").between(low, high)).unionByName(new).withColumn("hour", hour_of())
+        looked_at = near.join(closely, ["user_id", "hour"], "left_semi").drop("hour").distinct()
+        renewed = summarise_hours(looked_at.unionByName(span_ends(spans.join(closely, ["user_id", "hour"], "left_anti"))))
+        others = summaries.join(touched, ["user_id", "hour"], "left_anti")
+        # Cutting into ranges takes a pass over a sample first; it must not compute the summaries twice.
+        current = others.unionByName(renewed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.summaries.write(current, day_of(F.col("hour")), days, version, whole=True, sort_by=["user_id", "hour"])
+        finally:
+            for rows in (current, every, spans):
+                rows.unpersist()
         # Beyond some pieces, the days are written anew as a whole.
         whole = len(pieces) > MAX_PIECES * len(days)
         self.events.write(stored.unionByName(new) if whole else new, day_of(hour_of()), days, version, whole=whole or not pieces, sort_by=["time"])

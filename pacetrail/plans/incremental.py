@@ -19,6 +19,8 @@ from pacetrail.operators.events import typed_events
 from pacetrail.plans.current_tables import CurrentTables
 from pacetrail.sources.sinks import read_log
 
+#: Up to so many finished files are left out by name, before anything else is done with their rows.
+MAX_NAMES = 2000
 DONE_SCHEMA = T.StructType([T.StructField("landed_file", T.StringType()), T.StructField("run", T.LongType())])
 
 
@@ -40,6 +42,10 @@ class IncrementalRefresh:
     def pending(self, history: DataFrame) -> DataFrame:
         """The landed rows whose file is not yet in the done log."""
         finished = self.done().select(F.col("landed_file").alias("_done")).distinct()
+        names = [r["_done"] for r in finished.limit(MAX_NAMES + 1).collect()]
+        if len(names) <= MAX_NAMES:
+            known = F.col("landed_file").isin([name for name in names if name is not None])
+            return history.where(~F.coalesce(known, F.lit(None in names)))
         return history.join(finished, history["landed_file"].eqNullSafe(F.col("_done")), "left_anti")
 
     def run(self, history: DataFrame) -> int:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacetrail.sources.sinks import latest_version, publish_snapshot, upsert
+from pacetrail.sources.sinks import empty_table, latest_version, publish_snapshot, upsert
 
 
 def upsert_snapshot(updates: DataFrame, table_dir: str, key: list[str], schema: T.StructType,
@@ -21,11 +22,15 @@ def upsert_snapshot(updates: DataFrame, table_dir: str, key: list[str], schema:
     spark = updates.sparkSession
     latest = latest_version(spark, table_dir)
     if latest is None:
-        old = spark.createDataFrame([], schema)
+        old = empty_table(spark, schema)
     else:
         old = spark.read.schema(schema).parquet(latest[1]).select(*schema.fieldNames())
-    merged = upsert(old, updates.select(*schema.fieldNames()), key)
-    folder = publish_snapshot(merged, table_dir, partition_by, sort_by, after=-1 if latest is None else latest[0])
+    # The updates are written, and looked up to find the old rows that stay; they are computed once.
+    updates = updates.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        folder = publish_snapshot(upsert(old, updates, key), table_dir, partition_by, sort_by, after=-1 if latest is None else latest[0])
+    finally:
+        updates.unpersist()
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 

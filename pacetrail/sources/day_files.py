@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pacetrail.schemas import L, struct
-from pacetrail.sources.sinks import read_log
+from pacetrail.sources.sinks import empty_table, read_log
 
 LOG = struct(("version", L), ("day", L), ("whole", T.BooleanType()))
 #: Times before 1970 or after 2106 are filed under the first or last day, so there are never more days than this.
@@ -50,17 +49,16 @@ class DayFiles:
     def read(self, pieces: list[tuple[int, int]]) -> DataFrame:
         """The rows in some of the table's folders."""
         if not pieces:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/version={version}/day={day}" for day, version in pieces])
 
     def write(self, rows: DataFrame, day: Column, days: list[int], version: int, whole: bool, sort_by: list[str]) -> None:
-        """Add ``rows`` to ``days``, each of which gets some, or with ``whole`` let them replace those days."""
-        # Cutting into ranges takes a pass over a sample first; it must not compute the rows twice.
-        filed = rows.select(*self.schema.fieldNames(), day.alias("day")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ranges = filed.repartitionByRange("day", *sort_by).sortWithinPartitions("day", *sort_by)
-            ranges.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/version={version}")
-        finally:
-            filed.unpersist()
+        """Add the distinct ``rows`` to ``days``, each of which gets some, or with ``whole`` let them replace those days.
+
+        The rows are read twice, so they should be persisted or cheap to read.
+        """
+        filed = rows.select(*self.schema.fieldNames(), day.alias("day")).repartitionByRange("day", *sort_by)
+        # Equal rows lie in the same range, so repeated ones are left out without moving rows again.
+        filed.distinct().sortWithinPartitions("day", *sort_by).write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/version={version}")
         log = self.spark.createDataFrame([(version, day, whole) for day in days], LOG)
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")

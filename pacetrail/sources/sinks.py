@@ -22,6 +22,11 @@ def _log_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_commits"
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, which Spark knows when it plans: joins with them are left out instead of moving the other side."""
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).limit(0)
+
+
 def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The rows of a log kept as Parquet files; none before the first was written."""
     try:
@@ -29,7 +34,7 @@ def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
@@ -42,7 +47,7 @@ def read_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) ->
     """The newest committed snapshot, or an empty table with ``schema``."""
     latest = latest_version(spark, table_dir)
     if latest is None:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(latest[1]).select(*schema.fieldNames())
 
 

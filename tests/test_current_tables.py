@@ -63,6 +63,18 @@ def test_events_of_other_days_are_not_read(spark, scratch, monkeypatch):
     assert [pieces for root, pieces in read if root == tables.events.root] == [[(1, 0)]]
 
 
+def test_only_overlapping_activities_are_looked_at_event_by_event(spark, scratch, monkeypatch):
+    steady = [("a", "n", t, None, "SLEEPING" if t < 1800 else "IDLE", 1.0, 1.0, "z", None) for t in range(0, 3600, 10)]
+    mixed = [("b", "n", t, None, "WALKING" if t % 20 else "IDLE", 1.0, 1.0, "z", None) for t in range(0, 3600, 10)]
+    seen = []
+    monkeypatch.setattr(current_tables, "summarise_hours", lambda events: seen.append(events.groupBy("user_id").count().collect()) or summarise_hours(events))
+    tables = CurrentTables(spark, scratch)
+    events = spark.createDataFrame(steady + mixed, TYPED_EVENT)
+    tables.add(events, "first")
+    assert {tuple(r) for r in seen[0]} == {("a", 4), ("b", 360)}
+    assert_same_rows(tables.stats().toPandas(), served_stats(events).toPandas())
+
+
 def test_time_bounds_enclose_the_hours():
     for time in (-(1 << 63), -3601, -1, 0, 3599, 10**15, (1 << 63) - 1):
         low, high = time_bounds(int(time // 3600), int(time // 3600))
