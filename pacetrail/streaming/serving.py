@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pacetrail.operators.events import rejected_events
-from pacetrail.operators.feed import rejected_messages, typed_messages
+from pacetrail.operators.feed import accepted, decoded_messages, refused
 from pacetrail.plans.incremental import IncrementalRefresh
 from pacetrail.sources.feed import spread_messages
 
@@ -30,12 +31,13 @@ def start_serving(messages: DataFrame, root: str, processing_time: str = "5 seco
     tables = IncrementalRefresh(messages.sparkSession, root).tables
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Messages are decoded once; only the text of invalid ones is needed after that.
+        decoded = decoded_messages(spread_messages(batch)).withColumn("value", F.when(~F.col("_ok"), F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejected_messages(batch).write.mode("overwrite").parquet(f"{root}/quarantine/feed/batch_id={batch_id}")
-            tables.add(typed_messages(batch), f"batch {batch_id}")
+            refused(decoded).write.mode("overwrite").parquet(f"{root}/quarantine/feed/batch_id={batch_id}")
+            tables.add(accepted(decoded), f"batch {batch_id}")
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{root}/_checkpoint")
     return writer.trigger(processingTime=processing_time).start()
