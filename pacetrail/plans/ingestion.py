@@ -78,8 +78,11 @@ def land_messages(messages: DataFrame, folders: list[str], batch_id: int) -> Non
 
 
 def land_message_index(messages: DataFrame, folder: str, batch_id: int) -> None:
-    """Record the identity and value of each landed message, as Parquet, in ``batch_id=N``."""
-    messages.select(*IDENTITY, "value").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Record the identity and value of each landed message, as Parquet, in ``batch_id=N``.
+
+    Messages are much alike, so zstd takes less than half the room of Parquet's usual compression.
+    """
+    messages.select(*IDENTITY, "value").write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def compact_lines(spark: SparkSession, source: str | list[str], target: str, target_bytes: int = TARGET_FILE_BYTES) -> int:

@@ -41,3 +41,14 @@ def test_replayed_lines_are_compressed_in_order(spark, scratch):
     ingestion.write_compressed_lines(lines, f"{scratch}/replayed")
     assert folder_bytes(f"{scratch}/replayed") < sum(len(r["value"]) for r in lines.collect()) / 3
     assert spark.read.text(f"{scratch}/replayed").collect() == lines.collect()
+
+
+def test_message_index_is_smaller_than_with_usual_compression(spark, scratch):
+    # Messages made up for this test.
+    messages = spark.range(20000).coalesce(1).selectExpr(
+        "id msg_offset", "'activity_stream' topic", "0 feed_partition",
+        "concat('{\"user_id\": \"', id % 977, '\", \"activity_type\": \"WALKING\", \"time\": ', 1774569610 + id * 7, '}') value")
+    messages.write.parquet(f"{scratch}/usual")
+    ingestion.land_message_index(messages, f"{scratch}/index", 0)
+    assert folder_bytes(f"{scratch}/index") < 0.7 * folder_bytes(f"{scratch}/usual")
+    assert sorted(spark.read.parquet(f"{scratch}/index/batch_id=0").select("value").collect()) == sorted(messages.select("value").collect())
