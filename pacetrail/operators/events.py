@@ -18,13 +18,18 @@ MASTER_COLUMNS = ["activity_id", "activity_type", "user_id", "name", "time", "la
 ROWS_PER_TASK = 500_000
 
 
-def typed_events(history: DataFrame) -> DataFrame:
+def typed_events(history: DataFrame, keep_invalid: bool = False) -> DataFrame:
     """Valid landed rows converted to typed events; repeats kept, landed_file kept.
 
     Text fields are untouched; time and group id become bigint and lat, lon
-    double.  Invalid rows are left out (see :func:`rejected_events`).
+    double.  Invalid rows are left out (see :func:`rejected_events`).  With
+    ``keep_invalid`` they stay, for jobs that need both kinds from one reading:
+    the column ``invalid`` then holds such a row as it landed, and is null for events.
     """
     extra = ["landed_file"] if "landed_file" in history.columns else []
+    if keep_invalid:
+        landed = F.when(~is_valid_event(), F.struct(*history.columns)).alias("invalid")
+        return history.select(*typed_columns(validated=True), *extra, landed)
     return history.where(is_valid_event()).select(*typed_columns(validated=True), *extra)
 
 

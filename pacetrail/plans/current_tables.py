@@ -71,17 +71,16 @@ class CurrentTables:
         return version
 
     def add(self, events: DataFrame, name: str) -> None:
-        """Take up typed ``events``, an input of the given name.  Inputs cut short are repeated under their name."""
-        events = events.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Counting reads all events at once, where a search for the first one would read them part by part.
-            if events.count():
-                version = self._version_of(name)
-                self._add_users(events)
-                self._renew_summaries(events.select(*STORED_EVENT.fieldNames()), version)
-                self._publish_stats(events.select("user_id").distinct(), version)
-        finally:
-            events.unpersist()
+        """Take up typed ``events``, an input of the given name.  Inputs cut short are repeated under their name.
+
+        The events are read several times, so they should be persisted or cheap to read.
+        """
+        # Counting reads all events at once, where a search for the first one would read them part by part.
+        if events.count():
+            version = self._version_of(name)
+            self._add_users(events)
+            self._renew_summaries(events.select(*STORED_EVENT.fieldNames()), version)
+            self._publish_stats(events.select("user_id").distinct(), version)
 
     def _add_users(self, events: DataFrame) -> None:
         latest = F.max(F.struct("time", "name", "zip", "lat", "lon")).alias("latest")

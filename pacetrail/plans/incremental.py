@@ -2,7 +2,8 @@
 
 Each run of the job takes up the valid events of its new files in the published tables
 (:mod:`pacetrail.plans.current_tables`), which reads again only the stored events of the same hours, and
-then appends the files to the done log, which is the run's commit.
+then appends the files to the done log, which is the run's commit.  The landed rows are read and validated
+once; events, invalid rows and file names are all taken from what was read.
 
 After a stop, files in the done log are skipped and the unfinished run is
 redone under the same number, so nothing is lost or counted twice.
@@ -11,11 +12,12 @@ Repeated rows never change stats, so a file processed twice is harmless.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacetrail.operators.events import typed_events
+from pacetrail.operators.events import rejected_events, typed_events
 from pacetrail.plans.current_tables import CurrentTables
 from pacetrail.sources.sinks import read_log
 
@@ -48,13 +50,22 @@ class IncrementalRefresh:
             return history.where(~F.coalesce(known, F.lit(None in names)))
         return history.join(finished, history["landed_file"].eqNullSafe(F.col("_done")), "left_anti")
 
-    def run(self, history: DataFrame) -> int:
-        """Process the pending files of ``history`` (landed rows); returns the run number, -1 if nothing to do."""
+    def run(self, history: DataFrame, quarantine: str | None = None) -> int:
+        """Process the pending files of ``history`` (landed rows); returns the run number, -1 if nothing to do.
+
+        The invalid rows of these files are set aside in a folder of ``quarantine``, if given.
+        """
         todo = self.pending(history)
         if todo.isEmpty():
             return -1
         run = 1 + self.done().agg(F.coalesce(F.max("run"), F.lit(-1))).first()[0]
-        self.tables.add(typed_events(todo), f"run {run}")
-        log = todo.select("landed_file").distinct().withColumn("run", F.lit(run).cast("long"))
-        log.coalesce(1).write.mode("append").parquet(self.done_dir)
+        rows = typed_events(todo, keep_invalid=True).drop("city").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.tables.add(rows.where("invalid IS NULL"), f"run {run}")
+            if quarantine is not None:
+                rejected_events(rows.where("invalid IS NOT NULL").select("invalid.*")).write.mode("overwrite").parquet(f"{quarantine}/run={run}")
+            log = rows.select("landed_file").distinct().withColumn("run", F.lit(run).cast("long"))
+            log.coalesce(1).write.mode("append").parquet(self.done_dir)
+        finally:
+            rows.unpersist()
         return run

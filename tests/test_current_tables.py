@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 from pacetrail.operators.directory import user_directory
+from pacetrail.operators.events import typed_events
 from pacetrail.operators.run_summaries import summarise_hours, summarised_sessions
 from pacetrail.operators.sessions import assign_sessions, session_durations
 from pacetrail.plans import current_tables
 from pacetrail.plans.batch_refresh import served_stats
 from pacetrail.plans.current_tables import CurrentTables, time_bounds
-from pacetrail.schemas import TYPED_EVENT
+from pacetrail.plans.incremental import IncrementalRefresh
+from pacetrail.schemas import TYPED_EVENT, WIRE_FIELDS
 from tests.helpers import assert_same_rows
 
 COLUMNS = ["user_id", "name", "time", "activity_group_id", "activity_type", "lat", "lon", "zip", "city"]
@@ -75,6 +77,32 @@ def test_only_overlapping_activities_are_looked_at_event_by_event(spark, scratch
     assert_same_rows(tables.stats().toPandas(), served_stats(events).toPandas())
 
 
+def landed_rows(spark, files, read=None):
+    """Ten rows per file, of which one is invalid and one lacks its session id; ``read`` counts how often rows are read."""
+    fields = lambda file, i: {"user_id": f"{i % 3}", "name": "n", "time": "soon" if i == 4 else str(file * 600 + i * 60), "activity_group_id": None if i == 5 else "0",
+                              "activity_type": "IDLE", "lat": "1", "lon": "2.5", "zip": "01", "city": None, "landed_file": f"{file:03d}"}
+    rows = [tuple(fields(file, i)[c] for c in [*WIRE_FIELDS, "landed_file"]) for file in files for i in range(10)]
+    schema = ",".join(f"{c} string" for c in [*WIRE_FIELDS, "landed_file"])
+
+    def counted(row):
+        if read is not None:
+            read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 10).map(counted), schema)
+
+
+def test_landed_rows_are_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+    landed = landed_rows(spark, range(20), read)
+    job = IncrementalRefresh(spark, scratch)
+    assert job.run(landed, f"{scratch}/invalid") == 0
+    # A first look whether there is anything to do takes a part of the rows.
+    assert 200 <= read.value <= 250
+    assert job.done().count() == 20 and spark.read.parquet(f"{scratch}/invalid").count() == 20
+    assert_same_rows(job.tables.stats().toPandas(), served_stats(typed_events(landed)).toPandas())
+
+
 def test_time_bounds_enclose_the_hours():
     for time in (-(1 << 63), -3601, -1, 0, 3599, 10**15, (1 << 63) - 1):
         low, high = time_bounds(int(time // 3600), int(time // 3600))
