@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pacetrail.operators.events import rejected_events
 from pacetrail.operators.feed import accepted, decoded_messages, refused
 from pacetrail.plans.incremental import IncrementalRefresh
 from pacetrail.sources.feed import spread_messages
@@ -20,10 +19,7 @@ from pacetrail.sources.feed import spread_messages
 
 def take_up_history(history: DataFrame, root: str) -> None:
     """Add landed history (rows as text) to the tables under ``root``; files taken up before are skipped."""
-    job = IncrementalRefresh(history.sparkSession, root)
-    run = job.run(history)
-    if run >= 0:
-        rejected_events(history).write.mode("overwrite").parquet(f"{root}/quarantine/history/run={run}")
+    IncrementalRefresh(history.sparkSession, root).run(history, f"{root}/quarantine/history")
 
 
 def start_serving(messages: DataFrame, root: str, processing_time: str = "5 seconds") -> StreamingQuery:

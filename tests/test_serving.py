@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pacetrail import serve
 from pacetrail.operators.directory import user_directory
-from pacetrail.operators.events import typed_events
+from pacetrail.operators.events import rejected_events, typed_events
 from pacetrail.operators.feed import rejected_messages, typed_messages
 from pacetrail.plans.batch_refresh import served_stats
 from pacetrail.plans.current_tables import CurrentTables
@@ -50,6 +50,16 @@ def test_service_equals_a_full_recompute(spark, scratch, data_dir):
     assert_same_rows(aside.toPandas(), rejected_messages(messages.distinct()).toPandas())
 
 
+def test_invalid_history_is_set_aside_once(spark, scratch, data_dir):
+    history = read_table(spark, f"{data_dir}/odd", "wear_events")
+    middle = history.agg(F.percentile_approx(F.xxhash64("landed_file"), 0.5)).first()[0]
+    take_up_history(history.where(F.xxhash64("landed_file") < middle), scratch)
+    take_up_history(history, scratch)
+    aside = spark.read.parquet(f"{scratch}/quarantine/history")
+    assert aside.select("run").distinct().count() == 2
+    assert_same_rows(aside.drop("run").toPandas(), rejected_events(history).toPandas())
+
+
 def test_topic_records_become_messages(spark):
     records = spark.createDataFrame([(None, bytearray("{é}".encode()), "activity_stream", 3, 7)], "key binary, value binary, topic string, partition int, offset long")
     found = from_kafka(records.withColumn("timestamp", F.timestamp_seconds(F.lit(5))))
