active_now_matches: decode messages once and move their states less often

Symptom: The job shuffled far more than it reads, and its time grew with decoding messages.
Evidence: Over 2 million messages, each was decoded and grouped three times, as the steps that use the states filtered them differently, so Spark could not share the work: 3 x 110 MB shuffled and about 100 CPU seconds each.
Fix: The steps no longer filter states in front of the grouping, so one grouping serves all. The end of a state is found in one pass over each hour of a user, which also sees the first five minutes of the next hour, instead of by a second grouping and a join. The look-up of a requester's zip moves only the fields that decide it.
Effect: at 1 GB of input CPU 2864 -> 1239 s, shuffle 9.32 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 12075 -> 6364 s, shuffle 60.58 -> 35.76 GB, spill 8.03 -> 8.03 GB, read 2.86 -> 2.86 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2367 -> 1665 s, shuffle 9.32 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 #: A state is fresh until this long after its message's time, that second included.
 FRESH_SECONDS = 300
 MICROS = 1_000_000
-HOUR_MICROS = 3600 * MICROS
+HOUR = 3600
+HOUR_MICROS = HOUR * MICROS
 #: Times are cut to this many seconds around 1970, far beyond any request, so that they fit as microseconds.
 FAR = 10**12
 
 STATE = ["time", "activity_type", "zip", "name", "lat", "lon"]
 
 
+def _cut(time: str) -> Column:
+    return F.greatest(F.lit(-FAR), F.least(F.lit(FAR), F.col(time)))
+
+
 def _counts_from() -> Column:
     """The microsecond since 1970 from which a message counts."""
-    time = F.greatest(F.lit(-FAR), F.least(F.lit(FAR), F.col("time")))
-    return F.greatest(F.unix_micros("publish_ts"), time * MICROS)
+    return F.greatest(F.unix_micros("publish_ts"), _cut("time") * MICROS)
 
 
 def distinct_states(messages: DataFrame) -> DataFrame:
-    """user_id, ``state`` (a struct that sorts by time, then by the rest) and ``since``, once per content."""
-    return messages.groupBy("user_id", F.struct(*STATE).alias("state")).agg(F.min(_counts_from()).alias("since"))
+    """user_id, ``state`` (a struct that sorts by time, then by the rest) and ``since``, once per content.
+
+    Several steps start from these states.  Spark decodes and groups the messages once for all of them as long
+    as no step filters the states by user or content, as such a filter would move in front of the grouping.
+    Users are therefore known to be present from here on, which joins would otherwise check for themselves.
+    """
+    return messages.where("user_id IS NOT NULL").groupBy("user_id", F.struct(*STATE).alias("state")).agg(F.min(_counts_from()).alias("since"))
 
 
 def states_at(states: DataFrame, moments: DataFrame) -> DataFrame:
@@ -51,15 +60,16 @@ def states_at(states: DataFrame, moments: DataFrame) -> DataFrame:
 def fresh_intervals(states: DataFrame) -> DataFrame:
     """user_id, state, and the microseconds ``since`` (included) and ``until`` (excluded) between which it is fresh and the latest.
 
-    Only a state of at most FRESH_SECONDS later can end it sooner, so it is enough to look at the
-    states in the same and the next stretch of that length.
+    Only a state of at most FRESH_SECONDS later can end it sooner.  So each hour of a user is looked at by itself,
+    together with the states that come so soon after it.
     """
-    cut = states.where(F.col("state.time").between(-FAR, FAR)).withColumn("stretch", F.floor(F.col("state.time") / FRESH_SECONDS))
-    later = Window.partitionBy("user_id", "stretch").orderBy("state").rowsBetween(1, Window.unboundedFollowing)
-    after = cut.groupBy("user_id", (F.col("stretch") - 1).alias("stretch")).agg(F.min("since").alias("next"))
-    ends = cut.withColumn("replaced", F.min("since").over(later)).join(after, ["user_id", "stretch"], "left")
-    stale = (F.col("state.time") + FRESH_SECONDS) * MICROS + 1
-    return ends.select("user_id", "state", "since", F.least(stale, "replaced", "next").alias("until")).where("since < until")
+    time = _cut("state.time")
+    own = F.floor(time / HOUR)
+    shown = states.withColumn("hour", F.explode(F.array_distinct(F.array(own, F.floor((time - FRESH_SECONDS) / HOUR)))))
+    later = Window.partitionBy("user_id", "hour").orderBy(F.desc("state")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = shown.withColumn("replaced", F.min("since").over(later)).where((F.col("hour") == own) & F.col("state.time").between(-FAR, FAR))
+    stale = (time + FRESH_SECONDS) * MICROS + 1
+    return ends.select("user_id", "state", "since", F.least(stale, "replaced").alias("until")).where("since < until")
 
 
 def active_now_matches(requests: DataFrame, messages: DataFrame) -> DataFrame:
@@ -72,7 +82,9 @@ def active_now_matches(requests: DataFrame, messages: DataFrame) -> DataFrame:
     asked = requests.where("activity_type is not null").select(
         F.col("requester_id").alias("user_id"), F.unix_micros("requested_at").alias("at"), "request_id", "activity_type")
     stretch = lambda at: F.floor(at / (FRESH_SECONDS * MICROS))
-    placed = states_at(states, asked).select("request_id", "activity_type", "at", F.col("state.zip").alias("zip"), stretch(F.col("at")).alias("stretch"))
+    # Of a requester only the zip is asked, which these fields decide; the others need not be moved.
+    located = states.select("user_id", "since", F.struct("state.time", "state.activity_type", "state.zip").alias("state"))
+    placed = states_at(located, asked).select("request_id", "activity_type", "at", F.col("state.zip").alias("zip"), stretch(F.col("at")).alias("stretch"))
     spans = fresh_intervals(states).select(
         "user_id", "state", "since", "until", F.col("state.zip").alias("zip"), F.col("state.activity_type").alias("activity_type"),
         F.explode(F.sequence(stretch(F.col("since")), stretch(F.col("until") - 1))).alias("stretch"))

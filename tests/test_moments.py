@@ -6,6 +6,7 @@ import datetime
 import random
 from collections import Counter, defaultdict
 
+from pacetrail import queries as q
 from pacetrail.operators import partners
 from pacetrail.operators.active_now import active_now_matches
 from pacetrail.plans.published_lookup import published_stats_lookup
@@ -26,9 +27,13 @@ def test_active_now(spark):
         time = START + rng.choice([rng.randrange(20_000), 300 * rng.randrange(60)])
         published = time + rng.choice([0, 0.5, 1, 30, 299, 300, 301, 4000, -5])
         messages.append((rng.choice("abcdef"), rng.choice("xy"), time, None, rng.choice(["RUNNING", "WALKING"]), float(rng.randrange(2)), 0.0, rng.choice("12"), None, moment(published)))
+    # Around full hours, states end others across the edge.
+    edges = [START - START % 3600 + 3600 * hour + beside for hour in range(1, 6) for beside in (-301, -300, -1, 0, 299, 300)]
+    messages += [(rng.choice("ab"), "x", time, None, "RUNNING", 0.0, 0.0, rng.choice("12"), None, moment(time + rng.choice([0, 2, 3700]))) for time in edges for _ in range(2)]
     messages += [("old", "x", -(1 << 63), None, "RUNNING", 0.0, 0.0, "1", None, moment(START)), ("new", "x", (1 << 63) - 1, None, "RUNNING", 0.0, 0.0, "1", None, moment(START))]
     requests = [(i, moment(START + rng.choice([rng.randrange(21_000), 300 * rng.randrange(70), rng.random() * 20_000])), rng.choice(["a", "b", "old", "new", "nobody"]),
                  rng.choice(["RUNNING", "WALKING", "running", None]), None, None, None, None) for i in range(300)]
+    requests += [(300 + i, moment(time + i % 3), "ab"[i % 2], "RUNNING", None, None, None, None) for i, time in enumerate(edges)]
     want = set()
     for request_id, at, requester, asked, *_ in requests:
         state = {}
@@ -44,6 +49,18 @@ def test_active_now(spark):
     assert len(found) == len(want) > 50 and set(found) == want
 
 
+def test_messages_are_decoded_once_for_all_steps(spark, data_dir):
+    found = q.active_now_matches(spark, f"{data_dir}/sf0.01")
+    # Without broadcasts, every step moves its rows, as with large tables.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert found.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("from_json") == 1 and final.count("ReusedExchange") == 2
+
+
 def test_training_partners_of_a_crowd(spark, monkeypatch):
     monkeypatch.setattr(partners, "BLOCK", 16)
     rng = random.Random(6)
